@@ -41,8 +41,8 @@ def is_numeric(col: Column) -> Column:
 
 def to_int(col: Column) -> Column:
     """The number truncated toward zero as BIGINT; null when not numeric or out of range."""
-    as_double = F.try_cast(F.when(is_numeric(col), F.btrim(col, F.lit(" \t\n\r\x0b\f"))), "double")
-    return F.try_cast(F.when(F.abs(as_double) < 9.2e18, as_double), "bigint")
+    as_double = F.when(is_numeric(col), F.btrim(col, F.lit(" \t\n\r\x0b\f"))).try_cast("double")
+    return F.when(F.abs(as_double) < 9.2e18, as_double).try_cast("bigint")
 
 
 def time_to_sec(col: Column, loose: bool = False) -> Column:
@@ -50,17 +50,17 @@ def time_to_sec(col: Column, loose: bool = False) -> Column:
     ok = F.coalesce(col.rlike(LOOSE_TIME_RE if loose else TIME_RE), F.lit(False))
     parts = F.split(col, ":")
     secs = (
-        F.try_cast(F.get(parts, 0), "int") * 3600
-        + F.try_cast(F.get(parts, 1), "int") * 60
-        + F.coalesce(F.try_cast(F.get(parts, 2), "int"), F.lit(0))
+        F.get(parts, 0).try_cast("int") * 3600
+        + F.get(parts, 1).try_cast("int") * 60
+        + F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
     )
     return F.when(ok, secs)
 
 
 def to_date_strict(col: Column) -> Column:
     """A real calendar date written YYYY-MM-DD, else null ('2025-02-30' is null)."""
-    ok = F.coalesce(col.rlike(DATE_RE), F.lit(False))
-    return F.when(ok, F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    ok = F.coalesce(col.rlike(DATE_RE) & ~col.startswith("0000"), F.lit(False))
+    return F.when(ok, F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def is_email(col: Column) -> Column:

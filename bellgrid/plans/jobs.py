@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid import model
-from bellgrid.operators import conflicts, schedule
+from bellgrid.operators import access, catalog, checks, conflicts, quality, schedule
+from bellgrid.operators import dashboard as dash
+from bellgrid.sources.requests import staged_calls
 from bellgrid.sources.snapshot import Snapshot, read_requests, read_snapshot
 
 # Reference date of the published weekly reports, and the run time stamped on outputs.
@@ -107,3 +109,235 @@ def slots_by_id(spark: SparkSession, location: str) -> DataFrame:
         F.col("target_id").alias("id")
     )
     return schedule.slots_by_id(_enriched(snap), ids)
+
+
+# ---------------------------------------------------------------- catalogue screens
+
+
+def search_text(spark: SparkSession, location: str, term: str = "  O_É ") -> DataFrame:
+    teachers = _snap(spark, location).teachers
+    cols = ["last_name", "first_name", "staff_no", "email", "specialty"]
+    return catalog.search_text(teachers, cols, term).select("id")
+
+
+def filter_catalog(spark: SparkSession, location: str, room_type: str = "td", available: int = 0) -> DataFrame:
+    rooms = catalog.filter_rooms(_snap(spark, location).rooms, room_type, available)
+    return rooms.select("id", "code", "room_type", "capacity")
+
+
+def attach_parent(spark: SparkSession, location: str) -> DataFrame:
+    snap = _snap(spark, location)
+    rows = catalog.attach_program(snap.classes, snap.programs, ["id", "code", "label", "level", "color"])
+    return rows.select("id", "name", "headcount", "school_year", "program")
+
+
+def list_programs(spark: SparkSession, location: str) -> DataFrame:
+    snap = _snap(spark, location)
+    return catalog.list_programs(snap.programs, snap.classes, snap.subjects)
+
+
+def list_classes(spark: SparkSession, location: str) -> DataFrame:
+    snap = _snap(spark, location)
+    return catalog.list_classes(snap.classes, snap.programs, snap.slots)
+
+
+def list_subjects(spark: SparkSession, location: str, course_type: str = "TP") -> DataFrame:
+    snap = _snap(spark, location)
+    return catalog.list_subjects(snap.subjects, snap.programs, snap.slots, course_type=course_type)
+
+
+def list_teachers(spark: SparkSession, location: str, search: str = "ka", status: str = "x") -> DataFrame:
+    snap = _snap(spark, location)
+    return catalog.list_teachers(snap.teachers, snap.slots, search=search, status=status)
+
+
+def list_rooms(spark: SparkSession, location: str) -> DataFrame:
+    snap = _snap(spark, location)
+    return catalog.list_rooms(snap.rooms, snap.slots)
+
+
+def list_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.list_accounts(_snap(spark, location).accounts)
+
+
+def list_absences(spark: SparkSession, location: str, viewer_id: int = 1, status: str = "en_attente",
+                  teacher_id: int = 0) -> DataFrame:
+    snap = _snap(spark, location)
+    scope = access.viewer_scope(snap.accounts, viewer_id)
+    return catalog.list_absences(snap.absences, snap.teachers, scope, teacher_id, status)
+
+
+def paginate(spark: SparkSession, location: str, page: int = 3, per_page: int = 250) -> DataFrame:
+    page, per_page = catalog.clamp_page(page, per_page, "rooms")
+    return catalog.paginate(list_rooms(spark, location), page, per_page)
+
+
+def page_info(spark: SparkSession, location: str, page: int = 3, per_page: int = 250) -> DataFrame:
+    page, per_page = catalog.clamp_page(page, per_page, "rooms")
+    return catalog.page_info(_snap(spark, location).rooms, page, per_page)
+
+
+# ---------------------------------------------------------------- dashboard
+
+# The bookable span of the weekly history reports.
+SPAN_FIRST_MONDAY = dt.date(2019, 9, 2)
+SPAN_LAST_MONDAY = dt.date(2027, 7, 26)
+
+
+def entity_totals(spark: SparkSession, location: str) -> DataFrame:
+    s = _snap(spark, location)
+    return dash.entity_totals(s.programs, s.classes, s.subjects, s.teachers, s.rooms)
+
+
+def week_status_counts(spark: SparkSession, location: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    return dash.week_status_counts(_snap(spark, location).slots, as_of)
+
+
+def program_distribution(spark: SparkSession, location: str) -> DataFrame:
+    s = _snap(spark, location)
+    return dash.program_distribution(s.programs, s.classes, s.slots)
+
+
+def pending_absences(spark: SparkSession, location: str) -> DataFrame:
+    return dash.pending_absences(_snap(spark, location).absences)
+
+
+def top_teachers(spark: SparkSession, location: str, as_of: dt.date = REPORT_DAY, k: int = 5) -> DataFrame:
+    s = _snap(spark, location)
+    return dash.top_teachers(s.teachers, s.slots, as_of, k)
+
+
+def dashboard(spark: SparkSession, location: str, as_of: dt.date = REPORT_DAY) -> DataFrame:
+    s = _snap(spark, location)
+    return dash.dashboard(s.programs, s.classes, s.subjects, s.teachers, s.rooms, s.slots, s.absences, as_of, RUN_TIME)
+
+
+def weekly_status_series(spark: SparkSession, location: str) -> DataFrame:
+    return dash.weekly_status_series(_snap(spark, location).slots, SPAN_FIRST_MONDAY, SPAN_LAST_MONDAY)
+
+
+def weekly_top_teachers(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
+    s = _snap(spark, location)
+    return dash.weekly_top_teachers(s.teachers, s.slots, SPAN_FIRST_MONDAY, SPAN_LAST_MONDAY, k)
+
+
+# ---------------------------------------------------------------- access
+
+
+def _staged(spark: SparkSession, location: str) -> DataFrame:
+    return staged_calls(read_requests(spark, location))
+
+
+def authorize_changes(spark: SparkSession, location: str) -> DataFrame:
+    return access.authorize_changes(read_requests(spark, location).dropDuplicates(["seq"]))
+
+
+def resolve_logins(spark: SparkSession, location: str) -> DataFrame:
+    return access.resolve_logins(_staged(spark, location), _snap(spark, location).accounts)
+
+
+def user_profiles(spark: SparkSession, location: str) -> DataFrame:
+    return access.user_profiles(read_requests(spark, location), _snap(spark, location).accounts)
+
+
+def visible_absences(spark: SparkSession, location: str) -> DataFrame:
+    s = _snap(spark, location)
+    return access.visible_absences(s.accounts, s.absences)
+
+
+# ---------------------------------------------------------------- validation and cleaning
+
+
+def validate_slots(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_slots(_staged(spark, location))
+
+
+def validate_programs(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_programs(_staged(spark, location), _snap(spark, location).programs)
+
+
+def validate_classes(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_classes(_staged(spark, location), _snap(spark, location).programs)
+
+
+def validate_subjects(spark: SparkSession, location: str) -> DataFrame:
+    s = _snap(spark, location)
+    return quality.validate_subjects(_staged(spark, location), s.subjects, s.programs)
+
+
+def validate_teachers(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_teachers(_staged(spark, location), _snap(spark, location).teachers)
+
+
+def validate_rooms(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_rooms(_staged(spark, location), _snap(spark, location).rooms)
+
+
+def validate_absences(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_absences(_staged(spark, location))
+
+
+def validate_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_accounts(_staged(spark, location), _snap(spark, location).accounts)
+
+
+def normalize_teachers(spark: SparkSession, location: str) -> DataFrame:
+    return quality.normalize_teachers(_staged(spark, location), _snap(spark, location).teachers)
+
+
+def normalize_slots(spark: SparkSession, location: str) -> DataFrame:
+    return quality.normalize_slots(_staged(spark, location))
+
+
+def normalize_catalog(spark: SparkSession, location: str) -> DataFrame:
+    return quality.normalize_catalog(_staged(spark, location), _snap(spark, location))
+
+
+def missing_parents(spark: SparkSession, location: str) -> DataFrame:
+    return quality.missing_parents(_staged(spark, location), _snap(spark, location))
+
+
+def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_keys(_staged(spark, location), _snap(spark, location))
+
+
+def validate_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_snapshot(_snap(spark, location))
+
+
+# ---------------------------------------------------------------- conflict checks for candidate bookings
+
+
+def _clashes(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    s = _snap(spark, location)
+    calls = checks.check_calls(_staged(spark, location))
+    found = conflicts.candidate_clashes(
+        calls.where("valid"), s.slots, s.classes, s.subjects, s.teachers, s.rooms
+    )
+    return calls, found
+
+
+def teacher_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    _, found = _clashes(spark, location)
+    return found.where(F.col("kind") == model.KIND_TEACHER).drop("kind")
+
+
+def room_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    _, found = _clashes(spark, location)
+    return found.where(F.col("kind") == model.KIND_ROOM).drop("kind")
+
+
+def class_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    _, found = _clashes(spark, location)
+    return found.where(F.col("kind") == model.KIND_CLASS).drop("kind")
+
+
+def detect_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    _, found = _clashes(spark, location)
+    return conflicts.clash_messages(found).select("seq", "kind", "slot_id", "message")
+
+
+def check_slot_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    calls, found = _clashes(spark, location)
+    messages = conflicts.clash_messages(found).select("seq", "kind", "slot_id", "message")
+    return conflicts.conflict_verdicts(calls.select("seq", "valid"), messages, RUN_TIME)
