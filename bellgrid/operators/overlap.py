@@ -113,18 +113,24 @@ def overlapping_claims(
     right: DataFrame,
     bucket_days: int = DATE_BUCKET_DAYS,
     distinct_ids: bool = True,
+    extra: Column | None = None,
+    skip_same_id: bool = True,
 ) -> DataFrame:
-    """Left claims that overlap at least one right claim with a different ``id``.
+    """Left claims that overlap at least one right claim (with a different ``id`` by default).
 
     A semi join: each left row stops at its first match, so a crowded group costs little when
-    most of its rows clash. Returns the left columns, each left claim once.
+    most of its rows clash. ``extra`` is a further condition over the ``a_`` (left) and ``b_``
+(right) prefixed columns.
+    Returns the left columns, each left claim once.
     """
     a = _prefixed(bucketed(left, bucket_days), "a_", KEYS)
-    b = _prefixed(bucketed(right, bucket_days), "b_", ()).select(
-        *[F.col("b_" + k) for k in KEYS], "b_id", "b_start_sec", "b_end_sec", "b_valid_from", "b_valid_to"
-    )
+    b = _prefixed(bucketed(right, bucket_days), "b_", ())
     keys = [F.col(k) == F.col("b_" + k) for k in KEYS]
-    cond = overlap_condition("a_", "b_") & (F.col("a_id") != F.col("b_id"))
+    cond = overlap_condition("a_", "b_")
+    if skip_same_id:
+        cond = cond & (F.col("a_id") != F.col("b_id"))
+    if extra is not None:
+        cond = cond & extra
     hits = a.join(b, keys + [cond], "left_semi")
     out = hits.select(*[F.col(c if c in KEYS else "a_" + c).alias(c) for c in left.columns])
     return out.dropDuplicates(["kind", "id"]) if distinct_ids else out
