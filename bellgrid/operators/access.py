@@ -118,3 +118,29 @@ def visible_absences(accounts: DataFrame, absences: DataFrame) -> DataFrame:
         F.col("id").alias("viewer_id"),
         F.when(scoped, F.coalesce(F.col("own"), F.lit(0))).otherwise(F.col("total")).cast("bigint").alias("visible_count"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
+
+VISIBLE_ABSENCES_SQL = """
+SELECT a.id AS viewer_id,
+       CASE WHEN a.role = 'enseignant' AND a.ref_id IS NOT NULL AND a.ref_id <> 0
+            THEN (SELECT count(*) FROM absences x WHERE x.teacher_id = a.ref_id)
+            ELSE (SELECT count(*) FROM absences) END::BIGINT AS visible_count
+FROM accounts a
+"""
+
+USER_PROFILES_SQL = """
+SELECT id, last_name, first_name, email, role, nullif(ref_id, 0) AS ref_id FROM accounts
+WHERE active AND id IN (SELECT actor_id FROM requests WHERE actor_id IS NOT NULL)
+"""
+
+AUTHORIZE_CHANGES_SQL = "WITH rules(resource, action, role) AS (VALUES " + ", ".join(
+    f"('{res}', '{act}', '{role}')" for res, act, roles in ROLE_RULES for role in roles
+) + """)
+SELECT DISTINCT r.seq,
+       (r.resource = 'auth' AND r.action = 'login') OR (r.actor_role IS NOT NULL AND EXISTS (
+          SELECT 1 FROM rules u WHERE u.resource = r.resource AND u.action = r.action
+          AND (u.role = r.actor_role OR u.role = '*'))) AS allowed
+FROM requests r
+"""

@@ -188,3 +188,86 @@ def page_info(listed: DataFrame, page: int, per_page: int) -> DataFrame:
 
 def last_page(total: int, per_page: int) -> int:
     return math.ceil(total / per_page)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
+# ``_key(x)`` folds text for comparison ignoring case, accents and trailing spaces.
+
+
+def _key(x: str) -> str:
+    return f"strip_accents(lower(rtrim({x}, ' ')))"
+
+
+def _active_count(column: str, alias: str) -> str:
+    return f"(SELECT count(*) FROM slots s WHERE s.{column} = {alias}.id AND s.status <> 'annule')::BIGINT"
+
+
+FILTER_CATALOG_SQL = f"SELECT id, code, room_type, capacity FROM rooms WHERE {_key('room_type')} = 'td' AND NOT available"
+
+SEARCH_TEXT_SQL = "SELECT id FROM teachers WHERE " + " OR ".join(
+    f"coalesce(strip_accents(lower({c})) LIKE '%o_e%', false)"
+    for c in ("last_name", "first_name", "staff_no", "email", "specialty")
+)
+
+LIST_PROGRAMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_key('level')}, {_key('code')}, id) AS INTEGER) AS position,
+       id, code, label, level, head, color,
+       (SELECT count(*) FROM classes c WHERE c.program_id = p.id)::BIGINT AS class_count,
+       (SELECT count(*) FROM subjects m WHERE m.program_id = p.id)::BIGINT AS subject_count
+FROM programs p
+"""
+
+LIST_CLASSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_key('p.code')}, {_key('c.name')}, c.id) AS INTEGER) AS position,
+       c.id, c.name, c.program_id, p.code AS program_code, {_active_count('class_id', 'c')} AS slot_count
+FROM classes c JOIN programs p ON p.id = c.program_id
+"""
+
+LIST_SUBJECTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_key('p.code')}, {_key('m.code')}, m.id) AS INTEGER) AS position,
+       m.id, m.code, m.title, p.code AS program_code, {_active_count('subject_id', 'm')} AS slot_count
+FROM subjects m JOIN programs p ON p.id = m.program_id
+WHERE {_key('m.course_type')} = 'tp'
+"""
+
+LIST_TEACHERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_key('last_name')}, {_key('first_name')}, id) AS INTEGER) AS position,
+       id, last_name, first_name, staff_no, status, {_active_count('teacher_id', 't')} AS slot_count
+FROM teachers t
+WHERE {" OR ".join(f"coalesce(strip_accents(lower({c})) LIKE '%ka%', false)"
+                   for c in ("last_name", "first_name", "staff_no", "email", "specialty"))}
+"""
+
+_ROOM_RANK_SQL = (
+    "CASE room_type WHEN 'Amphithéâtre' THEN 1 WHEN 'TD' THEN 2 WHEN 'TP/Labo' THEN 3 WHEN 'Projet' THEN 4 ELSE 5 END"
+)
+
+LIST_ROOMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_ROOM_RANK_SQL}, {_key('code')}, id) AS INTEGER) AS position,
+       id, code, room_type, capacity, available, {_active_count('room_id', 'r')} AS slot_count
+FROM rooms r
+"""
+
+LIST_ACCOUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CASE role WHEN 'admin' THEN 1 WHEN 'responsable' THEN 2
+            WHEN 'enseignant' THEN 3 WHEN 'etudiant' THEN 4 ELSE 5 END, {_key('last_name')}, id) AS INTEGER) AS position,
+       id, last_name, first_name, email, role, ref_id, active, created_at
+FROM accounts
+"""
+
+LIST_ABSENCES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY a.start_date DESC, a.id) AS INTEGER) AS position,
+       a.id, a.teacher_id, t.last_name AS teacher_last_name, t.first_name AS teacher_first_name, t.staff_no,
+       a.start_date, a.end_date, a.reason, a.description, a.status
+FROM absences a JOIN teachers t ON t.id = a.teacher_id
+WHERE a.status = 'en_attente'
+"""
+
+PAGINATE_SQL = f"SELECT * FROM ({LIST_ROOMS_SQL}) WHERE position BETWEEN 201 AND 300"
+
+PAGE_INFO_SQL = """
+SELECT count(*)::BIGINT AS total, CAST(100 AS INTEGER) AS per_page, CAST(3 AS INTEGER) AS current_page,
+       CAST(ceil(count(*) / 100) AS BIGINT) AS last_page, CAST(201 AS BIGINT) AS from_row,
+       least(CAST(300 AS BIGINT), count(*))::BIGINT AS to_row
+FROM rooms
+"""

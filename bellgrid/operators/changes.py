@@ -382,6 +382,7 @@ SLOT_VALUE_COLUMNS = [
 def book_slots(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Admit new bookings in arrival order, refusing invalid ones and any that would double-book."""
     calls = _parents_ok(_slot_calls(staged, "insert"), snap)
+    calls = rounds._stable(calls)
     pre = (
         F.when(~F.col("allowed"), F.lit(FORBIDDEN))
         .when(~F.col("valid") | ~F.col("_parents_ok"), F.lit(INVALID))
@@ -411,7 +412,7 @@ def reschedule_slots(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tup
     moment is active and overlaps it.
     """
     calls = _with_exists(_slot_calls(staged, "replace"), snap.slots)
-    calls = _parents_ok(calls, snap)
+    calls = rounds._stable(_parents_ok(calls, snap))
     pre = (
         F.when(~F.col("allowed"), F.lit(FORBIDDEN))
         .when(_no_target(), F.lit(INVALID))

@@ -174,3 +174,37 @@ def conflict_verdicts(checks: DataFrame, clashes: DataFrame, checked_at) -> Data
         conflicts.alias("conflicts"),
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
+
+_OVERLAP_SQL = (
+    "a.weekday = b.weekday AND a.start_sec < b.end_sec AND b.start_sec < a.end_sec "
+    "AND a.valid_from <= b.valid_to AND b.valid_from <= a.valid_to"
+)
+
+
+def _double_booking_sql(column: str) -> str:
+    return (
+        f"SELECT DISTINCT a.id, a.{column} FROM slots a JOIN slots b ON a.{column} = b.{column} "
+        f"AND a.id <> b.id AND {_OVERLAP_SQL} WHERE a.status <> 'annule' AND b.status <> 'annule'"
+    )
+
+
+TEACHER_DOUBLE_BOOKINGS_SQL = _double_booking_sql("teacher_id")
+ROOM_DOUBLE_BOOKINGS_SQL = _double_booking_sql("room_id")
+CLASS_DOUBLE_BOOKINGS_SQL = _double_booking_sql("class_id")
+
+CONFLICTED_SLOTS_SQL = (
+    f"SELECT id FROM ({TEACHER_DOUBLE_BOOKINGS_SQL}) UNION SELECT id FROM ({ROOM_DOUBLE_BOOKINGS_SQL})"
+)
+
+CONFLICT_COUNT_SQL = f"SELECT count(*)::BIGINT AS conflict_count FROM ({CONFLICTED_SLOTS_SQL})"
+
+CONFLICT_PAIRS_SQL = " UNION ALL ".join(
+    f"SELECT '{kind}' AS kind, a.{column} AS resource_id, a.id AS slot_a, b.id AS slot_b, "
+    f"greatest(a.valid_from, b.valid_from) AS overlap_from, least(a.valid_to, b.valid_to) AS overlap_to "
+    f"FROM slots a JOIN slots b ON a.{column} = b.{column} AND a.id < b.id AND {_OVERLAP_SQL} "
+    f"WHERE a.status <> 'annule' AND b.status <> 'annule'"
+    for kind, column in model.KIND_COLUMNS.items()
+)

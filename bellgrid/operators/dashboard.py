@@ -186,3 +186,85 @@ def dashboard(programs: DataFrame, classes: DataFrame, subjects: DataFrame, teac
         F.lit(monday).alias("week_start"), F.lit(sunday).alias("week_end"), "totals", "week", "conflict_count",
         "programs", "top_teachers", "pending_absences", F.lit(generated_at).cast("timestamp").alias("generated_at"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
+
+ENTITY_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM programs)::BIGINT AS programs, (SELECT count(*) FROM classes)::BIGINT AS classes,
+       (SELECT count(*) FROM subjects)::BIGINT AS subjects, (SELECT count(*) FROM teachers)::BIGINT AS teachers,
+       (SELECT count(*) FROM rooms)::BIGINT AS rooms,
+       (SELECT count(*) FROM rooms WHERE available)::BIGINT AS available_rooms
+"""
+
+_IN_WEEK_SQL = (
+    "((valid_from <= {m} AND valid_to >= {m}) OR (valid_from <= {m} + 6 AND valid_to >= {m} + 6))"
+)
+
+WEEK_STATUS_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE status = 'planifie')::BIGINT AS planifie,
+       count(*) FILTER (WHERE status = 'confirme')::BIGINT AS confirme,
+       count(*) FILTER (WHERE status = 'annule')::BIGINT AS annule,
+       count(*)::BIGINT AS total
+FROM slots WHERE {_IN_WEEK_SQL.format(m="DATE '2024-03-11'")}
+"""
+
+PENDING_ABSENCES_SQL = "SELECT count(*) FILTER (WHERE status = 'en_attente')::BIGINT AS pending FROM absences"
+
+PROGRAM_DISTRIBUTION_SQL = """
+WITH per_class AS (
+  SELECT c.id, c.program_id, (SELECT count(*) FROM slots s WHERE s.class_id = c.id AND s.status <> 'annule') AS n
+  FROM classes c
+), per_program AS (
+  SELECT program_id, sum(n)::BIGINT AS slot_count, count(*)::BIGINT AS class_count FROM per_class GROUP BY program_id
+)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(slot_count, 0) DESC, p.id) AS INTEGER) AS position,
+       p.id, p.code, p.label, p.color, coalesce(slot_count, 0)::BIGINT AS slot_count,
+       coalesce(class_count, 0)::BIGINT AS class_count
+FROM programs p LEFT JOIN per_program pp ON pp.program_id = p.id
+"""
+
+TOP_TEACHERS_SQL = f"""
+WITH counts AS (
+  SELECT teacher_id, count(*) AS n FROM slots
+  WHERE status <> 'annule' AND {_IN_WEEK_SQL.format(m="DATE '2024-03-11'")} GROUP BY teacher_id
+)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(n, 0) DESC, t.id) AS INTEGER) AS rank, t.id, t.last_name,
+       t.first_name, t.staff_no, t.status, coalesce(n, 0)::BIGINT AS slot_count
+FROM teachers t LEFT JOIN counts c ON c.teacher_id = t.id
+ORDER BY slot_count DESC, t.id LIMIT 5
+"""
+
+_WEEKS_SQL = "SELECT CAST(w AS DATE) AS week_start FROM range(DATE '2019-09-02', DATE '2027-07-27', INTERVAL 7 DAY) t(w)"
+
+WEEKLY_STATUS_SERIES_SQL = f"""
+WITH weeks AS ({_WEEKS_SQL})
+SELECT w.week_start,
+       count(s.id) FILTER (WHERE s.status = 'planifie')::BIGINT AS planifie,
+       count(s.id) FILTER (WHERE s.status = 'confirme')::BIGINT AS confirme,
+       count(s.id) FILTER (WHERE s.status = 'annule')::BIGINT AS annule,
+       count(s.id)::BIGINT AS total
+FROM weeks w LEFT JOIN slots s
+  ON (s.valid_from <= w.week_start AND s.valid_to >= w.week_start)
+  OR (s.valid_from <= w.week_start + 6 AND s.valid_to >= w.week_start + 6)
+GROUP BY w.week_start
+"""
+
+WEEKLY_TOP_TEACHERS_SQL = f"""
+WITH weeks AS ({_WEEKS_SQL}),
+counts AS (
+  SELECT w.week_start, s.teacher_id, count(*) AS n FROM weeks w JOIN slots s
+    ON s.status <> 'annule' AND ((s.valid_from <= w.week_start AND s.valid_to >= w.week_start)
+    OR (s.valid_from <= w.week_start + 6 AND s.valid_to >= w.week_start + 6))
+  GROUP BY ALL
+),
+grid AS (
+  SELECT w.week_start, t.id AS teacher_id, coalesce(c.n, 0) AS n FROM weeks w CROSS JOIN teachers t
+  LEFT JOIN counts c ON c.week_start = w.week_start AND c.teacher_id = t.id
+),
+ranked AS (
+  SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY n DESC, teacher_id) AS INTEGER) AS rank,
+         teacher_id, n::BIGINT AS slot_count FROM grid
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""

@@ -173,3 +173,64 @@ def slots_by_id(enriched: DataFrame, ids: DataFrame) -> DataFrame:
     found = enriched.select("id", F.lit(True).alias("_hit"), *cols)
     out = ids.select("id").distinct().join(found, "id", "left")
     return out.select("id", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *cols)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
+
+ACTIVE_SLOTS_SQL = "SELECT * FROM slots WHERE status <> 'annule'"
+
+ENRICH_SLOTS_SQL = """
+SELECT s.id, s.weekday, s.start_sec, s.end_sec, s.valid_from, s.valid_to, s.recurring, s.status,
+       s.created_at, s.updated_at, s.class_id, c.name AS class_name, c.headcount AS class_headcount,
+       c.program_id, p.code AS program_code, p.label AS program_label, p.color AS program_color,
+       s.subject_id, m.code AS subject_code, m.title AS subject_title, m.course_type,
+       s.teacher_id, t.staff_no AS teacher_staff_no, t.last_name AS teacher_last_name,
+       t.first_name AS teacher_first_name, s.room_id, r.code AS room_code, r.room_type,
+       r.capacity AS room_capacity
+FROM slots s
+JOIN classes c ON c.id = s.class_id
+JOIN programs p ON p.id = c.program_id
+JOIN subjects m ON m.id = s.subject_id
+JOIN teachers t ON t.id = s.teacher_id
+JOIN rooms r ON r.id = s.room_id
+"""
+
+FILTER_SLOTS_SQL = f"""
+SELECT id, class_id, teacher_id, room_id, program_id, weekday, status FROM ({ENRICH_SLOTS_SQL})
+WHERE room_id = 1 AND status = 'confirme' AND weekday = 3
+"""
+
+SLOTS_ON_DATE_SQL = "SELECT id, weekday, status FROM slots WHERE valid_from <= DATE '2024-03-13' AND valid_to >= DATE '2024-03-13'"
+
+SLOTS_IN_WEEK_SQL = """
+SELECT id, status FROM slots
+WHERE (valid_from <= DATE '2024-03-11' AND valid_to >= DATE '2024-03-11')
+   OR (valid_from <= DATE '2024-03-17' AND valid_to >= DATE '2024-03-17')
+"""
+
+CLASS_WEEK_TIMETABLES_SQL = f"""
+SELECT class_id, id,
+       CAST(row_number() OVER (PARTITION BY class_id ORDER BY weekday, start_sec, id) AS INTEGER) AS position,
+       weekday, start_sec, end_sec, status
+FROM ({ENRICH_SLOTS_SQL}) WHERE valid_from <= DATE '2024-03-13' AND valid_to >= DATE '2024-03-13'
+"""
+
+TEACHER_WEEK_TIMETABLES_SQL = f"""
+SELECT teacher_id, id,
+       CAST(row_number() OVER (PARTITION BY teacher_id ORDER BY weekday, start_sec, id) AS INTEGER) AS position,
+       weekday, start_sec, end_sec, room_code, class_name
+FROM ({ENRICH_SLOTS_SQL})
+WHERE status <> 'annule' AND valid_from <= DATE '2024-03-13' AND valid_to >= DATE '2024-03-13'
+"""
+
+_HMS_SQL = "printf('%02d:%02d:%02d', {c} // 3600, ({c} % 3600) // 60, {c} % 60)"
+
+TIMETABLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY weekday, start_sec, id) AS INTEGER) AS position, id, weekday,
+       CASE weekday WHEN 1 THEN 'Lundi' WHEN 2 THEN 'Mardi' WHEN 3 THEN 'Mercredi' WHEN 4 THEN 'Jeudi'
+                    WHEN 5 THEN 'Vendredi' WHEN 6 THEN 'Samedi' ELSE 'Inconnu' END AS day_name,
+       {_HMS_SQL.format(c="start_sec")} AS start_time, {_HMS_SQL.format(c="end_sec")} AS end_time, status,
+       subject_title, teacher_last_name, room_code, program_code
+FROM ({ENRICH_SLOTS_SQL})
+WHERE class_id = 1 AND valid_from <= DATE '2024-03-13' AND valid_to >= DATE '2024-03-13'
+"""

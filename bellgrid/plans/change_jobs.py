@@ -29,7 +29,8 @@ def write_outputs(spark: SparkSession, name: str, tables: dict[str, DataFrame],
 
 
 def _inputs(spark: SparkSession, location: str):
-    return read_snapshot(spark, location), staged_calls(read_requests(spark, location))
+    """The snapshot and the staged calls; staging (JSON parsing) runs once and is checkpointed."""
+    return read_snapshot(spark, location), staged_calls(read_requests(spark, location)).checkpoint(eager=True)
 
 
 def set_slot_status(spark: SparkSession, location: str) -> DataFrame:
@@ -115,3 +116,51 @@ def rekey_parents(spark: SparkSession, location: str) -> DataFrame:
     teacher_map = snap.teachers.select(F.col("id").alias("old_id"), (F.col("id") + TEACHER_ID_STEP).alias("new_id"))
     tables, report = changes.rekey_parents(snap, program_map, teacher_map)
     return write_outputs(spark, "rekey_parents", tables, report)
+
+
+# ---------------------------------------------------------------- snapshots, log staging, export, replay
+
+from bellgrid.plans import replay
+from bellgrid.sources import export, requests as request_log
+from bellgrid.sources.snapshot import load_snapshot as _load_snapshot, write_snapshot as _write_snapshot
+from bellgrid.operators.schedule import enrich_slots
+from bellgrid.streaming import jobs as streams
+
+
+def load_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    return _load_snapshot(spark, location)
+
+
+def write_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    snap = read_snapshot(spark, location)
+    _, counts = _write_snapshot(spark, snap, new_output_dir(spark, "snapshot"))
+    return counts
+
+
+def ingest_requests(spark: SparkSession, location: str) -> DataFrame:
+    return request_log.ingest_requests(spark, read_requests(spark, location), new_output_dir(spark, "staged"))
+
+
+def export_timetable_json(spark: SparkSession, location: str) -> DataFrame:
+    s = read_snapshot(spark, location)
+    enriched = enrich_slots(s.slots, s.classes, s.programs, s.subjects, s.teachers, s.rooms)
+    return export.export_json_lines(spark, export.timetable_documents(enriched), new_output_dir(spark, "timetable-json"))
+
+
+def apply_request_log(spark: SparkSession, location: str, chunks: int = 4) -> DataFrame:
+    return replay.replay_log(spark, location, new_output_dir(spark, "replay"), chunks=chunks)
+
+
+def resume_request_log(spark: SparkSession, location: str, chunks: int = 4) -> DataFrame:
+    """Replays half of the chunks, stops, then restarts from the last commit and finishes."""
+    work = new_output_dir(spark, "resume")
+    replay.replay_log(spark, location, work, chunks=chunks, stop_after=chunks // 2)
+    return replay.replay_log(spark, location, work, chunks=chunks)
+
+
+def stream_conflict_checks(spark: SparkSession, location: str) -> DataFrame:
+    return streams.stream_conflict_checks(spark, location, new_output_dir(spark, "stream-checks"))
+
+
+def stream_request_log(spark: SparkSession, location: str) -> DataFrame:
+    return streams.stream_request_log(spark, location, new_output_dir(spark, "stream-log"))

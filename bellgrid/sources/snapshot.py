@@ -103,32 +103,39 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """The newest committed version folder under ``root``; a plain snapshot folder is returned as is.
-
-    A version counts only once its commit marker exists, and the marker is written after every table,
-    so a reader never sees a half-written version.
-    """
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of every committed version under ``root``, oldest first."""
     jvm, fs, jroot = _hadoop_fs(spark, root)
     if not fs.exists(jroot):
-        return root
-    committed = [
+        return []
+    names = sorted(
         status.getPath().getName()
         for status in fs.listStatus(jroot)
         if status.isDirectory()
         and status.getPath().getName().startswith(VERSION_PREFIX)
         and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER))
-    ]
-    if not committed:
-        return root
-    return f"{root.rstrip('/')}/{max(committed)}"
+    )
+    return [f"{root.rstrip('/')}/{n}" for n in names]
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The newest committed version folder under ``root``; a plain snapshot folder is returned as is.
+
+    A version counts only once its commit marker exists, and the marker is written after every table,
+    so a reader never sees a half-written version.
+    """
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else root
 
 
-def write_snapshot(spark: SparkSession, snap: Snapshot, root: str) -> tuple[str, DataFrame]:
+def write_snapshot(spark: SparkSession, snap: Snapshot, root: str,
+                   extra: dict[str, DataFrame] | None = None) -> tuple[str, DataFrame]:
     """Write all eight tables as a new version under ``root``, then mark it committed.
 
     The new version goes to a folder that did not exist before, so nothing the plan still reads is
-    overwritten. Returns the version folder and the row counts read back from it.
+    overwritten. ``extra`` tables (such as the outcomes that produced this version) are written
+    into the same version before the commit marker. Returns the version folder and the row counts
+    read back from it.
     """
     version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{version}"
@@ -138,6 +145,8 @@ def write_snapshot(spark: SparkSession, snap: Snapshot, root: str) -> tuple[str,
             # Sorting slot files by valid_from lets Parquet min/max statistics skip row groups for date filters.
             df = df.sortWithinPartitions("valid_from")
         df.write.mode("errorifexists").parquet(table_path(target, table))
+    for name, df in (extra or {}).items():
+        df.write.mode("errorifexists").parquet(table_path(target, name))
     jvm, fs, marker = _hadoop_fs(spark, f"{target}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     written = Snapshot(**{t: read_table(spark, target, t) for t in model.SNAPSHOT_TABLES})
