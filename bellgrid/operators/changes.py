@@ -368,7 +368,7 @@ def _parents_ok(calls: DataFrame, snap: Snapshot) -> DataFrame:
 def _clashes_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate seqs that overlap an active stored slot on teacher, room or class."""
     left = overlap.claims(candidates.withColumnRenamed("seq", "id"))
-    right = overlap.claims(active_slots(stored))
+    right = overlap.claims(overlap.spread(active_slots(stored)))
     hits = overlap.overlapping_claims(left, right, skip_same_id=False)
     return hits.select(F.col("id").alias("seq")).distinct()
 

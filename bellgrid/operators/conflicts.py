@@ -19,25 +19,24 @@ from bellgrid.operators.schedule import active_slots
 
 def double_booked(slots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Active slots that overlap another active slot on a resource of the given kinds: ``kind, resource_id, id``."""
-    active = active_slots(slots)
+    active = overlap.spread(active_slots(slots))
     c = overlap.claims(active, kinds)
-    hits = overlap.overlapping_claims(c, c)
-    return hits.select("kind", "resource_id", "id")
+    return overlap.overlapping_claims(c, c).select("kind", "resource_id", "id")
 
 
 def teacher_double_bookings(slots: DataFrame) -> DataFrame:
     """Active slots double-booked on their teacher: ``id, teacher_id``."""
-    return double_booked(slots, [model.KIND_TEACHER]).select("id", F.col("resource_id").alias("teacher_id"))
+    return double_booked(slots, [model.KIND_TEACHER]).select("id", F.col("resource_id").alias("teacher_id")).distinct()
 
 
 def room_double_bookings(slots: DataFrame) -> DataFrame:
     """Active slots double-booked on their room: ``id, room_id``."""
-    return double_booked(slots, [model.KIND_ROOM]).select("id", F.col("resource_id").alias("room_id"))
+    return double_booked(slots, [model.KIND_ROOM]).select("id", F.col("resource_id").alias("room_id")).distinct()
 
 
 def class_double_bookings(slots: DataFrame) -> DataFrame:
     """Active slots double-booked on their class: ``id, class_id``."""
-    return double_booked(slots, [model.KIND_CLASS]).select("id", F.col("resource_id").alias("class_id"))
+    return double_booked(slots, [model.KIND_CLASS]).select("id", F.col("resource_id").alias("class_id")).distinct()
 
 
 def conflicted_slots(slots: DataFrame, kinds: Sequence[str] = (model.KIND_TEACHER, model.KIND_ROOM)) -> DataFrame:
@@ -52,7 +51,7 @@ def conflict_count(slots: DataFrame, kinds: Sequence[str] = (model.KIND_TEACHER,
 
 def conflict_pairs(slots: DataFrame, kinds: Sequence[str] = tuple(model.KIND_ORDER)) -> DataFrame:
     """Every unordered clashing pair of active slots per kind, with the shared date range."""
-    active = active_slots(slots)
+    active = overlap.spread(active_slots(slots))
     c = overlap.claims(active, kinds)
     pairs = overlap.overlap_pairs(c, c, extra=F.col("a_id") < F.col("b_id"))
     return pairs.select(
@@ -99,7 +98,7 @@ def candidate_clashes(
     if "exclude_id" not in candidates.columns:
         candidates = candidates.withColumn("exclude_id", F.lit(0).cast("bigint"))
     left = overlap.claims(candidates.withColumnRenamed("seq", "id"), kinds, keep=("id", "exclude_id"))
-    stored = active_slots(slots).select("id", "class_id", "teacher_id", "room_id", *overlap.SHAPE)
+    stored = overlap.spread(active_slots(slots).select("id", "class_id", "teacher_id", "room_id", *overlap.SHAPE))
     right = overlap.claims(stored, kinds)
     hits = overlap.overlap_pairs(
         left, right, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0))

@@ -37,6 +37,19 @@ DATE_BUCKET_DAYS = 64
 SHAPE = ["weekday", "start_sec", "end_sec", "valid_from", "valid_to"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than the cluster has task slots.
+
+    A large table stored as one file with one row group is scanned by a single task; the claim
+    expansion after it would then run in that one task. Inputs that are already split finer
+    (the normal case for a large table) are returned as they are, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def claims(bookings: DataFrame, kinds: Sequence[str] = tuple(model.KIND_ORDER), keep: Sequence[str] = ("id",)) -> DataFrame:
     """One row per booking and resource kind: ``kind, resource_id``, the kept columns and the shape."""
     pairs = F.array(
@@ -112,7 +125,7 @@ def overlapping_claims(
     left: DataFrame,
     right: DataFrame,
     bucket_days: int = DATE_BUCKET_DAYS,
-    distinct_ids: bool = True,
+    distinct_ids: bool = False,
     extra: Column | None = None,
     skip_same_id: bool = True,
 ) -> DataFrame:
@@ -121,7 +134,8 @@ def overlapping_claims(
     A semi join: each left row stops at its first match, so a crowded group costs little when
     most of its rows clash. ``extra`` is a further condition over the ``a_`` (left) and ``b_``
 (right) prefixed columns.
-    Returns the left columns, each left claim once.
+    Returns the left columns, once per matching date bucket (``distinct_ids`` keeps one row per
+    kind and id).
     """
     a = _prefixed(bucketed(left, bucket_days), "a_", KEYS)
     b = _prefixed(bucketed(right, bucket_days), "b_", ())
