@@ -480,3 +480,68 @@ def set_slot_status(folder: str):
             slots[t] = s
             out[c["seq"]] = "applied"
     return out, slots
+
+
+def absence_errors(f) -> list[str]:
+    e = set()
+    if empty(f.get("enseignant_id")) or to_int(f.get("enseignant_id")) is None:
+        e.add("enseignant_id")
+    a, b = to_date(f.get("date_debut")), to_date(f.get("date_fin"))
+    if empty(f.get("date_debut")) or a is None:
+        e.add("date_debut")
+    if empty(f.get("date_fin")) or b is None or (a is not None and b < a):
+        e.add("date_fin")
+    if f.get("motif") not in ("Congé", "Mission", "Maladie", "Autre"):
+        e.add("motif")
+    return sorted(e)
+
+
+def validations(folder: str, resource: str) -> dict[int, list[str]]:
+    """Errors of every insert or replace call of ``resource`` against the stored snapshot."""
+    tables = {r: {x["id"]: x for x in load(folder, r)} for r in ("programs", "subjects", "teachers", "rooms", "accounts")}
+    programs = set(tables["programs"])
+    out = {}
+    for c in calls(folder):
+        if c["resource"] != resource:
+            continue
+        if resource == "absences":
+            if c["action"] == "insert":
+                out[c["seq"]] = absence_errors(c["fields"])
+            continue
+        if c["action"] not in ("insert", "replace"):
+            continue
+        if resource == "slots":
+            out[c["seq"]] = slot_errors(c["fields"])
+        else:
+            rows = tables.get(resource, {})
+            out[c["seq"]] = catalog_errors(resource, c["fields"], rows, programs, own_id=c["target_id"] or 0)
+    return out
+
+
+def check_clashes(folder: str) -> set[tuple[int, str, int]]:
+    """(seq, kind, slot id) of every clash of every valid conflict-check call."""
+    slots = [s for s in load(folder, "slots") if s["status"] != "annule"]
+    out = set()
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("slots", "check"):
+            continue
+        f = c["fields"]
+        keys = ["classe_id", "enseignant_id", "salle_id", "jour", "heure_debut", "heure_fin", "semaine_debut",
+                "semaine_fin"]
+        if any(empty(f.get(k)) for k in keys):
+            continue
+        nums = [to_int(f[k]) for k in ("classe_id", "enseignant_id", "salle_id", "jour")]
+        times = [to_time(f["heure_debut"], loose=True), to_time(f["heure_fin"], loose=True)]
+        dates = [to_date(f["semaine_debut"]), to_date(f["semaine_fin"])]
+        if None in nums or None in times or None in dates:
+            continue
+        cand = {"class_id": nums[0], "teacher_id": nums[1], "room_id": nums[2], "weekday": nums[3],
+                "start_sec": times[0], "end_sec": times[1], "valid_from": dates[0], "valid_to": dates[1]}
+        exclude = to_int(f.get("exclude_id")) or 0
+        for s in slots:
+            if s["id"] == exclude or not overlaps(cand, s):
+                continue
+            for kind, col in (("enseignant", "teacher_id"), ("salle", "room_id"), ("classe", "class_id")):
+                if s[col] == cand[col]:
+                    out.add((c["seq"], kind, s["id"]))
+    return out
