@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bellgrid import model
 from bellgrid.functions import parse, text
 from bellgrid.operators import access, overlap, quality, rounds
-from bellgrid.operators.ordering import number_rows
+from bellgrid.operators.ordering import number_by_key
 from bellgrid.operators.schedule import active_slots
 from bellgrid.sources.requests import calls_of, field
 from bellgrid.sources.snapshot import Snapshot
@@ -299,9 +299,7 @@ def rekey_parents(snap: Snapshot, program_map: DataFrame, teacher_map: DataFrame
 def assign_ids(applied: DataFrame, table: DataFrame) -> DataFrame:
     """Adds ``id``: M+1, M+2, ... in ``seq`` order, M being the table's largest id."""
     top = table.agg(F.max("id").alias("_m")).first()["_m"] or 0
-    return number_rows(applied, [F.col("seq")], name="_pos").withColumn(
-        "id", (F.lit(int(top)) + F.col("_pos")).cast("bigint")
-    ).drop("_pos")
+    return number_by_key(applied, "seq", name="id", start=int(top) + 1).withColumn("id", F.col("id").cast("bigint"))
 
 
 def _stamp(rows: DataFrame, table: DataFrame, now: dt.datetime) -> DataFrame:

@@ -37,3 +37,31 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
         name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mono") - F.col("_first") + start)
     )
     return out.drop("_part", "_mono", "_first", "_before")
+
+
+def number_by_key(df: DataFrame, key: str, name: str = "position", start: int = 1,
+                  buckets: int | None = None) -> DataFrame:
+    """Adds ``name``: ``start``, ``start + 1``, ... in the order of a unique integer column ``key``.
+
+    Rows are cut into buckets of consecutive key values; each bucket is numbered with a window
+    partitioned by the bucket, and the running count of the buckets before it (a table of one row
+    per bucket) is added. Everything is a function of the data, so no checkpoint is needed.
+    """
+    spark = df.sparkSession
+    parts = buckets or max(1, spark.sparkContext.defaultParallelism * 4)
+    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, -(-(hi - lo + 1) // parts))
+    keyed = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)))
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: a bounded table, numbered with a window over all of it.
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+    )
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    out = keyed.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(name, F.col("_before") + F.col("_local") + (start - 1)).drop("_bucket", "_local", "_before")
