@@ -545,3 +545,133 @@ def check_clashes(folder: str) -> set[tuple[int, str, int]]:
                 if s[col] == cand[col]:
                     out.add((c["seq"], kind, s["id"]))
     return out
+
+
+# ---------------------------------------------------------------- leave, accounts and other deletes
+
+
+def submit_absences(folder: str):
+    teachers = {r["id"] for r in load(folder, "teachers")}
+    absences = load(folder, "absences")
+    next_id = max((a["id"] for a in absences), default=0)
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("absences", "insert"):
+            continue
+        f = dict(c["fields"])
+        if c["actor_role"] == "enseignant":
+            f.pop("enseignant_id", None)
+            if c["actor_ref_id"] not in (None, 0):
+                f["enseignant_id"] = str(c["actor_ref_id"])
+        if c["actor_role"] not in ("admin", "responsable", "enseignant"):
+            out[c["seq"]] = ("forbidden", None)
+        elif absence_errors(f) or to_int(f.get("enseignant_id")) not in teachers:
+            out[c["seq"]] = ("invalid", None)
+        else:
+            next_id += 1
+            out[c["seq"]] = ("applied", next_id)
+    return out
+
+
+def review_absences(folder: str):
+    rows = {r["id"]: r["status"] for r in load(folder, "absences")}
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("absences", "status"):
+            continue
+        t, s = c["target_id"], c["fields"].get("statut")
+        if c["actor_role"] not in ("admin", "responsable"):
+            out[c["seq"]] = ("forbidden", t)
+        elif t in (None, 0) or s not in ("en_attente", "validee", "refusee"):
+            out[c["seq"]] = ("invalid", t)
+        elif t not in rows:
+            out[c["seq"]] = ("not_found", t)
+        else:
+            rows[t] = s
+            out[c["seq"]] = ("applied", t)
+    return out
+
+
+def patch_accounts(folder: str):
+    rows = {r["id"]: dict(r) for r in load(folder, "accounts")}
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("accounts", "patch"):
+            continue
+        t, f = c["target_id"], c["fields"]
+        if c["actor_role"] != "admin":
+            out[c["seq"]] = ("forbidden", t)
+        elif t in (None, 0):
+            out[c["seq"]] = ("invalid", t)
+        elif t not in rows:
+            out[c["seq"]] = ("not_found", t)
+        else:
+            if "actif" in f:
+                rows[t]["active"] = f["actif"] not in ("false", "0", "")
+            if f.get("role") in ("admin", "responsable", "enseignant", "etudiant"):
+                rows[t]["role"] = f["role"]
+            out[c["seq"]] = ("applied", t)
+    return out, rows
+
+
+def delete_accounts(folder: str):
+    rows = {r["id"] for r in load(folder, "accounts")}
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("accounts", "delete"):
+            continue
+        t = c["target_id"]
+        if c["actor_role"] != "admin" or t == 1:
+            out[c["seq"]] = ("forbidden", t)
+        elif t in (None, 0):
+            out[c["seq"]] = ("invalid", t)
+        elif t not in rows:
+            out[c["seq"]] = ("not_found", t)
+        else:
+            rows.discard(t)
+            out[c["seq"]] = ("applied", t)
+    return out
+
+
+def delete_rows(folder: str):
+    rows = {r: {x["id"] for x in load(folder, r)} for r in ("slots", "absences")}
+    out = {}
+    for c in calls(folder):
+        r, t = c["resource"], c["target_id"]
+        if c["action"] != "delete" or r not in rows:
+            continue
+        if not allowed(c):
+            out[c["seq"]] = (r, "forbidden", t)
+        elif t in (None, 0):
+            out[c["seq"]] = (r, "invalid", t)
+        elif t not in rows[r]:
+            out[c["seq"]] = (r, "not_found", t)
+        else:
+            rows[r].discard(t)
+            out[c["seq"]] = (r, "applied", t)
+    return out
+
+
+def delete_teachers(folder: str):
+    teachers = {r["id"] for r in load(folder, "teachers")}
+    busy = {s["teacher_id"] for s in load(folder, "slots")}
+    absences = load(folder, "absences")
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("teachers", "delete"):
+            continue
+        t = c["target_id"]
+        if c["actor_role"] != "admin":
+            out[c["seq"]] = ("forbidden", t, 0)
+        elif t in (None, 0):
+            out[c["seq"]] = ("invalid", t, 0)
+        elif t not in teachers:
+            out[c["seq"]] = ("not_found", t, 0)
+        elif t in busy:
+            out[c["seq"]] = ("restricted", t, 0)
+        else:
+            teachers.discard(t)
+            gone = [a for a in absences if a["teacher_id"] == t]
+            absences = [a for a in absences if a["teacher_id"] != t]
+            out[c["seq"]] = ("applied", t, len(gone))
+    return out
