@@ -495,3 +495,42 @@ def validate_snapshot(snap) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.distinct()
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what the report returns.
+
+
+def _snapshot_rules_sql() -> str:
+    parts = []
+    for table, ddl in model.SCHEMAS_DDL.items():
+        for col in [c.strip().split()[0] for c in ddl.split(",")]:
+            if col not in model.NULLABLE[table]:
+                parts.append(f"SELECT '{table}', id, 'null', '{col}' FROM {table} WHERE {col} IS NULL")
+        parts.append(
+            f"SELECT '{table}', id, 'duplicate_id', 'id' FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+        )
+    for (table, col), values in model.ENUM_COLUMNS.items():
+        listed = ", ".join("'" + v + "'" for v in values)
+        parts.append(f"SELECT '{table}', id, 'enum', '{col}' FROM {table} WHERE {col} NOT IN ({listed})")
+    parts += [
+        "SELECT 'slots', id, 'weekday', 'weekday' FROM slots WHERE weekday NOT BETWEEN 1 AND 6",
+        "SELECT 'slots', id, 'time_order', 'end_sec' FROM slots WHERE end_sec <= start_sec",
+        "SELECT 'slots', id, 'date_order', 'valid_to' FROM slots WHERE valid_to < valid_from",
+        "SELECT 'absences', id, 'date_order', 'end_date' FROM absences WHERE end_date < start_date",
+    ]
+    for child, col, parent in model.FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', id, 'orphan', '{col}' FROM {child} c WHERE {col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{col})"
+        )
+    for table, col in model.UNIQUE_KEYS:
+        key = f"strip_accents(lower(rtrim({{a}}.{col}, ' ')))"
+        parts.append(
+            f"SELECT DISTINCT '{table}', a.id, 'duplicate_key', '{col}' FROM {table} a JOIN {table} b "
+            f"ON {key.format(a='a')} = {key.format(a='b')} AND a.id <> b.id"
+        )
+    body = "\nUNION\n".join(parts)
+    return f"SELECT * FROM ({body}) t(table_name, id, rule, column_name)"
+
+
+VALIDATE_SNAPSHOT_SQL = _snapshot_rules_sql()
