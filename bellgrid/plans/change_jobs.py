@@ -147,11 +147,11 @@ def export_timetable_json(spark: SparkSession, location: str) -> DataFrame:
     return export.export_json_lines(spark, export.timetable_documents(enriched), new_output_dir(spark, "timetable-json"))
 
 
-def apply_request_log(spark: SparkSession, location: str, chunks: int = 4) -> DataFrame:
+def apply_request_log(spark: SparkSession, location: str, chunks: int = 1) -> DataFrame:
     return replay.replay_log(spark, location, new_output_dir(spark, "replay"), chunks=chunks)
 
 
-def resume_request_log(spark: SparkSession, location: str, chunks: int = 4) -> DataFrame:
+def resume_request_log(spark: SparkSession, location: str, chunks: int = 2) -> DataFrame:
     """Replays half of the chunks, stops, then restarts from the last commit and finishes."""
     work = new_output_dir(spark, "resume")
     replay.replay_log(spark, location, work, chunks=chunks, stop_after=chunks // 2)
