@@ -351,10 +351,8 @@ def submit_absences(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tupl
 
 
 def _slot_calls(staged: DataFrame, action: str) -> DataFrame:
-    calls = access.allowed_column(calls_of(staged, "slots", action))
-    errors = quality.validate_slots(calls).select("seq", "valid")
-    calls = calls.join(errors, "seq")
-    return calls.select("*", *quality.slot_values())
+    calls = quality.slot_errors(access.allowed_column(calls_of(staged, "slots", action)))
+    return calls.withColumn("valid", F.size("errors") == 0).drop("errors")
 
 
 def _parents_ok(calls: DataFrame, snap: Snapshot) -> DataFrame:

@@ -97,14 +97,19 @@ def parent_exists(calls: DataFrame, parents: DataFrame, body_key: str, flag: str
 # ---------------------------------------------------------------- validators
 
 
-def slot_rules(loose_times: bool = False) -> list[tuple[str, Column]]:
-    start = parse.time_to_sec(field("heure_debut"), loose_times)
-    end = parse.time_to_sec(field("heure_fin"), loose_times)
-    first = parse.to_date_strict(field("semaine_debut"))
-    last = parse.to_date_strict(field("semaine_fin"))
-    rules = [(k, _required_int(k, minimum=1)) for k in ("classe_id", "matiere_id", "enseignant_id", "salle_id")]
+def with_slot_values(calls: DataFrame, loose_times: bool = False) -> DataFrame:
+    """Adds the typed slot values (see :func:`slot_values`), each body value parsed once."""
+    return calls.select("*", *slot_values(loose_times))
+
+
+def slot_rules() -> list[tuple[str, Column]]:
+    """Slot rules over the typed columns of :func:`with_slot_values` (null where a value does not parse)."""
+    start, end = F.col("start_sec"), F.col("end_sec")
+    first, last = F.col("valid_from"), F.col("valid_to")
+    ids = {"classe_id": "class_id", "matiere_id": "subject_id", "enseignant_id": "teacher_id", "salle_id": "room_id"}
+    rules = [(k, _empty(k) | F.col(c).isNull() | (F.col(c) < 1)) for k, c in ids.items()]
     rules += [
-        ("jour", _required_int("jour", 1, 6)),
+        ("jour", _empty("jour") | F.col("weekday").isNull() | ~F.col("weekday").between(1, 6)),
         ("heure_debut", _empty("heure_debut") | start.isNull()),
         ("heure_fin", _empty("heure_fin") | end.isNull() | (start.isNotNull() & (end <= start))),
         ("semaine_debut", _empty("semaine_debut") | first.isNull()),
@@ -114,9 +119,14 @@ def slot_rules(loose_times: bool = False) -> list[tuple[str, Column]]:
     return rules
 
 
+def slot_errors(calls: DataFrame) -> DataFrame:
+    """Slot calls with their typed values and ``errors``."""
+    return _with_errors(with_slot_values(calls), slot_rules())
+
+
 def validate_slots(staged: DataFrame) -> DataFrame:
     calls = calls_of(staged, "slots", "insert", "replace")
-    return _finish(_with_errors(calls, slot_rules()))
+    return _finish(slot_errors(calls))
 
 
 def validate_programs(staged: DataFrame, programs: DataFrame) -> DataFrame:
@@ -240,6 +250,12 @@ def teacher_values() -> list[Column]:
     ]
 
 
+SLOT_COLUMNS = [
+    "class_id", "subject_id", "teacher_id", "room_id", "weekday", "start_sec", "end_sec",
+    "valid_from", "valid_to", "recurring", "status",
+]
+
+
 def slot_values(loose_times: bool = False) -> list[Column]:
     """Typed slot values from a slot call's body (nulls where the body is not valid)."""
     recurring = F.when(_missing("recurrent"), F.lit(True)).otherwise(~parse.is_false_flag(field("recurrent")))
@@ -251,7 +267,7 @@ def slot_values(loose_times: bool = False) -> list[Column]:
         _int("matiere_id").alias("subject_id"),
         _int("enseignant_id").alias("teacher_id"),
         _int("salle_id").alias("room_id"),
-        _int("jour").cast("int").alias("weekday"),
+        _int("jour").try_cast("int").alias("weekday"),
         parse.time_to_sec(field("heure_debut"), loose_times).cast("int").alias("start_sec"),
         parse.time_to_sec(field("heure_fin"), loose_times).cast("int").alias("end_sec"),
         parse.to_date_strict(field("semaine_debut")).alias("valid_from"),
@@ -263,9 +279,8 @@ def slot_values(loose_times: bool = False) -> list[Column]:
 
 def normalize_slots(staged: DataFrame) -> DataFrame:
     """Typed values of each valid slot call, with the defaults for recurrence and status."""
-    valid = validate_slots(staged).where("valid").select("seq")
-    calls = calls_of(staged, "slots", "insert", "replace").join(valid, "seq", "left_semi")
-    return calls.select("seq", *slot_values())
+    calls = slot_errors(calls_of(staged, "slots", "insert", "replace"))
+    return calls.where(F.size("errors") == 0).select("seq", *SLOT_COLUMNS)
 
 
 # Stored columns produced by catalog_values, in order.
@@ -294,14 +309,14 @@ def catalog_values(resource: str) -> list[Column]:
         return [
             _trimmed("nom").alias("name"),
             _int("filiere_id").alias("program_id"),
-            F.coalesce(_int("effectif"), F.lit(0)).cast("int").alias("headcount"),
+            F.coalesce(_int("effectif"), F.lit(0)).try_cast("int").alias("headcount"),
             F.coalesce(_trimmed("annee_scolaire"), F.lit(model.DEFAULT_SCHOOL_YEAR)).alias("school_year"),
         ]
     if resource == "subjects":
         return [
             text.ascii_upper(_trimmed("code")).alias("code"),
             _trimmed("intitule").alias("title"),
-            _int("volume_h").cast("int").alias("volume_hours"),
+            _int("volume_h").try_cast("int").alias("volume_hours"),
             field("type_cours").alias("course_type"),
             _int("filiere_id").alias("program_id"),
         ]
@@ -312,7 +327,7 @@ def catalog_values(resource: str) -> list[Column]:
         return [
             text.ascii_upper(_trimmed("code")).alias("code"),
             field("type_salle").alias("room_type"),
-            _int("capacite").cast("int").alias("capacity"),
+            _int("capacite").try_cast("int").alias("capacity"),
             F.coalesce(_trimmed("equipements"), F.lit("")).alias("equipment"),
             available.alias("available"),
         ]
