@@ -65,3 +65,16 @@ def number_by_key(df: DataFrame, key: str, name: str = "position", start: int =
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
     out = keyed.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
     return out.withColumn(name, F.col("_before") + F.col("_local") + (start - 1)).drop("_bucket", "_local", "_before")
+
+
+def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Adds ``name``: 1, 2, ... within each group, in the order ``order`` (which must break all ties).
+
+    The table is numbered globally in group order (a range sort, so one very large group is spread
+    over many tasks), and each group's first number is subtracted. The per-group minimum is a
+    partial aggregation, so a large group never sits in one task.
+    """
+    ranked = number_rows(df, [*[F.col(g) for g in groups], *order], name="_global")
+    firsts = ranked.groupBy(*groups).agg(F.min("_global").alias("_first"))
+    out = ranked.join(firsts, list(groups))
+    return out.withColumn(name, F.col("_global") - F.col("_first") + 1).drop("_global", "_first")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellgrid import model
 from bellgrid.functions.parse import sec_to_hms
+from bellgrid.operators.ordering import number_rows, number_within
 
 
 def active_slots(slots: DataFrame) -> DataFrame:
@@ -133,9 +134,9 @@ def nest_slots(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def timetable(enriched: DataFrame, class_id: int, day: dt.date) -> DataFrame:
     """One class's nested timetable for the week of ``day``, cancelled slots included, numbered by day and time."""
     rows = slots_on_date(filter_slots(enriched, class_id=class_id), day)
-    # One class's slots on one date: a small, bounded set, numbered within the class.
-    w = Window.partitionBy("class_id").orderBy("weekday", "start_sec", "id")
-    numbered = rows.withColumn("position", F.row_number().over(w).cast("int"))
+    numbered = number_rows(rows, [F.col("weekday"), F.col("start_sec"), F.col("id")]).withColumn(
+        "position", F.col("position").cast("int")
+    )
     nested = nest_slots(numbered, keep=("position",))
     return nested.select(
         "position", "id", "weekday", "day_name", "start_time", "end_time", "status",
@@ -148,21 +149,21 @@ def timetable(enriched: DataFrame, class_id: int, day: dt.date) -> DataFrame:
 
 def class_week_timetables(enriched: DataFrame, day: dt.date) -> DataFrame:
     """Every class's timetable for ``day`` at once, numbered within each class."""
-    rows = slots_on_date(enriched, day)
-    w = Window.partitionBy("class_id").orderBy("weekday", "start_sec", "id")
-    return rows.select(
-        "class_id", "id", F.row_number().over(w).cast("int").alias("position"),
-        "weekday", "start_sec", "end_sec", "status",
+    rows = slots_on_date(enriched, day).select("class_id", "id", "weekday", "start_sec", "end_sec", "status")
+    numbered = number_within(rows, ["class_id"], [F.col("weekday"), F.col("start_sec"), F.col("id")])
+    return numbered.select(
+        "class_id", "id", F.col("position").cast("int"), "weekday", "start_sec", "end_sec", "status",
     )
 
 
 def teacher_week_timetables(enriched: DataFrame, day: dt.date) -> DataFrame:
     """Every teacher's active timetable for ``day`` at once, numbered within each teacher."""
-    rows = slots_on_date(active_slots(enriched), day)
-    w = Window.partitionBy("teacher_id").orderBy("weekday", "start_sec", "id")
-    return rows.select(
-        "teacher_id", "id", F.row_number().over(w).cast("int").alias("position"),
-        "weekday", "start_sec", "end_sec", "room_code", "class_name",
+    rows = slots_on_date(active_slots(enriched), day).select(
+        "teacher_id", "id", "weekday", "start_sec", "end_sec", "room_code", "class_name"
+    )
+    numbered = number_within(rows, ["teacher_id"], [F.col("weekday"), F.col("start_sec"), F.col("id")])
+    return numbered.select(
+        "teacher_id", "id", F.col("position").cast("int"), "weekday", "start_sec", "end_sec", "room_code", "class_name",
     )
 
 

@@ -71,3 +71,13 @@ def test_bucket_width_does_not_change_answers(spark, bucket_days):
     pairs = overlap.overlap_pairs(c, c, bucket_days, extra=overlap.F.col("a_id") < overlap.F.col("b_id"))
     got = {(r.kind, r.a_id, r.b_id) for r in pairs.collect()}
     assert got == {(k, a, b) for k, _, a, b, _, _ in _brute_pairs(rows)}
+
+
+def test_hot_room_with_a_third_of_all_rows(spark):
+    rows = _random_slots(5, 240)
+    for r in rows[::3]:
+        r["room_id"] = 1
+        r["weekday"] = 2
+    slots = spark.createDataFrame(rows, model.schema("slots"))
+    expected = {x for k, _, a, b, _, _ in _brute_pairs(rows) if k == "salle" for x in (a, b)}
+    assert {r.id for r in conflicts.room_double_bookings(slots).collect()} == expected
