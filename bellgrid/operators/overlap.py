@@ -10,16 +10,17 @@ times the closed date interval ``[valid_from, valid_to]``. Two bookings overlap
 Rows with reversed or empty ranges are taken as stored and go through the same predicate.
 
 Plan. Each booking is expanded into *claims*, one per resource kind it books (teacher, room,
-class). Claims are joined on ``(kind, resource_id, weekday, date_bucket)``: the date range is cut
-into fixed buckets and every claim is repeated in each bucket its range touches. The equi-keys
+class). Claims are joined on ``(kind, resource_id, weekday, date bucket, time bucket)``: the date
+range and the time of day are cut into fixed buckets and every claim is repeated in each bucket
+its ranges touch. The equi-keys
 keep the join a hash or sort-merge join (never a nested loop), the bucket splits a hot resource
 (one room may hold a tenth of all bookings) into many small join groups, and the rest of the
 predicate is a residual filter. Because a booking's range is short next to the whole calendar,
 each group holds only the bookings that are live in that stretch of time.
 
-A pair is reported once: in the bucket holding the later of the two range starts. Both ranges
-contain that day whenever they overlap, including rows whose range is reversed, so the pair
-meets there.
+A pair is reported once: in the bucket holding the later of the two range starts (for dates and
+for times). Both ranges contain that point whenever they overlap, including rows whose range is
+reversed, so the pair meets there.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ from bellgrid import model
 # Default width of a date bucket, in days; near the typical length of a booking's range.
 DATE_BUCKET_DAYS = 64
 
+# Width of a time-of-day bucket, in seconds. Bookings at different times of the same day then
+# meet in different join groups, so a crowded resource is cut by time as well as by date.
+TIME_BUCKET_SEC = 4 * 3600
+
 SHAPE = ["weekday", "start_sec", "end_sec", "valid_from", "valid_to"]
 
 
@@ -70,10 +75,17 @@ def _hi_day(prefix: str = "") -> Column:
 
 
 def bucketed(df: DataFrame, bucket_days: int = DATE_BUCKET_DAYS) -> DataFrame:
-    """Repeat each claim once per date bucket its range touches (column ``dbucket``)."""
+    """Repeat each claim once per date bucket and time bucket its ranges touch (``dbucket``, ``tbucket``).
+
+    Ranges are taken from their smaller to their larger end, so reversed rows are covered too.
+    """
     first = F.floor(_lo_day() / bucket_days)
     last = F.floor(_hi_day() / bucket_days)
-    return df.withColumn("dbucket", F.explode(F.sequence(first, last)))
+    t_first = F.floor(F.least("start_sec", "end_sec") / TIME_BUCKET_SEC)
+    t_last = F.floor(F.greatest("start_sec", "end_sec") / TIME_BUCKET_SEC)
+    return df.withColumn("dbucket", F.explode(F.sequence(first, last))).withColumn(
+        "tbucket", F.explode(F.sequence(t_first, t_last))
+    )
 
 
 def overlap_condition(a: str, b: str) -> Column:
@@ -90,7 +102,7 @@ def _prefixed(df: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c in keys else prefix + c) for c in df.columns])
 
 
-KEYS = ["kind", "resource_id", "weekday", "dbucket"]
+KEYS = ["kind", "resource_id", "weekday", "dbucket", "tbucket"]
 
 
 def overlap_pairs(
@@ -114,11 +126,14 @@ def overlap_pairs(
         )
         / bucket_days
     )
-    cond = overlap_condition("a_", "b_") & (F.col("dbucket") == anchor)
+    t_anchor = F.floor(
+        F.greatest(F.least("a_start_sec", "a_end_sec"), F.least("b_start_sec", "b_end_sec")) / TIME_BUCKET_SEC
+    )
+    cond = overlap_condition("a_", "b_") & (F.col("dbucket") == anchor) & (F.col("tbucket") == t_anchor)
     if extra is not None:
         cond = cond & extra
     joined = a.join(b, KEYS, "inner").where(cond)
-    return joined.drop("dbucket")
+    return joined.drop("dbucket", "tbucket")
 
 
 def overlapping_claims(
