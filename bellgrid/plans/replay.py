@@ -38,41 +38,67 @@ def _settle(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
     return snap.replace(**{name: df.checkpoint(eager=True) for name, df in tables.items()})
 
 
+CATALOGUE = ("programs", "classes", "subjects", "teachers", "rooms", "accounts")
+
+
 def apply_calls(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Snapshot, DataFrame]:
-    """Applies every change call of ``staged`` to ``snap``, family by family. Returns the next snapshot and outcomes."""
+    """Applies every change call of ``staged`` to ``snap``, family by family. Returns the next snapshot and outcomes.
+
+    Families with no call in ``staged`` are skipped; which families are present is read from the
+    distinct (resource, action) pairs, a list bounded by the API's routes.
+    """
     staged = staged.checkpoint(eager=True)
+    present = {(r.resource, r.action) for r in staged.select("resource", "action").distinct().collect()}
     outs: list[DataFrame] = []
 
+    def has(resources, action) -> bool:
+        return any((res, action) in present for res in resources)
+
     def done(tables: dict[str, DataFrame], out: DataFrame, resource: str | None, action: str) -> None:
         nonlocal snap
         snap = _settle(snap, tables)
         outs.append(_tagged(out, resource, action).checkpoint(eager=True))
 
-    tables, out = changes.insert_catalog_rows(snap, staged, now)
-    done(tables, out, None, "insert")
-    tables, out = changes.replace_catalog_rows(snap, staged, now)
-    done(tables, out, None, "replace")
-    slots, out = changes.book_slots(snap, staged, now)
-    done({"slots": slots}, out, "slots", "insert")
-    slots, out = changes.reschedule_slots(snap, staged, now)
-    done({"slots": slots}, out, "slots", "replace")
-    slots, out = changes.set_slot_status(snap, staged, now)
-    done({"slots": slots}, out, "slots", "status")
-    absences, out = changes.submit_absences(snap, staged, now)
-    done({"absences": absences}, out, "absences", "insert")
-    absences, out = changes.review_absences(snap, staged, now)
-    done({"absences": absences}, out, "absences", "status")
-    accounts, out = changes.patch_accounts(snap, staged, now)
-    done({"accounts": accounts}, out, "accounts", "patch")
-    slots, absences, out = changes.delete_rows(snap, staged)
-    done({"slots": slots, "absences": absences}, out, None, "delete")
-    tables, out = changes.delete_unreferenced(snap, staged)
-    done(tables, out, None, "delete")
-    teachers, absences, out = changes.delete_teachers(snap, staged)
-    done({"teachers": teachers, "absences": absences}, out, "teachers", "delete")
-    accounts, out = changes.delete_accounts(snap, staged)
-    done({"accounts": accounts}, out, "accounts", "delete")
-
+    if has(CATALOGUE, "insert"):
+        tables, out = changes.insert_catalog_rows(snap, staged, now)
+        done(tables, out, None, "insert")
+    if has(CATALOGUE, "replace"):
+        tables, out = changes.replace_catalog_rows(snap, staged, now)
+        done(tables, out, None, "replace")
+    if has(["slots"], "insert"):
+        slots, out = changes.book_slots(snap, staged, now)
+        done({"slots": slots}, out, "slots", "insert")
+    if has(["slots"], "replace"):
+        slots, out = changes.reschedule_slots(snap, staged, now)
+        done({"slots": slots}, out, "slots", "replace")
+    if has(["slots"], "status"):
+        slots, out = changes.set_slot_status(snap, staged, now)
+        done({"slots": slots}, out, "slots", "status")
+    if has(["absences"], "insert"):
+        absences, out = changes.submit_absences(snap, staged, now)
+        done({"absences": absences}, out, "absences", "insert")
+    if has(["absences"], "status"):
+        absences, out = changes.review_absences(snap, staged, now)
+        done({"absences": absences}, out, "absences", "status")
+    if has(["accounts"], "patch"):
+        accounts, out = changes.patch_accounts(snap, staged, now)
+        done({"accounts": accounts}, out, "accounts", "patch")
+    if has(["slots", "absences"], "delete"):
+        slots, absences, out = changes.delete_rows(snap, staged)
+        done({"slots": slots, "absences": absences}, out, None, "delete")
+    if has(["programs", "classes", "subjects", "rooms"], "delete"):
+        tables, out = changes.delete_unreferenced(snap, staged)
+        done(tables, out, None, "delete")
+    if has(["teachers"], "delete"):
+        teachers, absences, out = changes.delete_teachers(snap, staged)
+        done({"teachers": teachers, "absences": absences}, out, "teachers", "delete")
+    if has(["accounts"], "delete"):
+        accounts, out = changes.delete_accounts(snap, staged)
+        done({"accounts": accounts}, out, "accounts", "delete")
+
+    if not outs:
+        schema = "seq bigint, resource string, action string, outcome string, id bigint"
+        return snap, staged.sparkSession.createDataFrame([], schema)
     outcomes = outs[0]
     for part in outs[1:]:
         outcomes = outcomes.unionByName(part)
