@@ -675,3 +675,74 @@ def delete_teachers(folder: str):
             absences = [a for a in absences if a["teacher_id"] != t]
             out[c["seq"]] = ("applied", t, len(gone))
     return out
+
+
+# ---------------------------------------------------------------- sign-ins, references and keys
+
+
+def resolve_logins(folder: str):
+    accounts = load(folder, "accounts")
+    out = {}
+    for c in calls(folder):
+        if (c["resource"], c["action"]) != ("auth", "login"):
+            continue
+        raw = c["fields"].get("email")
+        email = trim(raw) if isinstance(raw, str) else None
+        if not email or not is_email(email):
+            out[c["seq"]] = (email, "invalid_email", None)
+            continue
+        match = sorted((a["id"], a["active"]) for a in accounts if fold(a["email"]) == fold(email))
+        if not match:
+            out[c["seq"]] = (email, "unknown", None)
+        else:
+            aid, active = match[0]
+            out[c["seq"]] = (email, "ok" if active else "disabled", aid)
+    return out
+
+
+PARENT_KEYS = [
+    ("slots", ("insert", "replace"), "classe_id", "classes"),
+    ("slots", ("insert", "replace"), "matiere_id", "subjects"),
+    ("slots", ("insert", "replace"), "enseignant_id", "teachers"),
+    ("slots", ("insert", "replace"), "salle_id", "rooms"),
+    ("classes", ("insert", "replace"), "filiere_id", "programs"),
+    ("subjects", ("insert", "replace"), "filiere_id", "programs"),
+    ("absences", ("insert",), "enseignant_id", "teachers"),
+]
+
+
+def missing_parents(folder: str):
+    ids = {t: {r["id"] for r in load(folder, t)} for t in ("programs", "classes", "subjects", "teachers", "rooms")}
+    out = set()
+    for c in calls(folder):
+        for resource, actions, key, parent in PARENT_KEYS:
+            if c["resource"] == resource and c["action"] in actions:
+                v = to_int(c["fields"].get(key))
+                if v is not None and v > 0 and v not in ids[parent]:
+                    out.add((c["seq"], key, v))
+    return out
+
+
+UNIQUE = [
+    ("programs", "code", "programs", "code"), ("subjects", "code", "subjects", "code"),
+    ("rooms", "code", "rooms", "code"), ("teachers", "matricule", "teachers", "staff_no"),
+    ("teachers", "email", "teachers", "email"), ("accounts", "email", "accounts", "email"),
+]
+
+
+def duplicate_keys(folder: str):
+    tables = {t: load(folder, t) for t in ("programs", "subjects", "rooms", "teachers", "accounts")}
+    out = set()
+    for c in calls(folder):
+        if c["action"] not in ("insert", "replace"):
+            continue
+        for resource, key, table, column in UNIQUE:
+            if c["resource"] != resource:
+                continue
+            v = trim(c["fields"].get(key))
+            if not v:
+                continue
+            for r in tables[table]:
+                if r["id"] != (c["target_id"] or 0) and fold(r[column]) == fold(v):
+                    out.add((c["seq"], key, r["id"]))
+    return out
