@@ -386,15 +386,17 @@ def book_slots(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Dat
     calls = calls.withColumn("_pre", pre)
     candidates = calls.where(F.col("_pre").isNull()).select("seq", *SLOT_VALUE_COLUMNS)
     stored_clash = _clashes_stored(candidates, snap.slots).withColumn("_stored", F.lit(True))
-    free = candidates.join(stored_clash, "seq", "left_anti")
-    admitted = rounds.greedy_bookings(free)
-    decided = stored_clash.select("seq", F.lit(False).alias("accepted")).unionByName(admitted)
+    candidates = rounds._stable(candidates.join(stored_clash, "seq", "left"))
+    admitted = rounds.greedy_bookings(candidates.where(F.col("_stored").isNull()).drop("_stored"))
+    decided = candidates.where(F.col("_stored")).select("seq", F.lit(False).alias("accepted")).unionByName(admitted)
     calls = calls.join(decided, "seq", "left")
     outcome = F.coalesce(
         F.col("_pre"), F.when(F.col("accepted"), F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
     )
     calls = calls.withColumn("outcome", outcome)
-    applied = assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *SLOT_VALUE_COLUMNS), snap.slots)
+    applied = rounds._stable(
+        assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *SLOT_VALUE_COLUMNS), snap.slots)
+    )
     report = calls.join(applied.select("seq", "id"), "seq", "left").select("seq", "outcome", "id")
     return snap.slots.unionByName(_stamp(applied, snap.slots, now)), report
 
