@@ -105,15 +105,9 @@ def replace_catalog_rows(spark: SparkSession, location: str) -> DataFrame:
     return write_outputs(spark, "replace_catalog_rows", tables, out)
 
 
-# Stand-in id changes for the rekeying report: every program and every teacher moves by a fixed step.
-PROGRAM_ID_STEP = 1000
-TEACHER_ID_STEP = 500_000_000_000_000
-
-
-def rekey_parents(spark: SparkSession, location: str) -> DataFrame:
+def rekey_parents(spark: SparkSession, location: str, program_map: DataFrame, teacher_map: DataFrame) -> DataFrame:
+    """Applies id changes (``old_id, new_id`` maps for programs and teachers) and reports each one."""
     snap = read_snapshot(spark, location)
-    program_map = snap.programs.select(F.col("id").alias("old_id"), (F.col("id") + PROGRAM_ID_STEP).alias("new_id"))
-    teacher_map = snap.teachers.select(F.col("id").alias("old_id"), (F.col("id") + TEACHER_ID_STEP).alias("new_id"))
     tables, report = changes.rekey_parents(snap, program_map, teacher_map)
     return write_outputs(spark, "rekey_parents", tables, report)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bellgrid import model
+from bellgrid.session import apply_settings
 
 VERSION_PREFIX = "v-"
 COMMIT_MARKER = "_COMMITTED"
@@ -46,6 +47,8 @@ def check_schema(actual: T.StructType, declared: T.StructType, table: str) -> No
 
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request log under ``root``; the session is set to UTC, the zone of every stored time."""
+    apply_settings(spark)
     return read_table(spark, root, "requests")
 
 
@@ -72,7 +75,11 @@ class Snapshot:
 
 
 def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
-    """Read every table of the snapshot at ``root`` (a versioned root is followed to its current version)."""
+    """Read every table of the snapshot at ``root`` (a versioned root is followed to its current version).
+
+    The session is set to UTC, the zone of every stored time, so dates and times render the same everywhere.
+    """
+    apply_settings(spark)
     root = current_version(spark, root)
     return Snapshot(**{t: read_table(spark, root, t) for t in model.SNAPSHOT_TABLES})
 

@@ -128,6 +128,7 @@ def test_week_contains_monday_or_sunday_only(spark):
 
 
 def test_teacher_text_rules(spark):
+    # A made-up teacher for the test.
     body = {"matricule": " ens-1234 ", "nom": " lefèvre ", "prenom": "JEAN PIERRE", "email": " A.B@Ecole.Example.net",
             "statut": "Permanent"}
     calls = spark.createDataFrame([call(1, "teachers", "insert", body)], model.requests_schema())
