@@ -194,3 +194,33 @@ def test_body_parsing_keeps_number_spelling():
     assert parse_body("[1, 2]")[0] is False
     assert parse_body('{"a": NaN}')[0] is False
     assert parse_body(None) == (True, [], [])
+
+
+def test_a_key_freed_by_an_earlier_replacement_is_free(spark):
+    programs = [row("programs", 1, code="AAA"), row("programs", 2, code="BBB")]
+    body = {"libelle": "x", "niveau": "B1"}
+    calls = [
+        call(1, "programs", "replace", dict(body, code="bbb"), target_id=1),
+        call(2, "programs", "replace", dict(body, code="CCC"), target_id=2),
+        call(3, "programs", "replace", dict(body, code="BBB "), target_id=1),
+        call(4, "programs", "replace", dict(body, code="ccc"), target_id=1),
+    ]
+    folder = make_folder(spark, calls, programs=programs)
+    got = {r.seq: r.outcome for r in change_jobs.replace_catalog_rows(spark, folder).collect()}
+    assert got == {1: "invalid", 2: "applied", 3: "applied", 4: "invalid"}
+
+
+def test_two_keys_first_claims_win_in_order(spark):
+    # Made-up teachers for the test.
+    def teacher(staff, email):
+        return {"matricule": staff, "nom": "N", "prenom": "P", "email": email, "statut": "Permanent"}
+
+    calls = [
+        call(1, "teachers", "insert", teacher("ENS-1001", "a@x.example.org")),
+        call(2, "teachers", "insert", teacher("ens-1001", "b@x.example.org")),
+        call(3, "teachers", "insert", teacher("ENS-1003", "B@x.example.org")),
+        call(4, "teachers", "insert", teacher("ENS-1004", "a@x.example.org")),
+    ]
+    folder = make_folder(spark, calls)
+    got = {r.seq: (r.outcome, r.id) for r in change_jobs.insert_catalog_rows(spark, folder).collect()}
+    assert got == {1: ("applied", 2), 2: ("invalid", None), 3: ("applied", 3), 4: ("invalid", None)}
