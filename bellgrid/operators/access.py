@@ -67,7 +67,8 @@ def authorize_changes(staged: DataFrame) -> DataFrame:
 def resolve_logins(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     """Classify each sign-in's email: invalid_email, unknown, disabled or ok."""
     calls = calls_of(staged, "auth", "login").select(
-        "seq", text.trim_text(F.when(F.col("parse_ok"), field("email"))).alias("email")
+        "seq",
+        text.trim_text(F.when(F.array_contains("text_keys", "email"), field("email"))).alias("email"),
     )
     keyed = accounts.select(
         F.col("id").alias("account_id"), "active", text.collated(F.col("email")).alias("_k")

@@ -77,19 +77,37 @@ def _plain(value):
     return value
 
 
+def text_keys(body: str | None) -> list[str]:
+    """Keys of a body object whose value is a JSON string (the rest are numbers, flags or nested values)."""
+    if body is None:
+        return []
+    try:
+        parsed = json.loads(body, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return []
+    if not isinstance(parsed, dict):
+        return []
+    return [k for k, v in parsed.items() if isinstance(v, str)]
+
+
 _PARSED = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("keys", T.ArrayType(T.StringType())),
     T.StructField("vals", T.ArrayType(T.StringType())),
+    T.StructField("texts", T.ArrayType(T.StringType())),
 ])
 
 
 @pandas_udf(_PARSED)
 def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [parse_body(None if b is None or (isinstance(b, float) and pd.isna(b)) else b) for b in bodies]
-    return pd.DataFrame(
-        {"ok": [p[0] for p in parsed], "keys": [p[1] for p in parsed], "vals": [p[2] for p in parsed]}
-    )
+    clean = [None if b is None or (isinstance(b, float) and pd.isna(b)) else b for b in bodies]
+    parsed = [parse_body(b) for b in clean]
+    return pd.DataFrame({
+        "ok": [p[0] for p in parsed],
+        "keys": [p[1] for p in parsed],
+        "vals": [p[2] for p in parsed],
+        "texts": [text_keys(b) if p[0] else [] for b, p in zip(clean, parsed)],
+    })
 
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
@@ -98,13 +116,15 @@ def distinct_calls(requests: DataFrame) -> DataFrame:
 
 
 def staged_calls(requests: DataFrame) -> DataFrame:
-    """Distinct calls with ``parse_ok`` and ``fields`` (map of body key to text value), plus the raw body."""
+    """Distinct calls with ``parse_ok``, ``fields`` (map of body key to text value), ``text_keys`` (keys
+    whose JSON value was a string) and the raw body."""
     calls = distinct_calls(requests)
     parsed = calls.withColumn("_p", _parse_bodies(F.col("body")))
     return parsed.select(
         *CALL_COLUMNS,
         F.col("_p.ok").alias("parse_ok"),
         F.map_from_arrays(F.col("_p.keys"), F.col("_p.vals")).alias("fields"),
+        F.col("_p.texts").alias("text_keys"),
         "body",
     )
 

@@ -686,7 +686,11 @@ def resolve_logins(folder: str):
     for c in calls(folder):
         if (c["resource"], c["action"]) != ("auth", "login"):
             continue
-        raw = c["fields"].get("email")
+        try:
+            obj = json.loads(c["body"]) if c["body"] is not None else {}
+        except ValueError:
+            obj = {}
+        raw = obj.get("email") if isinstance(obj, dict) and c["fields"] else None
         email = trim(raw) if isinstance(raw, str) else None
         if not email or not is_email(email):
             out[c["seq"]] = (email, "invalid_email", None)

@@ -224,3 +224,21 @@ def test_two_keys_first_claims_win_in_order(spark):
     folder = make_folder(spark, calls)
     got = {r.seq: (r.outcome, r.id) for r in change_jobs.insert_catalog_rows(spark, folder).collect()}
     assert got == {1: ("applied", 2), 2: ("invalid", None), 3: ("applied", 3), 4: ("invalid", None)}
+
+
+def test_sign_in_email_must_be_text(spark):
+    # Made-up sign-in calls for the test.
+    calls = [
+        call(1, "auth", "login", {"email": "  ROOT@ecole.example.net "}, role=None),
+        call(2, "auth", "login", {"email": 12}, role=None),
+        call(3, "auth", "login", '{"email": "root@ecole.example.net"', role=None),
+        call(4, "auth", "login", {"email": "nobody@ecole.example.net"}, role=None),
+    ]
+    folder = make_folder(spark, calls)
+    got = {r.seq: (r.email, r.outcome, r.account_id) for r in jobs.resolve_logins(spark, folder).collect()}
+    assert got == {
+        1: ("ROOT@ecole.example.net", "ok", 1),
+        2: (None, "invalid_email", None),
+        3: (None, "invalid_email", None),
+        4: ("nobody@ecole.example.net", "unknown", None),
+    }
