@@ -101,7 +101,7 @@ def candidate_clashes(
     stored = overlap.spread(active_slots(slots).select("id", "class_id", "teacher_id", "room_id", *overlap.SHAPE))
     right = overlap.claims(stored, kinds)
     hits = overlap.overlap_pairs(
-        left, right, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0))
+        left, right, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0)), prune_right=True
     ).select("kind", F.col("a_id").alias("seq"), F.col("b_id").alias("slot_id"))
     detail = slots.select(
         F.col("id").alias("slot_id"), "class_id", "subject_id", "teacher_id", "room_id",

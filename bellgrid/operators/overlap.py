@@ -88,6 +88,17 @@ def bucketed(df: DataFrame, bucket_days: int = DATE_BUCKET_DAYS) -> DataFrame:
     )
 
 
+def restrict_to(right: DataFrame, left: DataFrame) -> DataFrame:
+    """Right claims whose (kind, resource, weekday) some left claim shares.
+
+    Used when the left side is a batch of calls and the right side the whole stored table: the
+    distinct keys of the batch are few, so adaptive execution broadcasts them and the stored side is
+    filtered where it is read, before it is expanded into buckets or shuffled.
+    """
+    keys = left.select("kind", "resource_id", "weekday").distinct()
+    return right.join(keys, ["kind", "resource_id", "weekday"], "left_semi")
+
+
 def overlap_condition(a: str, b: str) -> Column:
     """The overlap predicate between two column prefixes (weekday equality comes from the join key)."""
     return (
@@ -110,13 +121,17 @@ def overlap_pairs(
     right: DataFrame,
     bucket_days: int = DATE_BUCKET_DAYS,
     extra: Column | None = None,
+    prune_right: bool = False,
 ) -> DataFrame:
     """Every (left claim, right claim) pair that shares kind, resource and weekday and overlaps.
 
     Columns: ``kind, resource_id, weekday`` and every other column of each side prefixed with
     ``a_`` (left) or ``b_`` (right). ``extra`` is an additional filter over those prefixed columns.
-    Each matching pair appears exactly once.
+    Each matching pair appears exactly once. ``prune_right`` first keeps only the right claims
+    that share a key with the left side (see :func:`restrict_to`).
     """
+    if prune_right:
+        right = restrict_to(right, left)
     a = _prefixed(bucketed(left, bucket_days), "a_", KEYS)
     b = _prefixed(bucketed(right, bucket_days), "b_", KEYS)
     anchor = F.floor(
@@ -143,6 +158,7 @@ def overlapping_claims(
     distinct_ids: bool = False,
     extra: Column | None = None,
     skip_same_id: bool = True,
+    prune_right: bool = False,
 ) -> DataFrame:
     """Left claims that overlap at least one right claim (with a different ``id`` by default).
 
@@ -150,8 +166,10 @@ def overlapping_claims(
     most of its rows clash. ``extra`` is a further condition over the ``a_`` (left) and ``b_``
 (right) prefixed columns.
     Returns the left columns, once per matching date bucket (``distinct_ids`` keeps one row per
-    kind and id).
+    kind and id). ``prune_right`` is as for :func:`overlap_pairs`.
     """
+    if prune_right:
+        right = restrict_to(right, left)
     a = _prefixed(bucketed(left, bucket_days), "a_", KEYS)
     b = _prefixed(bucketed(right, bucket_days), "b_", ())
     keys = [F.col(k) == F.col("b_" + k) for k in KEYS]
