@@ -7,7 +7,6 @@ with no children shows 0 and no fan-out is ever materialised.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -186,10 +185,6 @@ def page_info(listed: DataFrame, page: int, per_page: int) -> DataFrame:
     )
 
 
-def last_page(total: int, per_page: int) -> int:
-    return math.ceil(total / per_page)
-
-
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
 # ``_key(x)`` folds text for comparison ignoring case, accents and trailing spaces.
 

@@ -8,13 +8,19 @@ from what was written (so the returned DataFrame no longer depends on the rounds
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bellgrid import model
 from bellgrid.operators import changes
+from bellgrid.operators.schedule import enrich_slots
+from bellgrid.plans import replay
 from bellgrid.session import new_output_dir
+from bellgrid.sources import export
+from bellgrid.sources import requests as request_log
 from bellgrid.sources.requests import staged_calls
+from bellgrid.sources.snapshot import load_snapshot as _load_snapshot
 from bellgrid.sources.snapshot import read_requests, read_snapshot, table_path
+from bellgrid.sources.snapshot import write_snapshot as _write_snapshot
+from bellgrid.streaming import jobs as streams
 
 RUN_TIME = model.RUN_TIME
 
@@ -114,13 +120,6 @@ def rekey_parents(spark: SparkSession, location: str, program_map: DataFrame, te
 
 # ---------------------------------------------------------------- snapshots, log staging, export, replay
 
-from bellgrid.plans import replay
-from bellgrid.sources import export, requests as request_log
-from bellgrid.sources.snapshot import load_snapshot as _load_snapshot, write_snapshot as _write_snapshot
-from bellgrid.operators.schedule import enrich_slots
-from bellgrid.streaming import jobs as streams
-
-
 def load_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return _load_snapshot(spark, location)
 

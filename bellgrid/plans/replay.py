@@ -164,7 +164,3 @@ def outcomes_so_far(spark: SparkSession, work_root: str) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[table_path(v, "outcomes") for v in versions])
-
-
-def current_snapshot(spark: SparkSession, work_root: str) -> Snapshot:
-    return read_snapshot(spark, work_root)
