@@ -145,3 +145,32 @@ SELECT DISTINCT r.seq,
           AND (u.role = r.actor_role OR u.role = '*'))) AS allowed
 FROM requests r
 """
+
+RESOLVE_LOGINS_SQL = r"""
+WITH calls AS (
+  SELECT DISTINCT seq, body FROM requests WHERE resource = 'auth' AND action = 'login'
+), emails AS (
+  SELECT seq,
+         CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+                   AND json_type(body::JSON, '$.email') = 'VARCHAR'
+              THEN trim(json_extract_string(body::JSON, '$.email'), chr(32) || chr(9) || chr(10) || chr(13) || chr(0) || chr(11))
+         END AS email
+  FROM calls
+), matched AS (
+  SELECT e.seq, e.email, min(a.id) AS account_id
+  FROM emails e LEFT JOIN accounts a
+    ON strip_accents(lower(rtrim(a.email, ' '))) = strip_accents(lower(rtrim(e.email, ' ')))
+  GROUP BY e.seq, e.email
+)
+SELECT m.seq, m.email,
+       CASE WHEN m.email IS NULL OR NOT regexp_full_match(m.email,
+                 '[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+)*@[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?(\.[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?)+')
+                 THEN 'invalid_email'
+            WHEN m.account_id IS NULL THEN 'unknown'
+            WHEN NOT a.active THEN 'disabled'
+            ELSE 'ok' END AS outcome,
+       CASE WHEN m.email IS NOT NULL AND regexp_full_match(m.email,
+                 '[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+)*@[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?(\.[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?)+')
+            THEN m.account_id END AS account_id
+FROM matched m LEFT JOIN accounts a ON a.id = m.account_id
+"""

@@ -549,3 +549,51 @@ def _snapshot_rules_sql() -> str:
 
 
 VALIDATE_SNAPSHOT_SQL = _snapshot_rules_sql()
+
+_TRIM_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"
+_CALLS_SQL = """
+SELECT DISTINCT seq, resource, action, target_id, body FROM requests
+WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+"""
+
+
+def _duplicate_keys_sql() -> str:
+    parts = []
+    for resource, key, table, column in UNIQUE_BODY_KEYS:
+        value = f"trim(json_extract_string(c.body::JSON, '$.{key}'), {_TRIM_SQL})"
+        parts.append(
+            f"SELECT c.seq, '{key}' AS field, t.id AS existing_id FROM calls c JOIN {table} t "
+            f"ON strip_accents(lower(rtrim(t.{column}, ' '))) = strip_accents(lower(rtrim({value}, ' '))) "
+            f"WHERE c.resource = '{resource}' AND c.action IN ('insert', 'replace') "
+            f"AND {value} <> '' AND t.id <> coalesce(c.target_id, 0)"
+        )
+    return f"WITH calls AS ({_CALLS_SQL}) " + " UNION ".join(parts)
+
+
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
+
+
+def _missing_parents_sql() -> str:
+    number = r"'^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*$'"
+    parts = []
+    for resource, actions, key, parent in PARENT_KEYS:
+        raw = f"json_extract_string(c.body::JSON, '$.{key}')"
+        listed = ", ".join(f"'{a}'" for a in actions)
+        parts.append(
+            f"SELECT c.seq, '{key}' AS field, "
+            f"CASE WHEN regexp_matches({raw}, {number}) "
+            f"THEN CAST(trunc(CAST(trim({raw}, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)) AS BIGINT) "
+            f"END AS value, '{parent}' AS parent "
+            f"FROM calls c WHERE c.resource = '{resource}' AND c.action IN ({listed})"
+        )
+    refs = " UNION ALL ".join(parts)
+    return (
+        f"WITH calls AS ({_CALLS_SQL}), refs AS ({refs}) "
+        "SELECT seq, field, value FROM refs r WHERE value > 0 AND NOT EXISTS ("
+        "SELECT 1 FROM (SELECT 'programs' AS parent, id FROM programs UNION ALL SELECT 'classes', id FROM classes "
+        "UNION ALL SELECT 'subjects', id FROM subjects UNION ALL SELECT 'teachers', id FROM teachers "
+        "UNION ALL SELECT 'rooms', id FROM rooms) p WHERE p.parent = r.parent AND p.id = r.value)"
+    )
+
+
+MISSING_PARENTS_SQL = _missing_parents_sql()

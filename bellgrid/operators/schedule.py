@@ -235,3 +235,10 @@ SELECT CAST(row_number() OVER (ORDER BY weekday, start_sec, id) AS INTEGER) AS p
 FROM ({ENRICH_SLOTS_SQL})
 WHERE class_id = 1 AND valid_from <= DATE '2024-03-13' AND valid_to >= DATE '2024-03-13'
 """
+
+SLOTS_BY_ID_SQL = f"""
+SELECT ids.id, e.id IS NOT NULL AS found, e.class_name, e.subject_title, e.teacher_last_name, e.room_code,
+       e.weekday, e.start_sec, e.end_sec, e.valid_from, e.valid_to, e.status
+FROM (SELECT DISTINCT target_id AS id FROM requests WHERE resource = 'slots' AND target_id IS NOT NULL) ids
+LEFT JOIN ({ENRICH_SLOTS_SQL}) e ON e.id = ids.id
+"""
