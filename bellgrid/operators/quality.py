@@ -597,3 +597,67 @@ def _missing_parents_sql() -> str:
 
 
 MISSING_PARENTS_SQL = _missing_parents_sql()
+
+
+def _slot_checks_sql() -> str:
+    """Typed values and per-rule failures of slot insert and replace calls (DuckDB)."""
+    num = r"'^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*$'"
+
+    def raw(k):
+        return f"f['{k}']"
+
+    def to_int(k):
+        return (f"CASE WHEN regexp_matches({raw(k)}, {num}) THEN TRY_CAST(trunc(TRY_CAST(trim({raw(k)}, "
+                f"chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)) AS BIGINT) END")
+
+    def empty(k):
+        return f"({raw(k)} IS NULL OR {raw(k)} = '' OR {raw(k)} = '0')"
+
+    def time(k):
+        return (f"CASE WHEN regexp_full_match({raw(k)}, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') "
+                f"THEN CAST(split_part({raw(k)}, ':', 1) AS INT) * 3600 + CAST(split_part({raw(k)}, ':', 2) AS INT) * 60 "
+                f"+ coalesce(TRY_CAST(nullif(split_part({raw(k)}, ':', 3), '') AS INT), 0) END")
+
+    def day(k):
+        return (f"CASE WHEN regexp_full_match({raw(k)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {raw(k)} NOT LIKE '0000%' "
+                f"THEN TRY_CAST(try_strptime({raw(k)}, '%Y-%m-%d') AS DATE) END")
+
+    fields = (
+        "CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN "
+        "map_from_entries(list_filter(list_transform(json_keys(body::JSON), "
+        "lambda k: {'key': k, 'value': CASE json_type(body::JSON, '$.\"' || k || '\"') "
+        "WHEN 'NULL' THEN NULL ELSE json_extract_string(body::JSON, '$.\"' || k || '\"') END}), lambda e: e.value IS NOT NULL)) "
+        "ELSE MAP {} END"
+    )
+    ids = {"classe_id": "class_id", "matiere_id": "subject_id", "enseignant_id": "teacher_id", "salle_id": "room_id"}
+    typed = ", ".join(
+        [f"{to_int(k)} AS {c}" for k, c in ids.items()]
+        + [f"TRY_CAST({to_int('jour')} AS INT) AS weekday", f"{time('heure_debut')} AS start_sec",
+           f"{time('heure_fin')} AS end_sec", f"{day('semaine_debut')} AS valid_from", f"{day('semaine_fin')} AS valid_to",
+           f"CASE WHEN {raw('recurrent')} IS NULL THEN true ELSE {raw('recurrent')} NOT IN ('false', '0', '') END AS recurring",
+           f"CASE WHEN coalesce({raw('statut')}, '') = '' THEN 'planifie' ELSE {raw('statut')} END AS status"]
+    )
+    rules = [f"CASE WHEN {empty(k)} OR {c} IS NULL OR {c} < 1 THEN '{k}' END" for k, c in ids.items()]
+    rules += [
+        f"CASE WHEN {empty('jour')} OR weekday IS NULL OR weekday NOT BETWEEN 1 AND 6 THEN 'jour' END",
+        f"CASE WHEN {empty('heure_debut')} OR start_sec IS NULL THEN 'heure_debut' END",
+        f"CASE WHEN {empty('heure_fin')} OR end_sec IS NULL OR (start_sec IS NOT NULL AND end_sec <= start_sec) THEN 'heure_fin' END",
+        f"CASE WHEN {empty('semaine_debut')} OR valid_from IS NULL THEN 'semaine_debut' END",
+        f"CASE WHEN {empty('semaine_fin')} OR valid_to IS NULL OR (valid_from IS NOT NULL AND valid_to < valid_from) THEN 'semaine_fin' END",
+        f"CASE WHEN {raw('statut')} IS NOT NULL AND {raw('statut')} NOT IN ('planifie', 'confirme', 'annule') THEN 'statut' END",
+    ]
+    errors = "list_sort(list_filter([" + ", ".join(rules) + "], lambda x: x IS NOT NULL))"
+    return (
+        "WITH calls AS (SELECT DISTINCT seq, body FROM requests WHERE resource = 'slots' AND action IN ('insert', 'replace')), "
+        f"parsed AS (SELECT seq, {fields} AS f FROM calls), "
+        f"typed AS (SELECT seq, f, {typed} FROM parsed) "
+        f"SELECT *, {errors} AS errors FROM typed"
+    )
+
+
+VALIDATE_SLOTS_SQL = f"SELECT seq, len(errors) = 0 AS valid, errors FROM ({_slot_checks_sql()})"
+
+NORMALIZE_SLOTS_SQL = (
+    "SELECT seq, class_id, subject_id, teacher_id, room_id, weekday, start_sec, end_sec, valid_from, valid_to, "
+    f"recurring, status FROM ({_slot_checks_sql()}) WHERE len(errors) = 0"
+)
