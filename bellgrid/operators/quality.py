@@ -661,3 +661,41 @@ NORMALIZE_SLOTS_SQL = (
     "SELECT seq, class_id, subject_id, teacher_id, room_id, weekday, start_sec, end_sec, valid_from, valid_to, "
     f"recurring, status FROM ({_slot_checks_sql()}) WHERE len(errors) = 0"
 )
+
+
+def _absence_checks_sql() -> str:
+    """Per-rule failures of leave-request submissions (DuckDB)."""
+    num = r"'^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*$'"
+
+    def empty(k):
+        return f"(f['{k}'] IS NULL OR f['{k}'] = '' OR f['{k}'] = '0')"
+
+    def day(k):
+        return (f"CASE WHEN regexp_full_match(f['{k}'], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND f['{k}'] NOT LIKE '0000%' "
+                f"THEN TRY_CAST(try_strptime(f['{k}'], '%Y-%m-%d') AS DATE) END")
+
+    fields = (
+        "CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN "
+        "map_from_entries(list_filter(list_transform(json_keys(body::JSON), "
+        "lambda k: {'key': k, 'value': CASE json_type(body::JSON, '$.\"' || k || '\"') "
+        "WHEN 'NULL' THEN NULL ELSE json_extract_string(body::JSON, '$.\"' || k || '\"') END}), lambda e: e.value IS NOT NULL)) "
+        "ELSE MAP {} END"
+    )
+    number = (f"CASE WHEN regexp_matches(f['enseignant_id'], {num}) THEN TRY_CAST(trunc(TRY_CAST(trim(f['enseignant_id'], "
+              "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)) AS BIGINT) END")
+    rules = [
+        f"CASE WHEN {empty('enseignant_id')} OR ({number}) IS NULL THEN 'enseignant_id' END",
+        f"CASE WHEN {empty('date_debut')} OR first IS NULL THEN 'date_debut' END",
+        f"CASE WHEN {empty('date_fin')} OR last IS NULL OR (first IS NOT NULL AND last < first) THEN 'date_fin' END",
+        "CASE WHEN f['motif'] IS NULL OR f['motif'] NOT IN ('Congé', 'Mission', 'Maladie', 'Autre') THEN 'motif' END",
+    ]
+    errors = "list_sort(list_filter([" + ", ".join(rules) + "], lambda x: x IS NOT NULL))"
+    return (
+        "WITH calls AS (SELECT DISTINCT seq, body FROM requests WHERE resource = 'absences' AND action = 'insert'), "
+        f"parsed AS (SELECT seq, {fields} AS f FROM calls), "
+        f"typed AS (SELECT seq, f, {day('date_debut')} AS first, {day('date_fin')} AS last FROM parsed) "
+        f"SELECT seq, {errors} AS errors FROM typed"
+    )
+
+
+VALIDATE_ABSENCES_SQL = f"SELECT seq, len(errors) = 0 AS valid, errors FROM ({_absence_checks_sql()})"
