@@ -699,3 +699,70 @@ def _absence_checks_sql() -> str:
 
 
 VALIDATE_ABSENCES_SQL = f"SELECT seq, len(errors) = 0 AS valid, errors FROM ({_absence_checks_sql()})"
+
+
+_FIELDS_SQL = (
+    "CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN "
+    "map_from_entries(list_filter(list_transform(json_keys(body::JSON), "
+    "lambda k: {'key': k, 'value': CASE json_type(body::JSON, '$.\"' || k || '\"') "
+    "WHEN 'NULL' THEN NULL ELSE json_extract_string(body::JSON, '$.\"' || k || '\"') END}), lambda e: e.value IS NOT NULL)) "
+    "ELSE MAP {} END"
+)
+_NUM_SQL = r"'^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*$'"
+
+
+def _f(k: str) -> str:
+    return f"f['{k}']"
+
+
+def _empty_sql(k: str) -> str:
+    return f"({_f(k)} IS NULL OR {_f(k)} = '' OR {_f(k)} = '0')"
+
+
+def _int_sql(k: str) -> str:
+    return (f"CASE WHEN regexp_matches({_f(k)}, {_NUM_SQL}) THEN TRY_CAST(trunc(TRY_CAST(trim({_f(k)}, "
+            f"chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)) AS BIGINT) END")
+
+
+def _taken_sql(k: str, table: str, column: str) -> str:
+    value = f"trim({_f(k)}, {_TRIM_SQL})"
+    return (f"EXISTS (SELECT 1 FROM {table} t WHERE t.id <> coalesce(c.target_id, 0) AND "
+            f"strip_accents(lower(rtrim(t.{column}, ' '))) = strip_accents(lower(rtrim({value}, ' '))))")
+
+
+def _validator_sql(resource: str, actions: tuple[str, ...], rules: list[tuple[str, str]], last: tuple[str, str] | None = None) -> str:
+    """``seq, valid, errors`` from per-key failing conditions; ``last`` is checked only when nothing else fails."""
+    listed = ", ".join(f"'{a}'" for a in actions)
+    errors = "list_sort(list_filter([" + ", ".join(f"CASE WHEN {cond} THEN '{k}' END" for k, cond in rules) + "], lambda x: x IS NOT NULL))"
+    body = (
+        f"WITH calls AS (SELECT DISTINCT seq, target_id, body FROM requests WHERE resource = '{resource}' AND action IN ({listed})), "
+        f"parsed AS (SELECT seq, target_id, {_FIELDS_SQL} AS f FROM calls), "
+        f"checked AS (SELECT c.seq, c.target_id, c.f, {errors} AS errors FROM parsed c)"
+    )
+    if last is not None:
+        key, cond = last
+        final = f"CASE WHEN len(errors) = 0 AND {cond} THEN ['{key}'] ELSE errors END"
+    else:
+        final = "errors"
+    return f"{body} SELECT seq, len(e) = 0 AS valid, e AS errors FROM (SELECT c.seq, {final} AS e FROM checked c)"
+
+
+VALIDATE_ROOMS_SQL = _validator_sql("rooms", ("insert", "replace"), [
+    ("code", f"{_empty_sql('code')} OR octet_length(encode({_f('code')})) > 15 OR {_taken_sql('code', 'rooms', 'code')}"),
+    ("type_salle", f"{_f('type_salle')} IS NULL OR {_f('type_salle')} NOT IN ('Amphithéâtre', 'TD', 'TP/Labo', 'Projet')"),
+    ("capacite", f"{_empty_sql('capacite')} OR ({_int_sql('capacite')}) IS NULL OR ({_int_sql('capacite')}) < 1"),
+])
+
+VALIDATE_CLASSES_SQL = _validator_sql("classes", ("insert", "replace"), [
+    ("nom", f"{_empty_sql('nom')} OR octet_length(encode({_f('nom')})) > 50"),
+    ("filiere_id", f"{_empty_sql('filiere_id')} OR ({_int_sql('filiere_id')}) IS NULL "
+                   f"OR NOT EXISTS (SELECT 1 FROM programs p WHERE p.id = ({_int_sql('filiere_id')}))"),
+    ("effectif", f"{_f('effectif')} IS NOT NULL AND (({_int_sql('effectif')}) IS NULL OR ({_int_sql('effectif')}) < 0)"),
+])
+
+VALIDATE_PROGRAMS_SQL = _validator_sql("programs", ("insert", "replace"), [
+    ("code", f"{_empty_sql('code')} OR octet_length(encode({_f('code')})) > 10"),
+    ("libelle", f"{_empty_sql('libelle')} OR octet_length(encode({_f('libelle')})) > 100"),
+    ("niveau", f"{_f('niveau')} IS NULL OR {_f('niveau')} NOT IN ('B1', 'B2', 'B3', 'M1', 'M2')"),
+    ("couleur", f"NOT {_empty_sql('couleur')} AND NOT regexp_full_match({_f('couleur')}, '#[0-9A-Fa-f]{{6}}')"),
+], last=("code", _taken_sql("code", "programs", "code")))
