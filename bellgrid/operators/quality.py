@@ -766,3 +766,34 @@ VALIDATE_PROGRAMS_SQL = _validator_sql("programs", ("insert", "replace"), [
     ("niveau", f"{_f('niveau')} IS NULL OR {_f('niveau')} NOT IN ('B1', 'B2', 'B3', 'M1', 'M2')"),
     ("couleur", f"NOT {_empty_sql('couleur')} AND NOT regexp_full_match({_f('couleur')}, '#[0-9A-Fa-f]{{6}}')"),
 ], last=("code", _taken_sql("code", "programs", "code")))
+
+_EMAIL_SQL = (
+    r"'[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+)*"
+    r"@[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?(\.[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?)+'"
+)
+
+VALIDATE_SUBJECTS_SQL = _validator_sql("subjects", ("insert", "replace"), [
+    ("code", f"{_empty_sql('code')} OR octet_length(encode({_f('code')})) > 10 OR {_taken_sql('code', 'subjects', 'code')}"),
+    ("intitule", f"{_empty_sql('intitule')} OR octet_length(encode({_f('intitule')})) > 100"),
+    ("volume_h", f"{_empty_sql('volume_h')} OR ({_int_sql('volume_h')}) IS NULL OR ({_int_sql('volume_h')}) < 1"),
+    ("type_cours", f"{_f('type_cours')} IS NULL OR {_f('type_cours')} NOT IN ('CM', 'TD', 'TP', 'Projet')"),
+    ("filiere_id", f"{_empty_sql('filiere_id')} OR ({_int_sql('filiere_id')}) IS NULL "
+                   f"OR NOT EXISTS (SELECT 1 FROM programs p WHERE p.id = ({_int_sql('filiere_id')}))"),
+])
+
+VALIDATE_TEACHERS_SQL = _validator_sql("teachers", ("insert", "replace"), [
+    ("matricule", f"{_f('matricule')} IS NULL OR NOT regexp_full_match({_f('matricule')}, '[Ee][Nn][Ss]-[0-9]{{3,6}}') "
+                  f"OR {_taken_sql('matricule', 'teachers', 'staff_no')}"),
+    ("nom", f"{_empty_sql('nom')} OR octet_length(encode({_f('nom')})) > 50"),
+    ("prenom", f"{_empty_sql('prenom')} OR octet_length(encode({_f('prenom')})) > 50"),
+    ("email", f"{_f('email')} IS NULL OR NOT regexp_full_match({_f('email')}, {_EMAIL_SQL}) "
+              f"OR {_taken_sql('email', 'teachers', 'email')}"),
+    ("statut", f"{_f('statut')} IS NULL OR {_f('statut')} NOT IN ('Permanent', 'Vacataire')"),
+])
+
+VALIDATE_ACCOUNTS_SQL = _validator_sql("accounts", ("insert", "replace"), [
+    ("nom", _empty_sql("nom")),
+    ("prenom", _empty_sql("prenom")),
+    ("email", f"{_f('email')} IS NULL OR NOT regexp_full_match({_f('email')}, {_EMAIL_SQL})"),
+    ("role", f"{_f('role')} IS NULL OR {_f('role')} NOT IN ('admin', 'responsable', 'enseignant', 'etudiant')"),
+], last=("email", _taken_sql("email", "accounts", "email")))
