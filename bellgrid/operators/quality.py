@@ -797,3 +797,33 @@ VALIDATE_ACCOUNTS_SQL = _validator_sql("accounts", ("insert", "replace"), [
     ("email", f"{_f('email')} IS NULL OR NOT regexp_full_match({_f('email')}, {_EMAIL_SQL})"),
     ("role", f"{_f('role')} IS NULL OR {_f('role')} NOT IN ('admin', 'responsable', 'enseignant', 'etudiant')"),
 ], last=("email", _taken_sql("email", "accounts", "email")))
+
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_UPPER = _LOWER.upper()
+
+
+def _ascii_upper_sql(x: str) -> str:
+    return f"translate({x}, '{_LOWER}', '{_UPPER}')"
+
+
+def _ascii_lower_sql(x: str) -> str:
+    return f"translate({x}, '{_UPPER}', '{_LOWER}')"
+
+
+def _normalize_teachers_sql() -> str:
+    def t(k):
+        return f"trim({_f(k)}, {_TRIM_SQL})"
+
+    first = _ascii_lower_sql(t("prenom"))
+    return (
+        "WITH calls AS (SELECT DISTINCT seq, body FROM requests WHERE resource = 'teachers' AND action IN ('insert', 'replace')), "
+        f"parsed AS (SELECT seq, {_FIELDS_SQL} AS f FROM calls), "
+        f"ok AS (SELECT seq FROM ({VALIDATE_TEACHERS_SQL}) WHERE valid) "
+        f"SELECT p.seq, {_ascii_upper_sql(t('matricule'))} AS staff_no, {_ascii_upper_sql(t('nom'))} AS last_name, "
+        f"{_ascii_upper_sql(f'substr({first}, 1, 1)')} || substr({first}, 2) AS first_name, "
+        f"{_ascii_lower_sql(t('email'))} AS email, coalesce({t('specialite')}, '') AS specialty, {_f('statut')} AS status "
+        "FROM parsed p JOIN ok USING (seq)"
+    )
+
+
+NORMALIZE_TEACHERS_SQL = _normalize_teachers_sql()
