@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import mixing, quality_rules, sharding, url_filter
+from bellgrid.llm import mixing, quality_classifier, quality_rules, sharding
 from bellgrid.llm.storage import documents
 
-URL_RULES = (
-    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
-)
-
-
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents over eight equal shards, and where each would go with a ninth."""
     return sharding.shard_documents(
@@ -24,12 +19,15 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
-def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block for the url of every page."""
-    return url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
-
-
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the mix: topic, tokens, inclusion probability and whether it is kept."""
     return mixing.mix_documents(documents(spark, folder)).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+
+
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a classifier trained on the labelled ones that are not held out."""
+    docs = documents(spark, folder)
+    model = quality_classifier.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality_classifier.score_documents(docs, model).select(
+        "doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

@@ -1,7 +1,7 @@
 """Allow or block urls: host and path rules first, a learned model for the rest.
 
-The model is a logistic regression on hashed character n-grams of host and path. It learns from a small
-table of labelled urls; where no other labels exist, the urls that the rules decide serve as that table.
+The model is a logistic regression on hashed character n-grams of host and path, learned from a small
+table of labelled urls.
 """
 
 from __future__ import annotations
@@ -76,18 +76,18 @@ def train(labelled: DataFrame, most: int = TRAINING_URLS):
     return learner.fit(features.transform(written(rows, "labelled-urls")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_probability`` for every page.
 
-    Urls that a rule decides take its verdict; the model judges the others, and allows them all when the
-    rules decide nothing to learn from or only one way. A null url, or one without ``://``, has an empty
-    host and path and is judged like the rest. Repeated rows are judged each.
+    Urls that a rule decides take its verdict; the model learned from ``labelled`` (``url``, boolean
+    ``block``) judges the others, and allows them all when the labels are missing or all alike. A null url,
+    or one without ``://``, has an empty host and path and is judged like the rest. Repeated rows are judged
+    each.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parts = parts.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    labelled = parts.where(F.col("_rule").isNotNull()).select(
-        "host", "path", (F.col("_rule.verdict") == "block").cast("double").alias("block"))
-    model = train(labelled)
+    model = train(labelled.where("block IS NOT NULL").select(
+        host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("block").cast("double").alias("block")))
     if model is None:
         scored = parts.withColumn("block_probability", F.lit(0.0))
     else:
