@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import mixing, quality_classifier, quality_rules, sharding
+from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, sharding
 from bellgrid.llm.storage import documents
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +33,8 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality_classifier.score_documents(docs, model).select(
         "doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of packed training sequences of 2048 tokens."""
+    return packing.pack_documents(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
