@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, sharding
+from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, repeats, sharding
 from bellgrid.llm.storage import documents
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,12 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of packed training sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to earlier ones, and a checksum of the words it keeps."""
+    docs = documents(spark, folder)
+    word = F.lit(r"[^\x20\x09-\x0D]+")
+    cut = repeats.remove_repeats(docs.withColumn("n_words", F.coalesce(F.regexp_count("text", word), F.lit(0)).cast("long")))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "spans")
