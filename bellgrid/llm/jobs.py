@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, repeats, sharding
+from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
 from bellgrid.llm.storage import documents
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +47,8 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(docs.withColumn("n_words", F.coalesce(F.regexp_count("text", word), F.lit(0)).cast("long")))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "spans")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 percent."""
+    return similar.similar_groups(documents(spark, folder), words=3, percent=90)
