@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
+from bellgrid.llm import metric_search, mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
 from bellgrid.llm.storage import documents
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +52,9 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 percent."""
     return similar.similar_groups(documents(spark, folder), words=3, percent=90)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return metric_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
