@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from bellgrid.llm import metric_search, mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
 from bellgrid.llm.storage import documents
 
+def tokenizer_file() -> str:
+    """The vocabulary that documents are packed with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents over eight equal shards, and where each would go with a ninth."""
     return sharding.shard_documents(
@@ -37,7 +42,7 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of packed training sequences of 2048 tokens."""
-    return packing.pack_documents(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(documents(spark, folder), tokenizer_file())
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
