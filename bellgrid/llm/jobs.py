@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bellgrid.llm import metric_search, mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
 from bellgrid.llm.storage import documents
 
+
 def tokenizer_file() -> str:
     """The vocabulary that documents are packed with, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
