@@ -247,8 +247,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
         sets = [hashing.shingles(known.of(t.as_py().encode().lower().split()), words) for t in table.column("text")]
         return pa.table({"doc_id": docs, "least": _linked(docs, sets, percent)})
 
+    # Members grow with the documents, so their texts are found by a merge join at every size.
     links = (
-        documents.select("doc_id", "text").join(tiles, F.col("doc_id") == F.col("id"))
+        documents.select("doc_id", "text").join(tiles.hint("merge"), F.col("doc_id") == F.col("id"))
         .select("doc_id", "text", "component", "tile").groupBy("component", "tile")
         .applyInArrow(compare, "doc_id bigint, least bigint")
     )
