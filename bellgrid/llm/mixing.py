@@ -27,6 +27,8 @@ OTHER_TOPIC = "prose"
 # Targets follow the marginals' own shares raised to this power, which lifts the small at the cost of the large.
 EVENNESS = 0.8
 SWEEPS = 12
+# The fitted weights are written after so many sweeps, which keeps query plans short.
+SWEEPS_PER_PLAN = 4
 
 
 def topic_of(text: Column, marks: Sequence[tuple[str, str]] = TOPIC_MARKS, other: str = OTHER_TOPIC) -> Column:
@@ -62,7 +64,9 @@ def rake(
         fitted = fitted.withColumn(f"_{name}", F.coalesce(wanted, F.lit(0.0))).withColumn("_part", part).withColumn(
             f"_{name}", F.coalesce(F.try_divide(F.col(f"_{name}"), F.sum("_part").over(total)), F.lit(0.0))
         ).drop("_part")
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
+        if sweep % SWEEPS_PER_PLAN == 0:
+            fitted = written(fitted, "mixing-sweeps").coalesce(1)
         for name in marginals:
             now = F.sum("weight").over(Window.partitionBy(name))
             fitted = fitted.withColumn(

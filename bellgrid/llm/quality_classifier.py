@@ -25,6 +25,8 @@ BUCKETS = 1 << 16
 SIZE = 16
 GRAMS = (2, 3, 4)
 EPOCHS = 5
+# Few labelled documents are gone through more often, until this many steps are made.
+LEAST_STEPS = 15_000
 RATE = 0.5
 # At most about this many labelled documents are learned from.
 TRAINING_DOCUMENTS = 6_000
@@ -99,6 +101,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 5, epochs: int = EPOCHS
     if not classes.all():  # nothing to tell apart: every text gets the one label there is, or an even chance
         model.bias[int(classes.argmax())] = 4.0 if len(texts) else 0.0
         return model
+    epochs = max(epochs, -(-LEAST_STEPS // len(bags)))
     steps, step = epochs * len(bags), 0
     for _ in range(epochs):
         for i in rng.permutation(len(bags)):
