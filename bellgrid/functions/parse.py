@@ -40,9 +40,9 @@ def is_numeric(col: Column) -> Column:
 
 
 def to_int(col: Column) -> Column:
-    """The number truncated toward zero as BIGINT; null when not numeric or out of range."""
-    as_double = F.when(is_numeric(col), F.btrim(col, F.lit(" \t\n\r\x0b\f"))).try_cast("double")
-    return F.when(F.abs(as_double) < 9.2e18, as_double).try_cast("bigint")
+    """The number truncated toward zero as BIGINT, exactly; null when not numeric or out of range."""
+    number = F.when(is_numeric(col), F.btrim(col, F.lit(" \t\n\r\x0b\f")))
+    return number.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def time_to_sec(col: Column, loose: bool = False) -> Column:

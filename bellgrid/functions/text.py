@@ -45,23 +45,26 @@ def collated(col: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics mapped to their base letter, built from Unicode decomposition."""
+    """Latin letters with diacritics mapped to their base letter, built from Unicode decomposition.
+
+    Combining marks follow without a counterpart, so a letter written as base and mark becomes its base.
+    """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src + [chr(code) for code in range(0x0300, 0x0370)]), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()
 
 
 def fold(col: Column) -> Column:
-    """Lower case without accents, one output character per input character (keeps LIKE positions)."""
-    return F.translate(F.lower(col), ACCENTED.lower() + ACCENTED, UNACCENTED.lower() + UNACCENTED.lower())
+    """Lower case without accents, one output character per letter (so ``_`` in a pattern matches one)."""
+    return F.lower(F.translate(col, ACCENTED, UNACCENTED))
 
 
 def like_contains(col: Column, pattern: Column) -> Column:

@@ -66,6 +66,15 @@ def _status_calls(staged: DataFrame, resource: str) -> DataFrame:
 # ---------------------------------------------------------------- status changes
 
 
+def _ever_changed(stored: Column) -> Column:
+    """Whether some applied call changed the row, even if a later one changed it back.
+
+    The values that calls set are all equal to the stored one only if their least and greatest (``_low``,
+    ``_high``) are.
+    """
+    return F.col("_new").isNotNull() & ~(F.col("_low").eqNullSafe(stored) & F.col("_high").eqNullSafe(stored))
+
+
 def set_status(table: DataFrame, staged: DataFrame, resource: str, statuses: Sequence[str],
                now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Status changes by id: the last applied call per row wins; no other check.
@@ -81,13 +90,13 @@ def set_status(table: DataFrame, staged: DataFrame, resource: str, statuses: Seq
     )
     calls = calls.withColumn("outcome", outcome)
     last = calls.where(F.col("outcome") == APPLIED).groupBy(F.col("target_id").alias("_tid")).agg(
-        F.max_by("_status", "seq").alias("_new")
+        F.max_by("_status", "seq").alias("_new"), F.min("_status").alias("_low"), F.max("_status").alias("_high")
     )
     joined = table.join(last, table["id"] == last["_tid"], "left")
-    changed = F.col("_new").isNotNull() & (F.col("_new") != F.col("status"))
+    changed = _ever_changed(F.col("status"))
     next_table = joined.select(
         *[
-            F.when(changed, F.col("_new")).otherwise(F.col("status")).alias("status") if c == "status"
+            F.coalesce(F.col("_new"), F.col("status")).alias("status") if c == "status"
             else F.when(changed, _ts(now)).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
             else F.col(c)
             for c in table.columns
@@ -433,24 +442,19 @@ def reschedule_slots(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tup
     original = snap.slots.join(movers, "id", "left_semi").select(
         F.col("id").alias("mover"), F.lit(0).cast("bigint").alias("from_seq"), *SLOT_VALUE_COLUMNS
     )
-    for _ in range(rounds.MAX_ROUNDS):
+    while not state.where(F.col("state") == rounds.UNDECIDED).isEmpty():
         state = _reschedule_round(moves, original, state)
-        if state.where(F.col("state") == rounds.UNDECIDED).isEmpty():
-            break
-    else:
-        raise rounds.TooManyRounds("reschedules not decided")
     calls = calls.join(state.select("seq", "state"), "seq", "left")
     outcome = F.coalesce(
         F.col("_pre"), F.when(F.col("state") == rounds.ACCEPTED, F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
     )
     calls = calls.withColumn("outcome", outcome)
+    values = F.struct(*(F.col(c).cast(snap.slots.schema[c].dataType).alias(c) for c in SLOT_VALUE_COLUMNS))
     last = calls.where(F.col("outcome") == APPLIED).groupBy(F.col("target_id").alias("_tid")).agg(
-        F.max_by(F.struct(*SLOT_VALUE_COLUMNS), "seq").alias("_new")
+        F.max_by(values, "seq").alias("_new"), F.min(values).alias("_low"), F.max(values).alias("_high")
     )
     joined = snap.slots.join(last, snap.slots["id"] == last["_tid"], "left")
-    changed = F.lit(False)
-    for c in SLOT_VALUE_COLUMNS:
-        changed = changed | (F.col("_new").isNotNull() & ~F.col(f"_new.{c}").eqNullSafe(F.col(c)))
+    changed = _ever_changed(values)
     cols = []
     for c in snap.slots.columns:
         if c in SLOT_VALUE_COLUMNS:
@@ -666,13 +670,12 @@ def replace_catalog_rows(snap: Snapshot, staged: DataFrame, now: dt.datetime) ->
         calls = calls.withColumn("outcome", outcome)
         names = quality.CATALOG_COLUMNS[resource]
         values = quality.catalog_values(resource)
+        sent = F.struct(*(value.cast(table.schema[c].dataType).alias(c) for c, value in zip(names, values)))
         last = calls.where(F.col("outcome") == APPLIED).groupBy(F.col("target_id").alias("_tid")).agg(
-            F.max_by(F.struct(*values), "seq").alias("_new")
+            F.max_by(sent, "seq").alias("_new"), F.min(sent).alias("_low"), F.max(sent).alias("_high")
         )
         joined = table.join(last, table["id"] == last["_tid"], "left")
-        changed = F.lit(False)
-        for c in names:
-            changed = changed | (F.col("_new").isNotNull() & ~F.col(f"_new.{c}").eqNullSafe(F.col(c)))
+        changed = _ever_changed(F.struct(*names))
         cols = []
         for f in table.schema.fields:
             if f.name in names:
@@ -710,7 +713,7 @@ def _key_rounds(calls: DataFrame, table: DataFrame, resource: str) -> DataFrame:
     for part in original_parts[1:]:
         original = original.unionByName(part)
     state = rounds._stable(calls.select("seq", "target_id").withColumn("state", F.lit(rounds.UNDECIDED)))
-    for _ in range(rounds.MAX_ROUNDS):
+    while True:
         m = moves.join(state.select("seq", "state"), "seq")
         settled = state.groupBy(F.col("target_id").alias("mover")).agg(
             F.min(F.when(F.col("state") == rounds.UNDECIDED, F.col("seq"))).alias("settled_until")
@@ -761,4 +764,3 @@ def _key_rounds(calls: DataFrame, table: DataFrame, resource: str) -> DataFrame:
         )
         if state.where(F.col("state") == rounds.UNDECIDED).isEmpty():
             return state.select("seq", (F.col("state") == rounds.ACCEPTED).alias("accepted"))
-    raise rounds.TooManyRounds("replacements not decided")

@@ -43,16 +43,12 @@ SHAPE = ["weekday", "start_sec", "end_sec", "valid_from", "valid_to"]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input that arrives in fewer partitions than the cluster has task slots.
+    """Deals bookings evenly by id before the claim expansion.
 
-    A large table stored as one file with one row group is scanned by a single task; the claim
-    expansion after it would then run in that one task. Inputs that are already split finer
-    (the normal case for a large table) are returned as they are, with no extra shuffle.
+    Tables may come in few large files, and each claim is repeated in every bucket it touches; adaptive
+    execution then picks the number of tasks from the real size.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition("id")
 
 
 def claims(bookings: DataFrame, kinds: Sequence[str] = tuple(model.KIND_ORDER), keep: Sequence[str] = ("id",)) -> DataFrame:

@@ -34,79 +34,80 @@ def write_outputs(spark: SparkSession, name: str, tables: dict[str, DataFrame],
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
-def _inputs(spark: SparkSession, location: str):
-    """The snapshot and the staged calls; staging (JSON parsing) runs once and is checkpointed."""
-    return read_snapshot(spark, location), staged_calls(read_requests(spark, location)).checkpoint(eager=True)
+def _inputs(spark: SparkSession, location: str, action: str, *resources: str):
+    """The snapshot and the job's own calls; staging (JSON parsing) runs once and is checkpointed."""
+    calls = staged_calls(read_requests(spark, location), resources, (action,))
+    return read_snapshot(spark, location), calls.checkpoint(eager=True)
 
 
 def set_slot_status(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "status", "slots")
     slots, out = changes.set_slot_status(snap, staged, RUN_TIME)
     return write_outputs(spark, "set_slot_status", {"slots": slots}, out)
 
 
 def review_absences(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "status", "absences")
     absences, out = changes.review_absences(snap, staged, RUN_TIME)
     return write_outputs(spark, "review_absences", {"absences": absences}, out)
 
 
 def patch_accounts(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "patch", "accounts")
     accounts, out = changes.patch_accounts(snap, staged, RUN_TIME)
     return write_outputs(spark, "patch_accounts", {"accounts": accounts}, out)
 
 
 def delete_accounts(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "delete", "accounts")
     accounts, out = changes.delete_accounts(snap, staged)
     return write_outputs(spark, "delete_accounts", {"accounts": accounts}, out)
 
 
 def delete_rows(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "delete")
     slots, absences, out = changes.delete_rows(snap, staged)
     return write_outputs(spark, "delete_rows", {"slots": slots, "absences": absences}, out)
 
 
 def delete_teachers(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "delete", "teachers")
     teachers, absences, out = changes.delete_teachers(snap, staged)
     return write_outputs(spark, "delete_teachers", {"teachers": teachers, "absences": absences}, out)
 
 
 def delete_unreferenced(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "delete")
     tables, out = changes.delete_unreferenced(snap, staged)
     return write_outputs(spark, "delete_unreferenced", tables, out)
 
 
 def submit_absences(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "insert", "absences")
     absences, out = changes.submit_absences(snap, staged, RUN_TIME)
     return write_outputs(spark, "submit_absences", {"absences": absences}, out)
 
 
 def book_slots(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "insert", "slots")
     slots, out = changes.book_slots(snap, staged, RUN_TIME)
     return write_outputs(spark, "book_slots", {"slots": slots}, out)
 
 
 def reschedule_slots(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "replace", "slots")
     slots, out = changes.reschedule_slots(snap, staged, RUN_TIME)
     return write_outputs(spark, "reschedule_slots", {"slots": slots}, out)
 
 
 def insert_catalog_rows(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "insert")
     tables, out = changes.insert_catalog_rows(snap, staged, RUN_TIME)
     return write_outputs(spark, "insert_catalog_rows", tables, out)
 
 
 def replace_catalog_rows(spark: SparkSession, location: str) -> DataFrame:
-    snap, staged = _inputs(spark, location)
+    snap, staged = _inputs(spark, location, "replace")
     tables, out = changes.replace_catalog_rows(snap, staged, RUN_TIME)
     return write_outputs(spark, "replace_catalog_rows", tables, out)
 

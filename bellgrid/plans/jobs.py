@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bellgrid import model
 from bellgrid.operators import access, catalog, checks, conflicts, quality, schedule
 from bellgrid.operators import dashboard as dash
+from bellgrid.session import new_output_dir
 from bellgrid.sources.requests import staged_calls
 from bellgrid.sources.snapshot import Snapshot, read_requests, read_snapshot
 
@@ -224,8 +225,12 @@ def weekly_top_teachers(spark: SparkSession, location: str, k: int = 5) -> DataF
 # ---------------------------------------------------------------- access
 
 
-def _staged(spark: SparkSession, location: str) -> DataFrame:
-    return staged_calls(read_requests(spark, location))
+BOOKING = ("insert", "replace")
+
+
+def _staged(spark: SparkSession, location: str, *resources: str, actions: tuple[str, ...] = BOOKING) -> DataFrame:
+    """The calls of a job, filtered in the scan of the log."""
+    return staged_calls(read_requests(spark, location), resources, actions)
 
 
 def authorize_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -233,7 +238,7 @@ def authorize_changes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resolve_logins(spark: SparkSession, location: str) -> DataFrame:
-    return access.resolve_logins(_staged(spark, location), _snap(spark, location).accounts)
+    return access.resolve_logins(_staged(spark, location, "auth", actions=("login",)), _snap(spark, location).accounts)
 
 
 def user_profiles(spark: SparkSession, location: str) -> DataFrame:
@@ -249,44 +254,44 @@ def visible_absences(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_slots(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_slots(_staged(spark, location))
+    return quality.validate_slots(_staged(spark, location, "slots"))
 
 
 def validate_programs(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_programs(_staged(spark, location), _snap(spark, location).programs)
+    return quality.validate_programs(_staged(spark, location, "programs"), _snap(spark, location).programs)
 
 
 def validate_classes(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_classes(_staged(spark, location), _snap(spark, location).programs)
+    return quality.validate_classes(_staged(spark, location, "classes"), _snap(spark, location).programs)
 
 
 def validate_subjects(spark: SparkSession, location: str) -> DataFrame:
     s = _snap(spark, location)
-    return quality.validate_subjects(_staged(spark, location), s.subjects, s.programs)
+    return quality.validate_subjects(_staged(spark, location, "subjects"), s.subjects, s.programs)
 
 
 def validate_teachers(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_teachers(_staged(spark, location), _snap(spark, location).teachers)
+    return quality.validate_teachers(_staged(spark, location, "teachers"), _snap(spark, location).teachers)
 
 
 def validate_rooms(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_rooms(_staged(spark, location), _snap(spark, location).rooms)
+    return quality.validate_rooms(_staged(spark, location, "rooms"), _snap(spark, location).rooms)
 
 
 def validate_absences(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_absences(_staged(spark, location))
+    return quality.validate_absences(_staged(spark, location, "absences"))
 
 
 def validate_accounts(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_accounts(_staged(spark, location), _snap(spark, location).accounts)
+    return quality.validate_accounts(_staged(spark, location, "accounts"), _snap(spark, location).accounts)
 
 
 def normalize_teachers(spark: SparkSession, location: str) -> DataFrame:
-    return quality.normalize_teachers(_staged(spark, location), _snap(spark, location).teachers)
+    return quality.normalize_teachers(_staged(spark, location, "teachers"), _snap(spark, location).teachers)
 
 
 def normalize_slots(spark: SparkSession, location: str) -> DataFrame:
-    return quality.normalize_slots(_staged(spark, location))
+    return quality.normalize_slots(_staged(spark, location, "slots"))
 
 
 def normalize_catalog(spark: SparkSession, location: str) -> DataFrame:
@@ -302,7 +307,10 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_snapshot(_snap(spark, location))
+    """Writes the violation report as a table and returns it as read back."""
+    path = f"{new_output_dir(spark, 'violations')}/violations"
+    quality.validate_snapshot(_snap(spark, location)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- conflict checks for candidate bookings
@@ -310,7 +318,7 @@ def validate_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 def _clashes(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     s = _snap(spark, location)
-    calls = checks.check_calls(_staged(spark, location))
+    calls = checks.check_calls(_staged(spark, location, "slots", actions=("check",)))
     found = conflicts.candidate_clashes(
         calls.where("valid"), s.slots, s.classes, s.subjects, s.teachers, s.rooms
     )

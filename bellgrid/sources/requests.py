@@ -7,6 +7,7 @@ body into a text map. Validation and every write job read the staged calls.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,29 +34,36 @@ def _as_text(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def parse_body(body: str | None) -> tuple[bool, list[str], list[str]]:
-    """``(parse_ok, keys, values)`` for one body; numbers keep their JSON spelling.
+def _encodable(text: str) -> str:
+    """Text with lone surrogates, which JSON escapes can spell but UTF-8 cannot hold, as U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
 
-    A null body is fine and empty. Anything but exactly one JSON object (arrays, scalars,
-    truncated text, trailing text) is not ok and gives no fields. JSON nulls are left out and a
-    repeated key keeps its last value.
+def parse_fields(body: str | None) -> tuple[bool, list[str], list[str], list[str]]:
+    """``(parse_ok, keys, values, text_keys)`` for one body; ``text_keys`` are those whose value was a string.
+
+    Numbers keep their JSON spelling. A null body is fine and empty. Anything but exactly one JSON object
+    (arrays, scalars, truncated text, trailing text) is not ok and gives no fields. JSON nulls are left out
+    and a repeated key keeps its last value.
     """
     if body is None:
-        return True, [], []
+        return True, [], [], []
     try:
-        parsed = json.loads(body, parse_float=lambda s: _Raw(s), parse_int=lambda s: _Raw(s),
-                            parse_constant=_reject_constant)
+        parsed = json.loads(body, parse_float=_Raw, parse_int=_Raw, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
-        return False, [], []
+        return False, [], [], []
     if not isinstance(parsed, dict):
-        return False, [], []
-    keys, values = [], []
-    for key, value in parsed.items():
-        if value is None:
-            continue
-        keys.append(key)
-        values.append(value.text if isinstance(value, _Raw) else _as_text(_plain(value)))
-    return True, keys, values
+        return False, [], [], []
+    fields = {
+        _encodable(key): (_encodable(value.text if isinstance(value, _Raw) else _as_text(_plain(value))), isinstance(value, str))
+        for key, value in parsed.items() if value is not None
+    }
+    return True, list(fields), [text for text, _ in fields.values()], [key for key, (_, is_text) in fields.items() if is_text]
+
+
+def parse_body(body: str | None) -> tuple[bool, list[str], list[str]]:
+    """``(parse_ok, keys, values)`` for one body."""
+    return parse_fields(body)[:3]
 
 
 class _Raw:
@@ -77,19 +85,6 @@ def _plain(value):
     return value
 
 
-def text_keys(body: str | None) -> list[str]:
-    """Keys of a body object whose value is a JSON string (the rest are numbers, flags or nested values)."""
-    if body is None:
-        return []
-    try:
-        parsed = json.loads(body, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return []
-    if not isinstance(parsed, dict):
-        return []
-    return [k for k, v in parsed.items() if isinstance(v, str)]
-
-
 _PARSED = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("keys", T.ArrayType(T.StringType())),
@@ -101,13 +96,7 @@ _PARSED = T.StructType([
 @pandas_udf(_PARSED)
 def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
     clean = [None if b is None or (isinstance(b, float) and pd.isna(b)) else b for b in bodies]
-    parsed = [parse_body(b) for b in clean]
-    return pd.DataFrame({
-        "ok": [p[0] for p in parsed],
-        "keys": [p[1] for p in parsed],
-        "vals": [p[2] for p in parsed],
-        "texts": [text_keys(b) if p[0] else [] for b, p in zip(clean, parsed)],
-    })
+    return pd.DataFrame([parse_fields(b) for b in clean], columns=["ok", "keys", "vals", "texts"])
 
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
@@ -115,9 +104,16 @@ def distinct_calls(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
-def staged_calls(requests: DataFrame) -> DataFrame:
-    """Distinct calls with ``parse_ok``, ``fields`` (map of body key to text value), ``text_keys`` (keys
-    whose JSON value was a string) and the raw body."""
+def staged_calls(requests: DataFrame, resources: Sequence[str] = (), actions: Sequence[str] = ()) -> DataFrame:
+    """Distinct calls, of the given ``resources`` and ``actions`` only if there are any, with ``parse_ok``, ``fields`` (map of body key to text value), ``text_keys`` (keys
+    whose JSON value was a string) and the raw body.
+
+    Repeated deliveries are full copies, so the log is filtered before they are dropped and bodies parsed.
+    """
+    if resources:
+        requests = requests.where(F.col("resource").isin(*resources))
+    if actions:
+        requests = requests.where(F.col("action").isin(*actions))
     calls = distinct_calls(requests)
     parsed = calls.withColumn("_p", _parse_bodies(F.col("body")))
     return parsed.select(

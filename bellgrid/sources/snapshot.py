@@ -147,11 +147,7 @@ def write_snapshot(spark: SparkSession, snap: Snapshot, root: str,
     version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{version}"
     for table in model.SNAPSHOT_TABLES:
-        df = snap.table(table)
-        if table == "slots":
-            # Sorting slot files by valid_from lets Parquet min/max statistics skip row groups for date filters.
-            df = df.sortWithinPartitions("valid_from")
-        df.write.mode("errorifexists").parquet(table_path(target, table))
+        snap.table(table).write.mode("errorifexists").parquet(table_path(target, table))
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(table_path(target, name))
     jvm, fs, marker = _hadoop_fs(spark, f"{target}/{COMMIT_MARKER}")
