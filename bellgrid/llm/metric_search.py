@@ -23,7 +23,8 @@ from bellgrid.llm.storage import written
 PAGE = 128
 FANOUT = 16
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+# Trees are sent to every block of queries, so these are large and few.
+BLOCK_QUERIES = 16384
 # Distances are rounded; bounds give way by this share of the longest possible distance.
 SLACK = 1e-9
 
