@@ -305,9 +305,9 @@ def rekey_parents(snap: Snapshot, program_map: DataFrame, teacher_map: DataFrame
 # ---------------------------------------------------------------- new ids
 
 
-def assign_ids(applied: DataFrame, table: DataFrame) -> DataFrame:
-    """Adds ``id``: M+1, M+2, ... in ``seq`` order, M being the table's largest id."""
-    top = table.agg(F.max("id").alias("_m")).first()["_m"] or 0
+def assign_ids(applied: DataFrame, snap: Snapshot, name: str) -> DataFrame:
+    """Adds ``id``: M+1, M+2, ... in ``seq`` order, M being the largest id that table ``name`` has or ever had."""
+    top = max(snap.table(name).agg(F.max("id").alias("_m")).first()["_m"] or 0, snap.last_ids.get(name, 0))
     return number_by_key(applied, "seq", name="id", start=int(top) + 1).withColumn("id", F.col("id").cast("bigint"))
 
 
@@ -350,7 +350,7 @@ def submit_absences(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tupl
     )
     calls = calls.withColumn("outcome", outcome)
     applied = calls.where(F.col("outcome") == APPLIED).select("seq", *quality.catalog_values("absences"))
-    applied = assign_ids(applied, snap.absences)
+    applied = assign_ids(applied, snap, "absences")
     new_rows = _stamp(applied, snap.absences, now)
     report = calls.join(applied.select("seq", "id"), "seq", "left").select("seq", "outcome", "id")
     return snap.absences.unionByName(new_rows), report
@@ -404,7 +404,7 @@ def book_slots(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Dat
     )
     calls = calls.withColumn("outcome", outcome)
     applied = rounds._stable(
-        assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *SLOT_VALUE_COLUMNS), snap.slots)
+        assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *SLOT_VALUE_COLUMNS), snap, "slots")
     )
     report = calls.join(applied.select("seq", "id"), "seq", "left").select("seq", "outcome", "id")
     return snap.slots.unionByName(_stamp(applied, snap.slots, now)), report
@@ -609,7 +609,7 @@ def insert_catalog_rows(snap: Snapshot, staged: DataFrame, now: dt.datetime) ->
         )
         calls = calls.withColumn("outcome", outcome)
         values = quality.catalog_values(resource)
-        applied = assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *values), table)
+        applied = assign_ids(calls.where(F.col("outcome") == APPLIED).select("seq", *values), snap, resource)
         applied = rounds._stable(applied)
         if resource == "programs":
             new_programs = applied.select("seq", "id")

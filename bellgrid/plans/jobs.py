@@ -109,7 +109,8 @@ def slots_by_id(spark: SparkSession, location: str) -> DataFrame:
     ids = req.where((F.col("resource") == "slots") & F.col("target_id").isNotNull()).select(
         F.col("target_id").alias("id")
     )
-    return schedule.slots_by_id(_enriched(snap), ids)
+    wanted = snap.replace(slots=snap.slots.join(ids, "id", "left_semi"))
+    return schedule.slots_by_id(_enriched(wanted), ids)
 
 
 # ---------------------------------------------------------------- catalogue screens

@@ -8,18 +8,24 @@ nothing is applied twice, because a chunk's outcomes and its snapshot commit tog
 
 Within one family, a chunk gives exactly the one-by-one result. Across families within a chunk,
 calls are applied in the phase order below (catalogue first, deletes last); smaller chunks bring
-the replay closer to strict arrival order across families.
+the replay closer to strict arrival order across families. Sign-ins and conflict checks change nothing;
+they are answered from the state after the chunk's changes to accounts and bookings.
+
+A version also records the largest id that each table ever had, so the id of a deleted row is never given
+to another one.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid import model
-from bellgrid.operators import changes
+from bellgrid.operators import access, changes, checks, conflicts
 from bellgrid.sources.requests import staged_calls
 from bellgrid.sources.snapshot import (
     Snapshot, committed_versions, read_requests, read_snapshot, table_path, write_snapshot,
@@ -42,7 +48,10 @@ CATALOGUE = ("programs", "classes", "subjects", "teachers", "rooms", "accounts")
 
 
 def apply_calls(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Snapshot, DataFrame]:
-    """Applies every change call of ``staged`` to ``snap``, family by family. Returns the next snapshot and outcomes.
+    """Applies every call of ``staged`` to ``snap``, family by family. Returns the next snapshot and outcomes.
+
+    Besides the outcomes of changes, a sign-in is ``ok``, ``disabled``, ``unknown`` or ``invalid_email``, and a
+    conflict check is ``free``, ``conflict`` or ``invalid``.
 
     Families with no call in ``staged`` are skipped; which families are present is read from the
     distinct (resource, action) pairs, a list bounded by the API's routes.
@@ -83,6 +92,11 @@ def apply_calls(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Sn
     if has(["accounts"], "patch"):
         accounts, out = changes.patch_accounts(snap, staged, now)
         done({"accounts": accounts}, out, "accounts", "patch")
+    if has(["auth"], "login"):
+        logins = access.resolve_logins(staged, snap.accounts)
+        done({}, logins.select("seq", "outcome", F.col("account_id").alias("id")), "auth", "login")
+    if has(["slots"], "check"):
+        done({}, check_outcomes(snap, staged), "slots", "check")
     if has(["slots", "absences"], "delete"):
         slots, absences, out = changes.delete_rows(snap, staged)
         done({"slots": slots, "absences": absences}, out, None, "delete")
@@ -105,9 +119,36 @@ def apply_calls(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Sn
     return snap, outcomes
 
 
+def check_outcomes(snap: Snapshot, staged: DataFrame) -> DataFrame:
+    """Whether each conflict check finds its place free: ``seq, outcome, id`` (no id)."""
+    calls = checks.check_calls(staged)
+    taken = conflicts.candidate_clashes(
+        calls.where("valid"), snap.slots, snap.classes, snap.subjects, snap.teachers, snap.rooms
+    ).select("seq").distinct().withColumn("_taken", F.lit(True))
+    outcome = F.when(~F.col("valid"), F.lit(changes.INVALID)).when(F.col("_taken"), F.lit(changes.CONFLICT)).otherwise(F.lit("free"))
+    return calls.join(taken, "seq", "left").select("seq", outcome.alias("outcome"), F.lit(None).cast("bigint").alias("id"))
+
+
+def commit(spark: SparkSession, before: Snapshot, after: Snapshot, outcomes: DataFrame, progress: DataFrame, work_root: str) -> str:
+    """Write the next version with its outcomes, its progress and the largest ids so far; returns its folder."""
+    tops = [before.table(t).agg(F.max("id").alias("last_id")).select(F.lit(t).alias("table"), "last_id") for t in model.SNAPSHOT_TABLES]
+    tops.append(outcomes.where((F.col("action") == "insert") & F.col("id").isNotNull()).select(F.col("resource").alias("table"), F.col("id").alias("last_id")))
+    if before.last_ids:
+        tops.append(spark.createDataFrame(list(before.last_ids.items()), "table string, last_id bigint"))
+    last_ids = reduce(DataFrame.unionByName, tops).groupBy("table").agg(F.max("last_id").alias("last_id")).where("last_id IS NOT NULL")
+    version, _ = write_snapshot(spark, after, work_root, {"outcomes": outcomes, "progress": progress, "last_ids": last_ids})
+    return version
+
+
+def read_committed(spark: SparkSession, version: str) -> Snapshot:
+    """The snapshot of a version that the replay wrote, with the largest ids so far."""
+    rows = spark.read.parquet(table_path(version, "last_ids")).collect()  # one row per table
+    return dataclasses.replace(read_snapshot(spark, version), last_ids={r["table"]: r["last_id"] for r in rows})
+
+
 PHASES = [
     "catalogue inserts", "catalogue replacements", "slot bookings", "slot rebookings", "slot statuses",
-    "leave requests", "leave decisions", "account patches", "slot and leave deletes",
+    "leave requests", "leave decisions", "account patches", "sign-ins", "conflict checks", "slot and leave deletes",
     "catalogue deletes", "teacher deletes", "account deletes",
 ]
 
@@ -140,7 +181,7 @@ def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int =
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, -(-(hi - lo + 1) // chunks))
     version, done = _last_committed(spark, work_root)
-    snap = read_snapshot(spark, version) if version else read_snapshot(spark, location)
+    snap = read_committed(spark, version) if version else read_snapshot(spark, location)
     start = lo if done is None else done + 1
     ran = 0
     while start <= hi:
@@ -151,8 +192,7 @@ def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int =
         staged = staged_calls(chunk)
         snap_next, outcomes = apply_calls(snap, staged, now)
         progress = spark.range(1).select(F.lit(end).cast("bigint").alias("last_seq"))
-        version, _ = write_snapshot(spark, snap_next, work_root, {"outcomes": outcomes, "progress": progress})
-        snap = read_snapshot(spark, version)
+        snap = read_committed(spark, commit(spark, snap, snap_next, outcomes, progress, work_root))
         start = end + 1
         ran += 1
     return outcomes_so_far(spark, work_root)

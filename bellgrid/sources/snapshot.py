@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def check_schema(actual: T.StructType, declared: T.StructType, table: str) -> None:
     found = {f.name: f.dataType for f in actual.fields}
-    for field in declared.fields:
-        if field.name not in found:
-            raise ValueError(f"{table}: column {field.name} is missing")
-        if found[field.name] != field.dataType:
+    for column in declared.fields:
+        if column.name not in found:
+            raise ValueError(f"{table}: column {column.name} is missing")
+        if found[column.name] != column.dataType:
             raise ValueError(
-                f"{table}: column {field.name} is {found[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
+                f"{table}: column {column.name} is {found[column.name].simpleString()}, "
+                f"declared {column.dataType.simpleString()}"
             )
 
 
@@ -64,6 +65,8 @@ class Snapshot:
     accounts: DataFrame
     absences: DataFrame
     slots: DataFrame
+    # The largest id that each table ever had, where rows may have been deleted since.
+    last_ids: Mapping[str, int] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -71,7 +74,7 @@ class Snapshot:
     def replace(self, **tables: DataFrame) -> Snapshot:
         values = {name: self.table(name) for name in model.SNAPSHOT_TABLES}
         values.update(tables)
-        return Snapshot(**values)
+        return Snapshot(**values, last_ids=self.last_ids)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
