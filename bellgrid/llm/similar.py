@@ -2,8 +2,9 @@
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a threshold. Sets that
 similar differ in few shingles. So if shingles are dealt to more parts than may differ, some part is equal
-in both, and its hash is a key that both documents have. Documents that share keys form candidate groups.
-Each group is compared in tiles: blocks of documents by size, with a hashed bitmap for every set. Counting
+in both, and its hash is a key that both documents have. There are more parts than that, so similar documents
+share many keys, while those with only a passage in common share few. Each document ignores as many keys as
+it can spare, and those that still share one form candidate groups. Each group is compared in tiles: blocks of documents by size, with a hashed bitmap for every set. Counting
 the bits in which two bitmaps differ bounds the overlap from above; only pairs that pass are intersected.
 """
 
@@ -15,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellgrid.llm import hashing
@@ -27,10 +28,9 @@ PERCENT = 80
 
 # Upper over lower bound of the sizes that share a division into parts.
 BAND = 1.5
-# A key of more documents than this is common. Parts are added until similar documents share more keys than
-# the spare number, so common keys matter only to documents that have more of them than that.
-COMMON = 32
-SPARE = 0.2
+# Parts are added until similar documents share more keys than the spare number, this share of those needed
+# for one. So two documents that each ignore half of the spare number still share a key.
+SPARE = 0.5
 # Shingles that a task holds at a time, and how many shingles and documents one block of a tile may have.
 KEYS_AT_A_TIME = 1_000_000
 BLOCK_SHINGLES = 2_000_000
@@ -38,7 +38,7 @@ BLOCK_DOCUMENTS = 3_000
 
 INFO = np.dtype([("doc", "<i8"), ("size", "<i8"), ("spare", "<i4"), ("copy_of", "<i8")])
 DEALT = "bucket int, keys binary, docs binary, info binary"
-MATCHED = "doc_id bigint, size bigint, spare int, other bigint, key bigint"
+MATCHED = "doc_id bigint, size bigint, spare int, other bigint, shared bigint"
 
 
 @lru_cache(maxsize=None)
@@ -61,7 +61,7 @@ def band(number: int, percent: int) -> tuple[int, int, int, int]:
 
 
 def keys_of(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The keys of a set and the number of common keys that it may ignore.
+    """The keys of a set and the spare ones among those that it shares with any similar set.
 
     A set has the keys of its own band and, if it can be similar to a larger set there, of the next.
     """
@@ -105,7 +105,9 @@ def _deal(keys: list[np.ndarray], info: list[tuple], buckets: int) -> pa.RecordB
 
 
 def _candidates(documents: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
-    """Rows of three kinds: documents (with ``size``), pairs with a key in common (``other``), common keys (``key``)."""
+    """Rows of three kinds: documents (with ``size``), how many keys a document shares of those whose smallest holder
+    is ``other`` (with ``shared``), and documents whose set equals that of ``other``.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = hashing.WordHashes()
@@ -137,25 +139,43 @@ def _candidates(documents: DataFrame, words: int, percent: int, buckets: int) ->
         starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
         sizes = np.diff(np.r_[starts, len(keys)])
         least = np.repeat(np.minimum.reduceat(docs, starts), sizes) if len(docs) else docs
-        size = np.repeat(sizes, sizes)
-        near, common = (size <= COMMON) & (docs != least), size > COMMON
+        held = np.repeat(sizes > 1, sizes)
+        docs, least = docs[held], least[held]
+        order = np.lexsort((least, docs))
+        docs, least = docs[order], least[order]
+        starts = np.flatnonzero(np.r_[len(docs) > 0, (np.diff(docs) != 0) | (np.diff(least) != 0)])
+        shared = np.diff(np.r_[starts, len(docs)])
         copies = info[(info["copy_of"] != info["doc"]) & (info["size"] > 0)]
-        pairs = np.unique(np.stack([
-            np.r_[docs[near], copies["doc"]], np.r_[least[near], copies["copy_of"]]], 1), axis=0)
-        n = len(info), len(pairs), int(common.sum())
+        n = len(info), len(starts), len(copies)
 
-        def filled(at: int, values: np.ndarray, kind) -> pa.ChunkedArray:
-            return pa.chunked_array([pa.array(values, kind) if i == at else pa.nulls(c, kind) for i, c in enumerate(n)], kind)
+        def filled(kind, *parts: np.ndarray | None) -> pa.ChunkedArray:
+            return pa.chunked_array([pa.nulls(c, kind) if p is None else pa.array(p, kind) for p, c in zip(parts, n)], kind)
 
         return pa.table({
-            "doc_id": np.concatenate([info["doc"], pairs[:, 0], docs[common]]),
-            "size": filled(0, info["size"], pa.int64()), "spare": filled(0, info["spare"], pa.int32()),
-            "other": filled(1, pairs[:, 1], pa.int64()), "key": filled(2, keys[common].view(np.int64), pa.int64()),
+            "doc_id": filled(pa.int64(), info["doc"], docs[starts], copies["doc"]),
+            "size": filled(pa.int64(), info["size"], None, None),
+            "spare": filled(pa.int32(), info["spare"], None, None),
+            "other": filled(pa.int64(), None, least[starts], copies["copy_of"]),
+            "shared": filled(pa.int64(), None, shared, None),
         })
 
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(match, MATCHED)
 
 
+def _near(found: DataFrame) -> DataFrame:
+    """``doc_id, other`` for documents that may have a similar one; such two share an ``other`` or are tied by more.
+
+    A document ignores the holders with which it shares fewest keys, up to half of its spare number in all.
+    """
+    own = Window.partitionBy("doc_id")
+    counted = found.where("size IS NOT NULL OR shared IS NOT NULL").repartition("doc_id").groupBy("doc_id", "other").agg(
+        F.sum("shared").alias("shared"), F.min("spare").alias("spare"))
+    up_to = F.sum("shared").over(own.orderBy("shared", "other").rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select(
+        "doc_id", "other", F.min("spare").over(own).alias("spare"), F.sum("shared").over(own).alias("total"), up_to.alias("up_to")
+    ).where("other IS NOT NULL AND total > spare AND up_to > spare DIV 2").select("doc_id", "other")
+
+
 def _linked(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each document the smallest one reachable by links among these."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -230,14 +250,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     buckets = buckets or 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = written(_candidates(documents, words, percent, buckets), "similar-candidates")
-    sizes = found.where("size IS NOT NULL").select("doc_id", "size", "spare")
-    common = found.where("key IS NOT NULL").select("doc_id", "key")
-    many = common.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).join(
-        sizes.dropDuplicates(["doc_id"]), "doc_id").where("n > spare").select("doc_id")
-    common = common.join(many, "doc_id")
-    first = common.groupBy("key").agg(F.min("doc_id").alias("other"))
-    pairs = found.where("other IS NOT NULL").select("doc_id", "other").unionByName(common.join(first, "key").select("doc_id", "other"))
-    members = components(pairs, "doc_id", "other").join(
+    sizes = found.where("size IS NOT NULL").select("doc_id", "size")
+    copies = found.where("size IS NULL AND shared IS NULL").select("doc_id", F.col("other").alias("least"))
+    members = components(_near(found), "doc_id", "other").join(
         sizes.groupBy("doc_id").agg(F.max("size").alias("size")).withColumnRenamed("doc_id", "id"), "id")
     tiles = _tiles(written(members, "similar-members"))
 
@@ -253,6 +268,6 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
         .select("doc_id", "text", "component", "tile").groupBy("component", "tile")
         .applyInArrow(compare, "doc_id bigint, least bigint")
     )
-    linked = components(written(links, "similar-links"), "doc_id", "least")
+    linked = components(links.unionByName(copies), "doc_id", "least")
     return sizes.join(linked, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -53,7 +53,6 @@ def test_similar_groups_equal_all_pairs(docs, words, percent):
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in similar.similar_groups(docs, 3, 60).collect()}
     monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 3)
-    monkeypatch.setattr(similar, "COMMON", 2)
     assert {tuple(r) for r in similar.similar_groups(docs, 3, 60).collect()} == whole
 
 
