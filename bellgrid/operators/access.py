@@ -111,14 +111,12 @@ def visible_absences(accounts: DataFrame, absences: DataFrame) -> DataFrame:
     """For every account, the number of leave requests it may see."""
     per_teacher = absences.groupBy(F.col("teacher_id").alias("ref_id")).agg(F.count(F.lit(1)).alias("own"))
     # Exactly one row: safe to broadcast.
-    total = F.broadcast(absences.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1)))
-    scoped = (F.col("role") == model.ROLES[2]) & F.col("ref_id").isNotNull() & (F.col("ref_id") != 0)
-    out = accounts.select("id", "role", "ref_id").join(per_teacher, "ref_id", "left")
-    out = out.withColumn("_one", F.lit(1)).join(total, "_one")
-    return out.select(
-        F.col("id").alias("viewer_id"),
-        F.when(scoped, F.coalesce(F.col("own"), F.lit(0))).otherwise(F.col("total")).cast("bigint").alias("visible_count"),
-    )
+    total = F.broadcast(absences.agg(F.count(F.lit(1)).alias("visible_count")))
+    scoped = F.coalesce((F.col("role") == model.ROLES[2]) & (F.col("ref_id") != 0), F.lit(False))
+    # Only teachers are looked up by reference; null and zero references would all meet in one group.
+    own = accounts.where(scoped).select("id", "ref_id").join(per_teacher, "ref_id", "left").select(
+        F.col("id").alias("viewer_id"), F.coalesce("own", F.lit(0)).cast("bigint").alias("visible_count"))
+    return own.unionByName(accounts.where(~scoped).select(F.col("id").alias("viewer_id")).crossJoin(total))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.

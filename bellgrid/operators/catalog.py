@@ -119,11 +119,14 @@ def list_teachers(teachers: DataFrame, slots: DataFrame, search: str | None = No
 
 
 def list_rooms(rooms: DataFrame, slots: DataFrame, search: str | None = None,
-               room_type: str | None = None, available: int | None = None) -> DataFrame:
+               room_type: str | None = None, available: int | None = None, first: int | None = None) -> DataFrame:
+    """The rooms in screen order; with ``first``, only that many from the start, which need no full sort."""
     rows = search_text(rooms, ["code", "equipment"], search)
     rows = filter_rooms(rows, room_type, available)
-    rows = usage_count(rows, active_slots(slots), "room_id")
     order = [declared_rank("room_type", model.ROOM_TYPES), text.collated(F.col("code")), F.col("id")]
+    if first is not None:
+        rows = rows.orderBy(*order).limit(first)
+    rows = usage_count(rows, active_slots(slots), "room_id")
     return positioned(rows, order, ["id", "code", "room_type", "capacity", "available", "slot_count"])
 
 

@@ -98,18 +98,17 @@ def candidate_clashes(
     if "exclude_id" not in candidates.columns:
         candidates = candidates.withColumn("exclude_id", F.lit(0).cast("bigint"))
     left = overlap.claims(candidates.withColumnRenamed("seq", "id"), kinds, keep=("id", "exclude_id"))
-    stored = overlap.spread(active_slots(slots).select("id", "class_id", "teacher_id", "room_id", *overlap.SHAPE))
-    right = overlap.claims(stored, kinds)
+    shown = ("class_id", "subject_id", "teacher_id", "room_id", "status")
+    stored = overlap.spread(active_slots(slots).select("id", *shown, *overlap.SHAPE))
+    right = overlap.claims(stored, kinds, keep=("id", *shown))
     hits = overlap.overlap_pairs(
         left, right, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0)), prune_right=True
-    ).select("kind", F.col("a_id").alias("seq"), F.col("b_id").alias("slot_id"))
-    detail = slots.select(
-        F.col("id").alias("slot_id"), "class_id", "subject_id", "teacher_id", "room_id",
-        "weekday", "start_sec", "end_sec", "status",
+    ).select(
+        "kind", F.col("a_id").alias("seq"), F.col("b_id").alias("slot_id"), "weekday",
+        *(F.col(f"b_{c}").alias(c) for c in (*shown, "start_sec", "end_sec")),
     )
     out = (
-        hits.join(detail, "slot_id")
-        .join(classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")), "class_id")
+        hits.join(classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")), "class_id")
         .join(subjects.select(F.col("id").alias("subject_id"), F.col("title").alias("subject_title")), "subject_id")
         .join(
             teachers.select(

@@ -171,7 +171,8 @@ def list_absences(spark: SparkSession, location: str, viewer_id: int = 1, status
 
 def paginate(spark: SparkSession, location: str, page: int = 3, per_page: int = 250) -> DataFrame:
     page, per_page = catalog.clamp_page(page, per_page, "rooms")
-    return catalog.paginate(list_rooms(spark, location), page, per_page)
+    snap = _snap(spark, location)
+    return catalog.paginate(catalog.list_rooms(snap.rooms, snap.slots, first=page * per_page), page, per_page)
 
 
 def page_info(spark: SparkSession, location: str, page: int = 3, per_page: int = 250) -> DataFrame:
