@@ -120,6 +120,18 @@ def test_mix_fits_all_marginals(spark):
         assert share.to_dict() == pytest.approx(wanted, abs=0.01)
 
 
+def test_a_rare_value_does_not_shrink_the_mix(spark):
+    rows = [(i, "word " * 50, "en" if i % 3 else "fr", "ab"[i % 7 == 0], "") for i in range(4000)]
+    docs = spark.createDataFrame([*rows, (9000, "rare " * 300, None, "a", "")], DOCS)
+    out = mixing.mix_documents(docs, budget=0.7).toPandas()
+    assert out["tokens"][out["kept"]].sum() / out["tokens"].sum() == pytest.approx(0.7, abs=0.03)
+    assert out.set_index("doc_id")["probability"][9000] == pytest.approx(1)
+    # Targets that one source cannot fill: it is kept whole, and the other source fills the budget.
+    short = mixing.mix_documents(docs, {"source": {"a": 0.5, "b": 0.5}}, budget=0.7).toPandas()
+    assert short["tokens"][short["kept"]].sum() / short["tokens"].sum() == pytest.approx(0.7, abs=0.03)
+    assert short["probability"][short["source"] == "b"].min() > 0.99
+
+
 def test_mix_of_odd_and_empty_tables(docs):
     out = mixing.mix_documents(docs)
     assert out.count() == docs.count() and out.where("probability IS NULL OR probability > 1 OR kept IS NULL").count() == 0
