@@ -42,8 +42,11 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as pieces of packed training sequences of 2048 tokens."""
-    return packing.pack_documents(documents(spark, folder), tokenizer_file())
+    """All documents as pieces of packed training sequences of 2048 tokens, with a checksum of the ids at their place."""
+    sequences = packing.fill_sequences(packing.pack_documents(documents(spark, folder), tokenizer_file()))
+    ids = F.substring("ids", 4 * F.col("_p.offset") + 1, 4 * F.col("_p.length"))
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("_p")).select(
+        "_p.doc_id", "_p.piece", "_p.start", "_p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "_p.offset")
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Tasks first pack what they hold: each item, largest first, goes into the fullest sequence that still takes
 it. Nearly full sequences are done. The others become items themselves and are merged, in fewer and fewer
 tasks, by the same best-fit rule. Only lengths and references move; a task holds a bounded number of items.
+Once every piece has its place, the token ids are joined back and the sequences are filled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +29,20 @@ FULL = 0.995
 ITEMS_PER_TASK = 50_000
 LEAST_GAIN = 0.02
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint"
+IDS, HALVES = ", ids binary", ", low binary, high binary"
 
 
-def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END, halves: bool = False) -> DataFrame:
     """Every document's token ids, closed by ``end``, in pieces of at most ``length``.
 
     Returns ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit). Only longer documents are
     cut, all pieces but the last at full length. Null and empty texts are one piece that holds ``end`` alone.
+    With ``halves`` the lower and upper 16 bits of the ids are columns of their own, ``low`` and ``high``, instead
+    of ``ids``: the upper ones are nearly all zero, so files and shuffles of them compress to half the size.
     """
+    names = ["doc_id", "piece", "start", "length", *(["low", "high"] if halves else ["ids"])]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * (len(names) - 4)]
     stop = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,11 +54,11 @@ def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: in
                     ids = encode(text.as_py() or "") + stop
                     rows += ((doc_id, i // (4 * length), i // 4, len(ids[i : i + 4 * length]) // 4, ids[i : i + 4 * length])
                              for i in range(0, len(ids), 4 * length))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                if halves:
+                    rows = [(*row[:4], *(half.tobytes() for half in np.frombuffer(row[4], "<u2").reshape(-1, 2).T)) for row in rows]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(cut, PIECES + (HALVES if halves else IDS))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,10 +137,30 @@ def pack(items: DataFrame, size: str, capacity: int = LENGTH) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """Every document's pieces with their place in the packed sequences and a checksum of their ids.
+    """Every document's pieces with their place in the packed sequences, and their ids in halves (see ``tokenize``).
 
-    Repeated rows are packed each. The ids themselves stay with ``tokenize``: they are found by ``doc_id``
-    and ``piece`` when the sequences are filled.
+    Repeated rows are packed each: every piece is written with a number of its own, by which its ids are found.
     """
-    pieces = tokenize(documents, tokenizer, length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, "length", length)
+    pieces = written(tokenize(documents, tokenizer, length, halves=True).withColumn("_piece", F.monotonically_increasing_id()), "packing-pieces")
+    places = pack(pieces.select("_piece", "length"), "length", length)
+    return pieces.join(places.drop("length"), "_piece").drop("_piece")
+
+
+@F.pandas_udf(T.BinaryType())
+def _whole(low: pd.Series, high: pd.Series) -> pd.Series:
+    return pd.Series([np.stack([np.frombuffer(half, "<u2") for half in row], axis=1).tobytes() for row in zip(low, high)], dtype=object)
+
+
+def fill_sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences of ``pack_documents``: ``sequence_id, length, pieces, ids``.
+
+    ``ids`` are the sequence's token ids without gaps (little-endian unsigned 32-bit). ``pieces`` tells, in the
+    same order, which part of which document (``doc_id, piece, start, length``) begins at which ``offset``.
+    """
+    piece = F.struct("offset", "doc_id", "piece", "start", "length")
+    filled = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.array_sort(F.collect_list(piece)).alias("pieces"),
+        *(F.expr(f"listagg({half}) WITHIN GROUP (ORDER BY offset)").alias(half) for half in ("low", "high")),
+    )
+    return filled.select("sequence_id", "length", "pieces", _whole("low", "high").alias("ids"))

@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file())
+    """Tokenize the documents and pack them into training sequences, which hold the token ids."""
+    return packing.fill_sequences(packing.pack_documents(docs, jobs.tokenizer_file()))
 
 
 STAGES = [

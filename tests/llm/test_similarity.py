@@ -101,6 +101,16 @@ def test_packed_sequences_hold_every_token_once(docs):
     assert packed["sequence_id"].nunique() <= 1.03 * packed["length"].sum() / 64 + 1
 
 
+def test_filled_sequences_hold_the_ids_of_their_pieces(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    expected = sorted((r["doc_id"], r["piece"], r["ids"]) for r in packing.tokenize(docs, path, length=64).collect())
+    found = []
+    for row in packing.fill_sequences(packing.pack_documents(docs, path, length=64)).collect():
+        assert len(row["ids"]) == 4 * row["length"] == 4 * sum(p["length"] for p in row["pieces"]) <= 4 * 64
+        found += [(p["doc_id"], p["piece"], row["ids"][4 * p["offset"] : 4 * (p["offset"] + p["length"])]) for p in row["pieces"]]
+    assert sorted(found) == expected
+
+
 def test_items_that_cannot_share_and_empty_tables(spark):
     items = spark.range(500).withColumn("n", F.lit(40).cast("int"))
     assert packing.pack(items, "n", 64).select("sequence_id").distinct().count() == 500
