@@ -117,6 +117,18 @@ def test_items_that_cannot_share_and_empty_tables(spark):
     assert packing.pack(items.limit(0), "n", 64).count() == 0
 
 
+def test_a_task_packs_all_its_items_together(spark):
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, "3")
+    try:
+        # Four large and four small items that only fit in pairs of one each.
+        items = spark.createDataFrame([(i, 40 if i < 4 else 24) for i in range(8)], "id int, n int").coalesce(1)
+        assert packing.pack(items, "n", 64).select("sequence_id").distinct().count() == 4
+    finally:
+        spark.conf.set(rows, before)
+
+
 def test_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "BLOCK_VECTORS", 200)
     rng = np.random.default_rng(2)
