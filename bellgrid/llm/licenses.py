@@ -33,17 +33,20 @@ LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 PASSAGE = re.compile(r"\n|(?<=[.;:!?])\s+")
+# Terms in fewer than this share of the files weigh as if they were in that share, so that a notice scores the
+# same among few files and many, and only a bounded number of terms needs a weight of its own.
+RAREST = 0.001
 
 
 class Matcher:
-    """Scores passages against the templates, with ``weights`` for template terms and ``other`` for all others."""
+    """Scores passages against the templates, with ``weights`` for common terms and ``other`` for the rest."""
 
     def __init__(self, weights: Mapping[str, float], other: float):
         self.weights, self.other = weights, other
         self.templates = []
         self.telling: set[str] = set()
         for name, text in TEMPLATES:
-            vector = {t: n * weights[t] for t, n in Counter(TERM.findall(text.lower())).items()}
+            vector = {t: n * weights.get(t, other) for t, n in Counter(TERM.findall(text.lower())).items()}
             length = math.sqrt(sum(w * w for w in vector.values()))
             self.templates.append((name, {t: w / length for t, w in vector.items()}))
             # Terms so light that a passage with only these cannot reach the least cosine are no reason to look.
@@ -72,20 +75,22 @@ class Matcher:
         return name, high if name else 0.0
 
 
-def template_weights(files: DataFrame) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of the templates' terms over all files, and of a term that no file has."""
-    vocabulary = frozenset(t for _, text in TEMPLATES for t in TERM.findall(text.lower()))
+def term_weights(files: DataFrame) -> tuple[dict[str, float], float]:
+    """Inverse document frequencies of all terms that are not among the rarest, and the weight of those that are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = Counter(t for text in batch["text"] for t in vocabulary.intersection(TERM.findall((text or "").lower())))
+            held = Counter(t for text in batch["text"] for t in set(TERM.findall((text or "").lower())))
             held[""] = len(batch)
             yield pd.DataFrame(list(held.items()), columns=["term", "files"])
 
-    rows = files.select("text").mapInPandas(count, "term string, files bigint").groupBy("term").agg(F.sum("files").alias("files"))
-    found = {r["term"]: r["files"] for r in rows.collect()}  # one row per template term
-    total = found.get("", 0)
-    return {t: 1 + math.log((1 + total) / (1 + found.get(t, 0))) for t in vocabulary}, 1 + math.log(1 + total)
+    counts = written(
+        files.select("text").mapInPandas(count, "term string, files bigint").groupBy("term").agg(F.sum("files").alias("files")),
+        "license-terms")
+    total = sum(r["files"] for r in counts.where("term = ''").collect())
+    # At most 1 / RAREST times the terms of an average file.
+    common = counts.where((F.col("term") != "") & (F.col("files") > RAREST * total)).collect()
+    return {r["term"]: 1 + math.log(total / r["files"]) for r in common}, 1 - math.log(RAREST)
 
 
 def _directory(path: Column) -> Column:
@@ -100,7 +105,7 @@ def scan(files: DataFrame) -> DataFrame:
     empty texts have no notice; null paths inherit nothing. Equal rows get equal answers. The text is dropped;
     other columns pass through, but for any named like the new ones.
     """
-    shared = files.sparkSession.sparkContext.broadcast(template_weights(files))
+    shared = files.sparkSession.sparkContext.broadcast(term_weights(files))
 
     @F.pandas_udf("own_license string, cosine double")
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

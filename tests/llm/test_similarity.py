@@ -158,6 +158,13 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_ordinary_words_weigh_little_among_many_files(spark):
+    texts = [("x/%d" % i, "this project is here and the source code of it") for i in range(3000)]
+    notices = [("a", "This project is licensed under the Apache License, Version 2.0"), ("b", "The source code here is released under the MIT License")]
+    found = {r["path"]: r["own_license"] for r in licenses.scan(spark.createDataFrame(texts + notices, "path string, text string")).where("path < 'x'").collect()}
+    assert found == {"a": "Apache-2.0", "b": "MIT"}
+
+
 @pytest.mark.parametrize("job", [similar.similar_groups, repeats.remove_repeats])
 def test_empty_tables(docs, job):
     assert job(docs.where("false")).count() == 0
