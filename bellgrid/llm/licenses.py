@@ -1,7 +1,7 @@
 """Find the licence of every file: its own notice, or that of the nearest directory above with a licence file.
 
-Passages of a file are compared with template notices by the cosine of their TF-IDF vectors. Term weights come
-from all files. Files without a notice of their own inherit along their path.
+Windows of a file's terms are compared with template notices by the cosine of their TF-IDF vectors. Term weights
+come from all files. Files without a notice of their own inherit along their path.
 """
 
 from __future__ import annotations
@@ -17,62 +17,82 @@ from pyspark.sql import functions as F
 
 from bellgrid.llm.storage import written
 
-# Public notices as they stand in file headers and licence files.
+# Public notices as they stand in file headers and licence files, each with the terms without which it is another licence's.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache 2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("MIT", "mit", "Released under the MIT License"),
+    ("MIT", "hereby charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("GPL-3.0", "gnu general 3", "Licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "gnu general 3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("CC-BY-NC-4.0", "cc by-nc 4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "attribution-noncommercial 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 )
 LEAST_COSINE = 0.7
+# How many terms a window may be moved from where a template's term falls on its own place.
+SLACK = 3
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-PASSAGE = re.compile(r"\n|(?<=[.;:!?])\s+")
+# Comment signs that are words; all others are no terms anyway.
+COMMENT = re.compile(r"(?m)^[ \t]*(?:rem|dnl)\b")
 # Terms in fewer than this share of the files weigh as if they were in that share, so that a notice scores the
 # same among few files and many, and only a bounded number of terms needs a weight of its own.
 RAREST = 0.001
 
 
+def _terms(text: str | None) -> list[str]:
+    return TERM.findall(COMMENT.sub("", (text or "").lower()))
+
+
 class Matcher:
-    """Scores passages against the templates, with ``weights`` for common terms and ``other`` for the rest."""
+    """Scores windows of a text against the templates, with ``weights`` for common terms and ``other`` for the rest."""
 
     def __init__(self, weights: Mapping[str, float], other: float):
         self.weights, self.other = weights, other
         self.templates = []
-        self.telling: set[str] = set()
-        for name, text in TEMPLATES:
-            vector = {t: n * weights.get(t, other) for t, n in Counter(TERM.findall(text.lower())).items()}
-            length = math.sqrt(sum(w * w for w in vector.values()))
-            self.templates.append((name, {t: w / length for t, w in vector.items()}))
-            # Terms so light that a passage with only these cannot reach the least cosine are no reason to look.
-            light = 0.0
-            for term, weight in sorted(vector.items(), key=lambda i: i[1]):
-                light += (weight / length) ** 2
-                if light >= LEAST_COSINE**2:
-                    self.telling.add(term)
+        # For each template's rarest needed term, where in the template it stands.
+        self.anchors: dict[str, list[tuple[int, int]]] = {}
+        for number, (name, needed, text) in enumerate(TEMPLATES):
+            terms = _terms(text)
+            vector = self._vector(terms)
+            self.templates.append((name, frozenset(needed.split()), len(terms), vector))
+            anchor = max(needed.split(), key=lambda t: (self._weight(t), t))
+            for place in (i for i, t in enumerate(terms) if t == anchor):
+                self.anchors.setdefault(anchor, []).append((number, place))
+
+    def _weight(self, term: str) -> float:
+        return self.weights.get(term, self.other)
+
+    def _vector(self, terms: list[str]) -> dict[str, float]:
+        vector = {t: n * self._weight(t) for t, n in Counter(terms).items()}
+        length = math.sqrt(sum(w * w for w in vector.values()))
+        return {t: w / length for t, w in vector.items()}
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence whose template comes closest to some passage, and the cosine; none below the least."""
+        """The licence whose template comes closest to some window of its length, and the cosine; none below the least.
+
+        Windows run across line ends, since notices are wrapped. They are laid so that a template's rarest needed
+        term falls on its own place, and a few terms earlier and later for notices worded a little differently.
+        """
         name, high = None, LEAST_COSINE
         lowered = (text or "").lower()
-        if not any(t in lowered for t in self.telling):
+        if not any(t in lowered for t in self.anchors):
             return None, 0.0
-        for passage in PASSAGE.split(lowered):
-            terms = Counter(TERM.findall(passage))
-            if self.telling.isdisjoint(terms):
-                continue
-            vector = {t: n * self.weights.get(t, self.other) for t, n in terms.items()}
-            length = math.sqrt(sum(w * w for w in vector.values()))
-            for licence, template in self.templates:
-                cosine = sum(w * template.get(t, 0.0) for t, w in vector.items()) / length
-                if cosine > high:
-                    name, high = licence, cosine
-        return name, high if name else 0.0
+        terms = _terms(text)
+        for at, term in enumerate(terms):
+            for number, place in self.anchors.get(term, ()):
+                licence, needed, size, template = self.templates[number]
+                if not needed.issubset(terms[max(at - place - SLACK, 0) : at - place + size + SLACK]):
+                    continue
+                for start in range(at - place - SLACK, at - place + SLACK + 1):
+                    window = terms[max(start, 0) : max(start + size, 0)]
+                    if needed.issubset(window):
+                        cosine = sum(w * template.get(t, 0.0) for t, w in self._vector(window).items())
+                        # Of equally close ones the first counts.
+                        if cosine > high + 1e-9:
+                            name, high = licence, cosine
+        return name, min(high, 1.0) if name else 0.0
 
 
 def term_weights(files: DataFrame) -> tuple[dict[str, float], float]:
@@ -80,7 +100,7 @@ def term_weights(files: DataFrame) -> tuple[dict[str, float], float]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = Counter(t for text in batch["text"] for t in set(TERM.findall((text or "").lower())))
+            held = Counter(t for text in batch["text"] for t in set(_terms(text)))
             held[""] = len(batch)
             yield pd.DataFrame(list(held.items()), columns=["term", "files"])
 

@@ -158,6 +158,11 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def found_licence(text, common=()):
+    """The licence found in ``text`` where the terms in ``common`` are in every file and all others in few."""
+    return licenses.Matcher(dict.fromkeys(common, 1.0), 1 - np.log(licenses.RAREST)).best(text)[0]
+
+
 def test_ordinary_words_weigh_little_among_many_files(spark):
     texts = [("x/%d" % i, "this project is here and the source code of it") for i in range(3000)]
     notices = [("a", "This project is licensed under the Apache License, Version 2.0"), ("b", "The source code here is released under the MIT License")]
@@ -165,6 +170,13 @@ def test_ordinary_words_weigh_little_among_many_files(spark):
     assert found == {"a": "Apache-2.0", "b": "MIT"}
 
 
+@pytest.mark.parametrize("sign", ["# ", " * ", "// ", "REM ", "dnl "])
+def test_wrapped_notices_are_found(sign):
+    lines = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+             "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    assert found_licence("int x;\n" + "".join(f"{sign}{line}\n" for line in lines) + "int y;") == "GPL-3.0"
+
+
 @pytest.mark.parametrize("job", [similar.similar_groups, repeats.remove_repeats])
 def test_empty_tables(docs, job):
     assert job(docs.where("false")).count() == 0
