@@ -21,17 +21,51 @@ from bellgrid.llm.storage import written
 TEMPLATES = (
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "apache 2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "apache 2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "mit", "Released under the MIT License"),
+    ("MIT", "mit", "Licensed under the MIT License"),
     ("MIT", "hereby charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "gnu general 3", "Licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "gnu general 3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "cc by-nc 4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "attribution-noncommercial 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("ISC", "isc", "Licensed under the ISC License"),
+    ("ISC", "fee hereby", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "bsd 2-clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "bsd 3-clause", "Licensed under the BSD 3-Clause License"),
+    # With two clauses the disclaimer follows at once; with three the names come first.
+    ("BSD-2-Clause", "distribution holders", "in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors"),
+    ("BSD-3-Clause", "endorse neither", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("MPL-2.0", "mozilla 2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-2.0", "eclipse 2.0", "Licensed under the Eclipse Public License, Version 2.0"),
+    *(
+        (f"{short}-{version}", f"{family.lower()} general {number}", notice.format(family=family, number=number))
+        for short, family, number, version in (
+            ("GPL", "GNU", "2", "2.0"), ("GPL", "GNU", "3", "3.0"), ("GPL", "GNU", "2.0", "2.0"), ("GPL", "GNU", "3.0", "3.0"), ("LGPL", "GNU Library", "2", "2.0"), ("LGPL", "GNU Lesser", "2.1", "2.1"),
+            ("LGPL", "GNU Lesser", "3", "3.0"), ("AGPL", "GNU Affero", "3", "3.0"))
+        for notice in (
+            "Licensed under the {family} General Public License, version {number}",
+            "{family} General Public License Version {number}",
+            "you can redistribute it and/or modify it under the terms of the {family} General Public License as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+        )
+    ),
+    *(
+        (f"CC-{kind}-{version}", f"{mark} {version}", notice.format(kind=kind, name=name, version=version))
+        for kind, name in (
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+        for version in ("3.0", "4.0")
+        for mark, notice in (
+            (f"cc {kind.lower()}", "Licensed under CC {kind} {version}"),
+            (name.lower(), "Creative Commons {name} {version} International"),
+            (name.lower(), "This work is licensed under a Creative Commons {name} {version} International License"))
+    ),
+    ("CC0-1.0", "cc0 1.0", "Licensed under CC0 1.0"),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
 )
 LEAST_COSINE = 0.7
 # How many terms a window may be moved from where a template's term falls on its own place.
 SLACK = 3
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
+# Files by these names hold a licence even if it is none of the templates'.
+WHOLE_LICENCE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
 
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 # Comment signs that are words; all others are no terms anyway.
@@ -118,10 +152,12 @@ def _directory(path: Column) -> Column:
 
 
 def scan(files: DataFrame) -> DataFrame:
-    """Add ``own_license``, ``cosine``, ``license`` and ``license_path`` to ``files`` (``path, text``).
+    """Add ``own_license``, ``cosine``, ``license``, ``license_path`` and ``unknown_license_path`` to ``files`` (``path, text``).
 
     A file's own notice counts first. Otherwise it takes the licence of the nearest directory above (or its own)
-    with a licence file that has a notice; of several there, the closest match, then the first path. Null and
+    with a licence file that has a notice; of several there, the closest match, then the first path. If the nearest
+    licence file has a text that no template matches, the licence is unknown: ``license`` stays null, whatever the
+    directories farther up grant, and ``unknown_license_path`` names that file. Null and
     empty texts have no notice; null paths inherit nothing. Equal rows get equal answers. The text is dropped;
     other columns pass through, but for any named like the new ones.
     """
@@ -133,12 +169,13 @@ def scan(files: DataFrame) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([matcher.best(t) for t in texts], columns=["own_license", "cosine"])
 
+    file_name = F.regexp_extract("path", r"([^/]*)$", 1)
     scanned = written(
-        files.withColumn("_match", match("text")).drop("text").withColumns({
+        files.withColumn("_match", match("text")).withColumns({
             "own_license": F.col("_match.own_license"), "cosine": F.col("_match.cosine"), "_directory": _directory(F.col("path")),
-        }).drop("_match"), "license-scan")
-    is_licence = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE)
-    granted = scanned.where(is_licence & F.col("own_license").isNotNull()).groupBy(F.col("_directory").alias("_above")).agg(
+            "_unknown": F.col("_match.own_license").isNull() & file_name.rlike(WHOLE_LICENCE) & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)),
+        }).drop("_match", "text"), "license-scan")
+    granted = scanned.where(file_name.rlike(LICENCE_FILE) & (F.col("own_license").isNotNull() | F.col("_unknown"))).groupBy(F.col("_directory").alias("_above")).agg(
         F.min_by(F.struct(F.col("own_license").alias("license"), F.col("path").alias("license_path")),
                  F.struct(-F.col("cosine"), "path")).alias("_granted"))
     # Each directory once, with all directories above it.
@@ -152,5 +189,6 @@ def scan(files: DataFrame) -> DataFrame:
     own = F.col("own_license").isNotNull()
     return scanned.join(inherited, "_directory", "left").withColumns({
         "license": F.when(own, F.col("own_license")).otherwise(F.col("_granted.license")),
-        "license_path": F.when(own, F.col("path")).otherwise(F.col("_granted.license_path")),
-    }).drop("_directory", "_granted")
+        "license_path": F.when(own, F.col("path")).when(F.col("_granted.license").isNotNull(), F.col("_granted.license_path")),
+        "unknown_license_path": F.when(~own & F.col("_granted.license").isNull(), F.col("_granted.license_path")),
+    }).drop("_directory", "_granted", "_unknown")

@@ -177,6 +177,30 @@ def test_wrapped_notices_are_found(sign):
     assert found_licence("int x;\n" + "".join(f"{sign}{line}\n" for line in lines) + "int y;") == "GPL-3.0"
 
 
+@pytest.mark.parametrize("text,licence", [
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"), ("Licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("Licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"), ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
+    ("Licensed under the ISC License", "ISC"), ("Licensed under the Made-Up License, Version 2.0", None)])
+def test_related_licences_are_told_apart(text, licence):
+    assert found_licence(text, ["the", "under"]) == licence
+
+
+def test_bsd_licences_are_told_apart():
+    binary = "in the documentation and/or other materials provided with the distribution.\n"
+    names = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived\n"
+             "from this software without specific prior written permission.\n")
+    disclaimer = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    assert (found_licence(binary + disclaimer), found_licence(binary + names + disclaimer)) == ("BSD-2-Clause", "BSD-3-Clause")
+
+
+def test_an_unknown_licence_file_stops_inheritance(spark):
+    files = spark.createDataFrame([
+        ("a/LICENSE", "Released under the MIT License"), ("a/b/LICENSE", "Do as you like."), ("a/b/c/x.py", "x"), ("a/d/LICENSE", ""), ("a/d/y.py", "y")],
+        "path string, text string")
+    found = {r["path"]: (r["license"], r["license_path"], r["unknown_license_path"]) for r in licenses.scan(files).collect()}
+    assert found["a/b/c/x.py"] == (None, None, "a/b/LICENSE") and found["a/d/y.py"] == ("MIT", "a/LICENSE", None)
+
+
 @pytest.mark.parametrize("job", [similar.similar_groups, repeats.remove_repeats])
 def test_empty_tables(docs, job):
     assert job(docs.where("false")).count() == 0
