@@ -21,10 +21,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of nearly equal documents keep the one with the smallest id."""
+    """Of each group of nearly equal documents keep the one with the smallest id, and of rows that repeat an id one."""
     groups = similar.similar_groups(docs)
     others = written(groups.where("component_id != doc_id").select("doc_id").distinct(), "similar-others")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Rows without an id are not repeats of each other.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    left = docs.join(others, "doc_id", "left_anti").withColumn("_own", own)
+    return left.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
