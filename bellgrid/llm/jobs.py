@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgrid.llm import metric_search, mixing, packing, quality_classifier, quality_rules, repeats, sharding, similar
+from bellgrid.llm import (
+    lexical, metric_search, mixing, negatives, packing, quality_classifier, quality_rules, repeats, sharding, similar, warc)
 from bellgrid.llm.storage import documents
+from bellgrid.session import new_output_dir
 
 
 def tokenizer_file() -> str:
@@ -67,3 +69,24 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return metric_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back: each record's type, payload size and digest, and what it refers to."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select(
+        F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
+    archives = new_output_dir(spark, "web-archives")
+    warc.write_archives(pages, archives)
+    return warc.read_archives(spark, archives).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has its label moved by one, as mislabelled rows would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0, label)
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return lexical.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
