@@ -24,6 +24,8 @@ from bellgrid.llm.storage import written
 GROUP = 8
 BLOCK_ANCHORS = 8192
 ROWS_AT_A_TIME = 4096
+# Where more than this share of the pairs is left, scoring all takes less time and memory than picking them out.
+MANY = 0.02
 # Thresholds, as shares of the longest possible score, before the last one takes every row.
 SHARES = (0.7, 0.5, 0.3)
 FOUND = "anchor_id bigint, window int, vec_id bigint, score bigint"
@@ -68,7 +70,10 @@ class Index:
         return query, order[place]
 
     def score(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", queries[:, self.dims][query], self.vectors[row])
+        queries = queries[:, self.dims]
+        if len(query) > MANY * len(queries) * len(self.vectors):
+            return (queries @ self.vectors.T)[query, row]
+        return np.einsum("ij,ij->i", queries[query], self.vectors[row])
 
 
 class Windows:
