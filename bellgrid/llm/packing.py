@@ -1,9 +1,9 @@
 """Pack tokenized documents into fixed-length training sequences by hierarchical best-fit.
 
 Tasks first pack what they hold: each item, largest first, goes into the fullest sequence that still takes
-it. Nearly full sequences are done. The others become items themselves and are merged, in fewer and fewer
-tasks, by the same best-fit rule. Only lengths and references move; a task holds a bounded number of items.
-Once every piece has its place, the token ids are joined back and the sequences are filled.
+it, and is written there with its token ids. Nearly full sequences are done. The others become items themselves and
+are merged, in fewer and fewer tasks, by the same best-fit rule. Only their lengths and references move; a task holds a
+bounded number of items. Once each has its place, the token ids of these few are joined.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,12 @@ FULL = 0.995
 # Items that one task merges; a merge that saves less than this share of its items is the last.
 ITEMS_PER_TASK = 50_000
 LEAST_GAIN = 0.02
+# Tokens whose ids a task holds at a time.
+TOKENS_PER_TASK = 12_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint"
 IDS, HALVES = ", ids binary", ", low binary, high binary"
+PARTS = f"length bigint, pieces array<struct<offset:bigint,doc_id:bigint,piece:int,start:bigint,length:bigint>>{HALVES}"
 
 
 def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END, halves: bool = False) -> DataFrame:
@@ -41,6 +45,11 @@ def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: in
     With ``halves`` the lower and upper 16 bits of the ids are columns of their own, ``low`` and ``high``, instead
     of ``ids``: the upper ones are nearly all zero, so files and shuffles of them compress to half the size.
     """
+    return documents.select("doc_id", "text").mapInArrow(_cut(tokenizer, length, end, halves), PIECES + (HALVES if halves else IDS))
+
+
+def _cut(tokenizer: str, length: int, end: int, halves: bool):
+    """The work of ``tokenize`` on the batches of a task."""
     names = ["doc_id", "piece", "start", "length", *(["low", "high"] if halves else ["ids"])]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * (len(names) - 4)]
     stop = np.array([end], "<u4").tobytes()
@@ -58,7 +67,7 @@ def tokenize(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: in
                     rows = [(*row[:4], *(half.tobytes() for half in np.frombuffer(row[4], "<u2").reshape(-1, 2).T)) for row in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECES + (HALVES if halves else IDS))
+    return cut
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +156,57 @@ def pack(items: DataFrame, size: str, capacity: int = LENGTH) -> DataFrame:
         *(F.col("_i.items")[name].alias(name) for name in names), "sequence_id", F.col("_i.offsets").alias("offset"))
 
 
+def _fill_locally(capacity: int):
+    """Packs the pieces that a task holds: rows of ``PARTS``, each a sequence so far, with its token ids in halves."""
+    def fill(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        sizes = rows.column("length").to_numpy()
+        bins, places = best_fit(sizes, capacity)
+        order = np.lexsort((places, bins))
+        rows, borders = rows.take(pa.array(order)), np.r_[0, np.cumsum(np.bincount(bins))].astype(np.int32)
+
+        def joined(half: pa.Array) -> pa.Array:
+            # The pieces of a bin lie one after the other, so only the borders between values change.
+            ends = np.frombuffer(half.buffers()[1], np.int32)[half.offset : half.offset + len(half) + 1][borders]
+            return pa.BinaryArray.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(ends.tobytes()), half.buffers()[2]])
+
+        names = ["doc_id", "piece", "start", "length"]
+        pieces = pa.StructArray.from_arrays([pa.array(places[order]), *map(rows.column, names)], names=["offset", *names])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.bincount(bins, sizes).astype(np.int64)), pa.ListArray.from_arrays(pa.array(borders), pieces),
+             joined(rows.column("low")), joined(rows.column("high"))], names=["length", "pieces", "low", "high"])
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, items, size = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            items += batch.num_rows
+            size += pc.sum(batch.column("length")).as_py() or 0
+            if items >= ITEMS_PER_TASK or size >= TOKENS_PER_TASK:
+                yield fill(held)
+                held, items, size = [], 0, 0
+        if items:
+            yield fill(held)
+
+    return pack_batches
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """Every document's pieces with their place in the packed sequences, and their ids in halves (see ``tokenize``).
+    """All documents packed into sequences of at most ``length`` tokens, as the parts that make up each sequence.
 
-    Repeated rows are packed each: every piece is written with a number of its own, by which its ids are found.
+    Tasks pack and fill what they hold, so a token is written once. Parts that fill a sequence are ``whole``. Only the
+    others are merged, by their lengths, and get their ``offset`` in a sequence that they share. A part lists its
+    ``pieces`` with their places inside it and holds their ids in halves (see ``tokenize``). Repeated rows are packed each.
     """
-    pieces = written(tokenize(documents, tokenizer, length, halves=True).withColumn("_piece", F.monotonically_increasing_id()), "packing-pieces")
-    places = pack(pieces.select("_piece", "length"), "length", length)
-    return pieces.join(places.drop("length"), "_piece").drop("_piece")
+    cut, fill = _cut(tokenizer, length, END, halves=True), _fill_locally(length)
+    parts = written(
+        documents.select("doc_id", "text").mapInArrow(lambda batches: fill(cut(batches)), PARTS)
+        .withColumn("_part", F.monotonically_increasing_id()), "packed-parts")
+    whole = F.col("length") >= FULL * length
+    places = pack(parts.where(~whole).select("_part", "length"), "length", length).drop("length")
+    shared = parts.where(~whole).join(places, "_part").withColumn("sequence_id", 2 * F.col("sequence_id") + 1)
+    ready = parts.where(whole).withColumns({"sequence_id": 2 * F.col("_part"), "offset": F.lit(0).cast("long")})
+    return ready.withColumn("whole", F.lit(True)).unionByName(shared.withColumn("whole", F.lit(False))).drop("_part")
 
 
 @F.pandas_udf(T.BinaryType())
@@ -168,10 +220,11 @@ def fill_sequences(packed: DataFrame) -> DataFrame:
     ``ids`` are the sequence's token ids without gaps (little-endian unsigned 32-bit). ``pieces`` tells, in the
     same order, which part of which document (``doc_id, piece, start, length``) begins at which ``offset``.
     """
-    piece = F.struct("offset", "doc_id", "piece", "start", "length")
-    filled = packed.groupBy("sequence_id").agg(
+    moved = F.transform("pieces", lambda p: p.withField("offset", p["offset"] + F.col("offset")))
+    merged = packed.where(~F.col("whole")).withColumn("pieces", moved).groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
-        F.array_sort(F.collect_list(piece)).alias("pieces"),
+        F.array_sort(F.flatten(F.collect_list("pieces"))).alias("pieces"),
         *(F.expr(f"listagg({half}) WITHIN GROUP (ORDER BY offset)").alias(half) for half in ("low", "high")),
     )
+    filled = packed.where("whole").select(merged.columns).unionByName(merged)
     return filled.select("sequence_id", "length", "pieces", _whole("low", "high").alias("ids"))

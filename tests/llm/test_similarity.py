@@ -95,7 +95,7 @@ def test_packed_sequences_hold_every_token_once(docs):
             assert sum(ids[r["doc_id"]], []) == plain.encode(r["text"] or "", add_special_tokens=False).ids + [0]
             assert all(len(p) == 64 for p in ids[r["doc_id"]][:-1])
     packed = packing.pack_documents(more, path, length=64).toPandas()
-    assert len(packed) == pieces.count()
+    assert packed["pieces"].map(len).sum() == pieces.count()
     for _, rows in packed.sort_values("offset").groupby("sequence_id"):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()][:-1] and rows["length"].sum() <= 64
     assert packed["sequence_id"].nunique() <= 1.03 * packed["length"].sum() / 64 + 1
