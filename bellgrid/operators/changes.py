@@ -325,20 +325,25 @@ def _stamp(rows: DataFrame, table: DataFrame, now: dt.datetime) -> DataFrame:
 # ---------------------------------------------------------------- leave requests
 
 
-def submit_absences(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """New leave requests, always pending. A teacher files for themselves; students are refused."""
+def leave_calls(staged: DataFrame) -> DataFrame:
+    """Submitted leave requests; a teacher's own reference takes the place of the teacher that the body names."""
     calls = access.allowed_column(calls_of(staged, "absences", "insert"))
     own_ref = F.when(
         F.col("actor_ref_id").isNotNull() & (F.col("actor_ref_id") != 0), F.col("actor_ref_id").cast("string")
     )
     adjusted = F.when(
-        F.col("actor_role") == model.ROLES[2],
+        F.col("actor_role") == access.T,
         F.map_concat(
             F.map_filter("fields", lambda k, v: k != "enseignant_id"),
             F.map_filter(F.create_map(F.lit("enseignant_id"), own_ref), lambda k, v: v.isNotNull()),
         ),
     ).otherwise(F.col("fields"))
-    calls = calls.withColumn("fields", adjusted)
+    return calls.withColumn("fields", adjusted)
+
+
+def submit_absences(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """New leave requests, always pending. A teacher files for themselves; students are refused."""
+    calls = leave_calls(staged)
     checked = quality.validate_absences(calls).select("seq", "valid")
     calls = calls.join(checked, "seq").withColumn("_tid", parse.to_int(field("enseignant_id")))
     teachers = snap.teachers.select(F.col("id").alias("_tid")).withColumn("_tok", F.lit(True))
@@ -585,7 +590,7 @@ def insert_catalog_rows(snap: Snapshot, staged: DataFrame, now: dt.datetime) ->
         if new_programs is not None:
             programs = programs.select("id").unionByName(new_programs.select("id"))
         checked = _validate(resource, calls, snap, table, programs)
-        calls = calls.join(checked, "seq")
+        calls = calls.join(checked, "seq").withColumn("valid", F.col("valid") & quality.storable(resource))
         if resource in ("classes", "subjects"):
             calls = _parents_ok(calls, snap.replace(programs=programs))
             if new_programs is not None:
@@ -646,7 +651,7 @@ def replace_catalog_rows(snap: Snapshot, staged: DataFrame, now: dt.datetime) ->
         ).distinct()
         still = table.join(targets, "id", "left_anti")
         checked = _validate(resource, calls, snap, still, snap.programs)
-        calls = calls.join(checked, "seq")
+        calls = calls.join(checked, "seq").withColumn("valid", F.col("valid") & quality.storable(resource))
         if resource in ("classes", "subjects"):
             calls = _parents_ok(calls, snap)
             ok = F.col("valid") & F.col("_parents_ok")

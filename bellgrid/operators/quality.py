@@ -7,6 +7,7 @@ of failing body keys. Every rule sees the raw text; nothing here raises on bad i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -353,8 +354,15 @@ def catalog_values(resource: str) -> list[Column]:
     raise ValueError(f"unknown resource {resource}")
 
 
+def storable(resource: str) -> Column:
+    """Whether a valid call's values fit their columns: a number too large for its column would leave it null."""
+    values = dict(zip(CATALOG_COLUMNS[resource], catalog_values(resource)))
+    required = [value.isNotNull() for name, value in values.items() if name not in model.NULLABLE[resource]]
+    return reduce(Column.__and__, required)
+
+
 def normalize_catalog(staged: DataFrame, snap) -> DataFrame:
-    """Stored form of every valid program, class, subject, room, account and absence call.
+    """Stored form of every valid program, class, subject, room, account and absence call that can be stored.
 
     One row per call: ``seq, resource`` and ``values``, a map from stored column to its text.
     """
@@ -370,7 +378,7 @@ def normalize_catalog(staged: DataFrame, snap) -> DataFrame:
     for resource, validator in validators.items():
         valid = validator().where("valid").select("seq")
         actions = ("insert",) if resource in ("absences", "accounts") else ("insert", "replace")
-        calls = calls_of(staged, resource, *actions).join(valid, "seq", "left_semi")
+        calls = calls_of(staged, resource, *actions).join(valid, "seq", "left_semi").where(storable(resource))
         values = catalog_values(resource)
         names = CATALOG_COLUMNS[resource]
         as_map = F.create_map(*[x for n, c in zip(names, values) for x in (F.lit(n), c.cast("string"))])

@@ -25,13 +25,23 @@ def _reject_constant(name: str):
 
 
 def _as_text(value) -> str:
+    """The JSON text of a value, numbers as they were written; nesting may be as deep as the parser takes."""
     if isinstance(value, str):
         return value
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    out, left = [], [value]
+    while left:
+        value = left.pop()
+        if isinstance(value, _Raw):
+            out.append(value.text)
+        elif isinstance(value, dict):
+            items = [part for key, item in value.items() for part in (_Raw(","), _Raw(json.dumps(key, ensure_ascii=False) + ":"), item)]
+            left += [_Raw("}"), *reversed(items[1:]), _Raw("{")]
+        elif isinstance(value, list):
+            items = [part for item in value for part in (_Raw(","), item)]
+            left += [_Raw("]"), *reversed(items[1:]), _Raw("[")]
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def _encodable(text: str) -> str:
@@ -55,7 +65,7 @@ def parse_fields(body: str | None) -> tuple[bool, list[str], list[str], list[str
     if not isinstance(parsed, dict):
         return False, [], [], []
     fields = {
-        _encodable(key): (_encodable(value.text if isinstance(value, _Raw) else _as_text(_plain(value))), isinstance(value, str))
+        _encodable(key): (_encodable(_as_text(value)), isinstance(value, str))
         for key, value in parsed.items() if value is not None
     }
     return True, list(fields), [text for text, _ in fields.values()], [key for key, (_, is_text) in fields.items() if is_text]
@@ -67,7 +77,7 @@ def parse_body(body: str | None) -> tuple[bool, list[str], list[str]]:
 
 
 class _Raw:
-    """A JSON number kept as written."""
+    """A piece of JSON text, such as a number as it was written."""
 
     __slots__ = ("text",)
 
@@ -75,16 +85,6 @@ class _Raw:
         self.text = text
 
 
-def _plain(value):
-    if isinstance(value, _Raw):
-        return json.loads(value.text)
-    if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
-
-
 _PARSED = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("keys", T.ArrayType(T.StringType())),

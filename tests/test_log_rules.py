@@ -78,3 +78,23 @@ def test_snapshot_keeps_its_order_and_the_violation_report_is_written(spark, tmp
     assert [r["id"] for r in spark.read.parquet(f"{version}/slots.parquet").collect()] == [1, 2]
     report = jobs.validate_snapshot(spark, folder)
     assert report.count() and "violations" in report.inputFiles()[0]
+
+
+def test_nested_values_of_any_size_are_staged(spark):
+    deep = "[" * 900 + "]" * 900
+    folder = make_folder(spark, [call(1, "rooms", "insert", '{"x": [%s], "y": {"é": [1.50, true, null, "a\\"b"]}}' % ("1" * 5000)), call(2, "rooms", "insert", '{"x": %s}' % deep)])
+    rows = {r["seq"]: r for r in change_jobs.ingest_requests(spark, folder).collect()}
+    assert rows[1]["fields"] == {"x": "[" + "1" * 5000 + "]", "y": '{"é":[1.50,true,null,"a\\"b"]}'}
+    assert rows[2]["fields"] == {"x": deep}
+
+
+@pytest.mark.parametrize("resource,body", [
+    ("rooms", {"code": "N1", "type_salle": "TD", "capacite": 3_000_000_000}),
+    ("classes", {"nom": "N", "filiere_id": 1, "effectif": 3_000_000_000}),
+    ("subjects", {"code": "N1", "intitule": "N", "type_cours": "CM", "volume_h": 3_000_000_000, "filiere_id": 1}),
+])
+def test_numbers_that_do_not_fit_their_column_are_refused(spark, resource, body):
+    folder = make_folder(spark, [call(1, resource, "insert", body), call(2, resource, "replace", body, target_id=1)])
+    for job in (change_jobs.insert_catalog_rows, change_jobs.replace_catalog_rows):
+        assert [r["outcome"] for r in job(spark, folder).collect()] == ["invalid"]
+    assert jobs.normalize_catalog(spark, folder).count() == 0
