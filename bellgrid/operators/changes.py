@@ -325,25 +325,23 @@ def _stamp(rows: DataFrame, table: DataFrame, now: dt.datetime) -> DataFrame:
 # ---------------------------------------------------------------- leave requests
 
 
-def leave_calls(staged: DataFrame) -> DataFrame:
-    """Submitted leave requests; a teacher's own reference takes the place of the teacher that the body names."""
-    calls = access.allowed_column(calls_of(staged, "absences", "insert"))
+def leave_fields() -> Column:
+    """The body of a leave request; a teacher's own reference takes the place of the teacher that the body names."""
     own_ref = F.when(
         F.col("actor_ref_id").isNotNull() & (F.col("actor_ref_id") != 0), F.col("actor_ref_id").cast("string")
     )
-    adjusted = F.when(
+    return F.when(
         F.col("actor_role") == access.T,
         F.map_concat(
             F.map_filter("fields", lambda k, v: k != "enseignant_id"),
             F.map_filter(F.create_map(F.lit("enseignant_id"), own_ref), lambda k, v: v.isNotNull()),
         ),
     ).otherwise(F.col("fields"))
-    return calls.withColumn("fields", adjusted)
 
 
 def submit_absences(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """New leave requests, always pending. A teacher files for themselves; students are refused."""
-    calls = leave_calls(staged)
+    calls = access.allowed_column(calls_of(staged, "absences", "insert")).withColumn("fields", leave_fields())
     checked = quality.validate_absences(calls).select("seq", "valid")
     calls = calls.join(checked, "seq").withColumn("_tid", parse.to_int(field("enseignant_id")))
     teachers = snap.teachers.select(F.col("id").alias("_tid")).withColumn("_tok", F.lit(True))

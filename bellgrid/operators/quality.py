@@ -130,71 +130,90 @@ def validate_slots(staged: DataFrame) -> DataFrame:
     return _finish(slot_errors(calls))
 
 
-def validate_programs(staged: DataFrame, programs: DataFrame) -> DataFrame:
-    calls = calls_of(staged, "programs", "insert", "replace")
-    base = [
-        ("code", _required_text("code", 10)),
-        ("libelle", _required_text("libelle", 100)),
-        ("niveau", _not_in("niveau", model.LEVELS)),
-        ("couleur", ~_empty("couleur") & ~F.coalesce(field("couleur").rlike(r"^#[0-9A-Fa-f]{6}\z"), F.lit(False))),
-    ]
-    calls = key_taken(_with_errors(calls, base), programs, "code", "code", "_dup")
-    unique = F.when((F.size("errors") == 0) & F.col("_dup"), F.array(F.lit("code"))).otherwise(F.col("errors"))
+STAFF_NO_RE = r"^[Ee][Nn][Ss]-[0-9]{3,6}\z"
+
+
+def body_rules(resource: str) -> list[tuple[str, Column]]:
+    """The rules that a catalogue or account call's body must keep whatever is stored."""
+    if resource == "programs":
+        color_ok = F.coalesce(field("couleur").rlike(r"^#[0-9A-Fa-f]{6}\z"), F.lit(False))
+        return [
+            ("code", _required_text("code", 10)),
+            ("libelle", _required_text("libelle", 100)),
+            ("niveau", _not_in("niveau", model.LEVELS)),
+            ("couleur", ~_empty("couleur") & ~color_ok),
+        ]
+    if resource == "classes":
+        return [
+            ("nom", _required_text("nom", 50)),
+            ("filiere_id", _required_int("filiere_id")),
+            ("effectif", ~_missing("effectif") & (_int("effectif").isNull() | (_int("effectif") < 0))),
+        ]
+    if resource == "subjects":
+        return [
+            ("code", _required_text("code", 10)),
+            ("intitule", _required_text("intitule", 100)),
+            ("volume_h", _required_int("volume_h", minimum=1)),
+            ("type_cours", _not_in("type_cours", model.COURSE_TYPES)),
+            ("filiere_id", _required_int("filiere_id")),
+        ]
+    if resource == "teachers":
+        return [
+            ("matricule", ~F.coalesce(field("matricule").rlike(STAFF_NO_RE), F.lit(False))),
+            ("nom", _required_text("nom", 50)),
+            ("prenom", _required_text("prenom", 50)),
+            ("email", ~parse.is_email(field("email"))),
+            ("statut", _not_in("statut", model.TEACHER_STATUSES)),
+        ]
+    if resource == "rooms":
+        return [
+            ("code", _required_text("code", 15)),
+            ("type_salle", _not_in("type_salle", model.ROOM_TYPES)),
+            ("capacite", _required_int("capacite", minimum=1)),
+        ]
+    if resource == "accounts":
+        return [
+            ("nom", _empty("nom")),
+            ("prenom", _empty("prenom")),
+            ("email", ~parse.is_email(field("email"))),
+            ("role", _not_in("role", model.ROLES)),
+        ]
+    raise ValueError(f"unknown resource {resource}")
+
+
+def _unless_taken(calls: DataFrame, stored: DataFrame, resource: str, key: str) -> DataFrame:
+    """Body rules first; the unique key is looked up only where all of them hold."""
+    calls = key_taken(_with_errors(calls, body_rules(resource)), stored, key, key, "_dup")
+    unique = F.when((F.size("errors") == 0) & F.col("_dup"), F.array(F.lit(key))).otherwise(F.col("errors"))
     return _finish(calls.withColumn("errors", unique))
 
 
+def validate_programs(staged: DataFrame, programs: DataFrame) -> DataFrame:
+    return _unless_taken(calls_of(staged, "programs", "insert", "replace"), programs, "programs", "code")
+
+
 def validate_classes(staged: DataFrame, programs: DataFrame) -> DataFrame:
     calls = parent_exists(calls_of(staged, "classes", "insert", "replace"), programs, "filiere_id", "_parent")
-    rules = [
-        ("nom", _required_text("nom", 50)),
-        ("filiere_id", _required_int("filiere_id") | ~F.col("_parent")),
-        ("effectif", ~_missing("effectif") & (_int("effectif").isNull() | (_int("effectif") < 0))),
-    ]
-    return _finish(_with_errors(calls, rules))
+    return _finish(_with_errors(calls, [*body_rules("classes"), ("filiere_id", ~F.col("_parent"))]))
 
 
 def validate_subjects(staged: DataFrame, subjects: DataFrame, programs: DataFrame) -> DataFrame:
     calls = parent_exists(calls_of(staged, "subjects", "insert", "replace"), programs, "filiere_id", "_parent")
     calls = key_taken(calls, subjects, "code", "code", "_dup")
-    code_ok = ~_required_text("code", 10)
-    rules = [
-        ("code", ~code_ok | F.col("_dup")),
-        ("intitule", _required_text("intitule", 100)),
-        ("volume_h", _required_int("volume_h", minimum=1)),
-        ("type_cours", _not_in("type_cours", model.COURSE_TYPES)),
-        ("filiere_id", _required_int("filiere_id") | ~F.col("_parent")),
-    ]
-    return _finish(_with_errors(calls, rules))
-
-
-STAFF_NO_RE = r"^[Ee][Nn][Ss]-[0-9]{3,6}\z"
+    return _finish(_with_errors(calls, [*body_rules("subjects"), ("code", F.col("_dup")), ("filiere_id", ~F.col("_parent"))]))
 
 
 def validate_teachers(staged: DataFrame, teachers: DataFrame) -> DataFrame:
     calls = calls_of(staged, "teachers", "insert", "replace")
     calls = key_taken(calls, teachers, "matricule", "staff_no", "_dup_staff")
     calls = key_taken(calls, teachers, "email", "email", "_dup_email")
-    staff_ok = F.coalesce(field("matricule").rlike(STAFF_NO_RE), F.lit(False))
-    email_ok = parse.is_email(field("email"))
-    rules = [
-        ("matricule", ~staff_ok | F.col("_dup_staff")),
-        ("nom", _required_text("nom", 50)),
-        ("prenom", _required_text("prenom", 50)),
-        ("email", ~email_ok | F.col("_dup_email")),
-        ("statut", _not_in("statut", model.TEACHER_STATUSES)),
-    ]
-    return _finish(_with_errors(calls, rules))
+    taken = [("matricule", F.col("_dup_staff")), ("email", F.col("_dup_email"))]
+    return _finish(_with_errors(calls, body_rules("teachers") + taken))
 
 
 def validate_rooms(staged: DataFrame, rooms: DataFrame) -> DataFrame:
     calls = key_taken(calls_of(staged, "rooms", "insert", "replace"), rooms, "code", "code", "_dup")
-    code_ok = ~_required_text("code", 15)
-    rules = [
-        ("code", ~code_ok | F.col("_dup")),
-        ("type_salle", _not_in("type_salle", model.ROOM_TYPES)),
-        ("capacite", _required_int("capacite", minimum=1)),
-    ]
-    return _finish(_with_errors(calls, rules))
+    return _finish(_with_errors(calls, [*body_rules("rooms"), ("code", F.col("_dup"))]))
 
 
 def absence_rules() -> list[tuple[str, Column]]:
@@ -214,16 +233,7 @@ def validate_absences(staged: DataFrame) -> DataFrame:
 
 
 def validate_accounts(staged: DataFrame, accounts: DataFrame) -> DataFrame:
-    calls = calls_of(staged, "accounts", "insert", "replace")
-    base = [
-        ("nom", _empty("nom")),
-        ("prenom", _empty("prenom")),
-        ("email", ~parse.is_email(field("email"))),
-        ("role", _not_in("role", model.ROLES)),
-    ]
-    calls = key_taken(_with_errors(calls, base), accounts, "email", "email", "_dup")
-    unique = F.when((F.size("errors") == 0) & F.col("_dup"), F.array(F.lit("email"))).otherwise(F.col("errors"))
-    return _finish(calls.withColumn("errors", unique))
+    return _unless_taken(calls_of(staged, "accounts", "insert", "replace"), accounts, "accounts", "email")
 
 
 # ---------------------------------------------------------------- normalizers

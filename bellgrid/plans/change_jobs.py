@@ -142,7 +142,11 @@ def export_timetable_json(spark: SparkSession, location: str) -> DataFrame:
 
 
 def apply_request_log(spark: SparkSession, location: str, chunks: int = 1) -> DataFrame:
-    return replay.replay_log(spark, location, new_output_dir(spark, "replay"), chunks=chunks)
+    """Replays the log, writes the tables as it leaves them, and returns every call's outcome."""
+    work = new_output_dir(spark, "replay")
+    outcomes = replay.replay_log(spark, location, work, chunks=chunks)
+    replay.publish(spark, location, work)
+    return outcomes
 
 
 def resume_request_log(spark: SparkSession, location: str, chunks: int = 2) -> DataFrame:
@@ -152,6 +156,18 @@ def resume_request_log(spark: SparkSession, location: str, chunks: int = 2) -> D
     return replay.replay_log(spark, location, work, chunks=chunks)
 
 
+def replay_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Every row of the snapshot that the log's replay added, changed or removed."""
+    work = new_output_dir(spark, "replay-changes")
+    replay.replay_log(spark, location, work, chunks=1)
+    return replay.changes_so_far(spark, location, work)
+
+
+def stale_claims(spark: SparkSession, location: str) -> DataFrame:
+    """Every call sent with rights that its account no longer had."""
+    return replay.stale_claims(spark, location)
+
+
 def stream_conflict_checks(spark: SparkSession, location: str) -> DataFrame:
     return streams.stream_conflict_checks(spark, location, new_output_dir(spark, "stream-checks"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid import model
-from bellgrid.operators import access, catalog, checks, conflicts, quality, schedule
+from bellgrid.operators import access, catalog, checks, conflicts, quality, schedule, sessions
 from bellgrid.operators import dashboard as dash
 from bellgrid.session import new_output_dir
 from bellgrid.sources.requests import staged_calls
@@ -351,3 +351,29 @@ def check_slot_conflicts(spark: SparkSession, location: str) -> DataFrame:
     calls, found = _clashes(spark, location)
     messages = conflicts.clash_messages(found).select("seq", "kind", "slot_id", "message")
     return conflicts.conflict_verdicts(calls.select("seq", "valid"), messages, RUN_TIME)
+
+
+# ---------------------------------------------------------------- dated sessions
+
+
+def weekly_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """How long each teacher, room and class is really booked in each week."""
+    return sessions.weekly_occupancy(_snap(spark, location).slots)
+
+
+def subject_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Planned and scheduled teaching time of every class and subject."""
+    snap = _snap(spark, location)
+    return sessions.subject_hours(snap.slots, snap.subjects)
+
+
+def room_alternatives(spark: SparkSession, location: str) -> DataFrame:
+    """A free room for every slot that is double-booked on its room."""
+    snap = _snap(spark, location)
+    return sessions.room_alternatives(snap.slots, snap.rooms, snap.classes)
+
+
+def cover_absences(spark: SparkSession, location: str) -> DataFrame:
+    """Sessions whose teacher is on approved leave, and a colleague who could take each."""
+    snap = _snap(spark, location)
+    return sessions.cover_absences(snap.slots, snap.absences, snap.teachers)

@@ -1,18 +1,12 @@
 """Replaying the request log onto the snapshot, in resumable chunks or from a stream.
 
-The log is cut into consecutive ``seq`` ranges. Each chunk's calls are applied to the current
-snapshot, family by family (see :data:`PHASES`), and the next snapshot is written as a new
-committed version together with the chunk's outcomes and the last ``seq`` it covers. A restart
-reads the newest committed version and continues after its last ``seq``: nothing is lost, and
-nothing is applied twice, because a chunk's outcomes and its snapshot commit together.
-
-Within one family, a chunk gives exactly the one-by-one result. Across families within a chunk,
-calls are applied in the phase order below (catalogue first, deletes last); smaller chunks bring
-the replay closer to strict arrival order across families. Sign-ins and conflict checks change nothing;
-they are answered from the state after the chunk's changes to accounts and bookings.
-
-A version also records the largest id that each table ever had, so the id of a deleted row is never given
-to another one.
+Calls are settled in ``seq`` order across all tables (:mod:`bellgrid.operators.arrival`), so the result does not
+depend on how the log is cut. Each chunk commits one version: all rows that differ from the first snapshot so far, the
+chunk's outcomes, and how far it got. These grow with the log, not with the snapshot. A restart reads the newest
+committed version and goes on after it, so no call is lost or applied twice. The tables themselves are written once, at
+the end.
+
+A version also records the largest id that each table ever had, so the id of a deleted row is never given to another one.
 """
 
 from __future__ import annotations
@@ -25,145 +19,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid import model
-from bellgrid.operators import access, changes, checks, conflicts
+from bellgrid.operators import access, arrival
+from bellgrid.operators.diff import table_diff
+from bellgrid.operators.rounds import _stable
 from bellgrid.sources.requests import staged_calls
-from bellgrid.sources.snapshot import (
-    Snapshot, committed_versions, read_requests, read_snapshot, table_path, write_snapshot,
-)
+from bellgrid.sources.snapshot import Snapshot, commit_version, committed_versions, read_requests, read_snapshot, table_path, write_snapshot
 
-OUTCOME_COLUMNS = ["seq", "resource", "action", "outcome", "id"]
+OUTCOMES = "seq bigint, resource string, action string, outcome string, id bigint"
 
 
-def _tagged(outcomes: DataFrame, resource: str | None, action: str) -> DataFrame:
-    res = F.col("resource") if resource is None else F.lit(resource)
-    return outcomes.select("seq", res.alias("resource"), F.lit(action).alias("action"), "outcome", "id")
+@dataclasses.dataclass(frozen=True)
+class State:
+    """Where a replay stands: the snapshot it began with, what changed since, and the largest ids so far."""
 
+    start: Snapshot
+    changes: DataFrame | None = None
+    last_ids: dict[str, int] = dataclasses.field(default_factory=dict)
 
-def _settle(snap: Snapshot, tables: dict[str, DataFrame]) -> Snapshot:
-    """Checkpoints the tables a phase changed, so later phases do not recompute earlier ones."""
-    return snap.replace(**{name: df.checkpoint(eager=True) for name, df in tables.items()})
+    @property
+    def current(self) -> Snapshot:
+        snap = self.start if self.changes is None else arrival.with_changes(self.start, self.changes)
+        return dataclasses.replace(snap, last_ids=self.last_ids)
 
 
-CATALOGUE = ("programs", "classes", "subjects", "teachers", "rooms", "accounts")
+def read_state(spark: SparkSession, location: str, work_root: str) -> State:
+    """The state after the last committed version under ``work_root``; at first, the snapshot at ``location``."""
+    start, versions = read_snapshot(spark, location), committed_versions(spark, work_root)
+    if not versions:
+        return State(start)
+    ids = spark.read.parquet(table_path(versions[-1], "last_ids")).collect()  # one row per table
+    return State(start, spark.read.parquet(table_path(versions[-1], "changes")), {r["table"]: r["last_id"] for r in ids})
 
 
-def apply_calls(snap: Snapshot, staged: DataFrame, now: dt.datetime) -> tuple[Snapshot, DataFrame]:
-    """Applies every call of ``staged`` to ``snap``, family by family. Returns the next snapshot and outcomes.
+def apply_calls(spark: SparkSession, state: State, staged: DataFrame, now: dt.datetime, work_root: str, **tables: DataFrame) -> None:
+    """Settle ``staged`` after all calls before it and commit the result, with ``tables`` in the same version.
 
     Besides the outcomes of changes, a sign-in is ``ok``, ``disabled``, ``unknown`` or ``invalid_email``, and a
     conflict check is ``free``, ``conflict`` or ``invalid``.
-
-    Families with no call in ``staged`` are skipped; which families are present is read from the
-    distinct (resource, action) pairs, a list bounded by the API's routes.
     """
-    staged = staged.checkpoint(eager=True)
-    present = {(r.resource, r.action) for r in staged.select("resource", "action").distinct().collect()}
-    outs: list[DataFrame] = []
-
-    def has(resources, action) -> bool:
-        return any((res, action) in present for res in resources)
-
-    def done(tables: dict[str, DataFrame], out: DataFrame, resource: str | None, action: str) -> None:
-        nonlocal snap
-        snap = _settle(snap, tables)
-        outs.append(_tagged(out, resource, action).checkpoint(eager=True))
-
-    if has(CATALOGUE, "insert"):
-        tables, out = changes.insert_catalog_rows(snap, staged, now)
-        done(tables, out, None, "insert")
-    if has(CATALOGUE, "replace"):
-        tables, out = changes.replace_catalog_rows(snap, staged, now)
-        done(tables, out, None, "replace")
-    if has(["slots"], "insert"):
-        slots, out = changes.book_slots(snap, staged, now)
-        done({"slots": slots}, out, "slots", "insert")
-    if has(["slots"], "replace"):
-        slots, out = changes.reschedule_slots(snap, staged, now)
-        done({"slots": slots}, out, "slots", "replace")
-    if has(["slots"], "status"):
-        slots, out = changes.set_slot_status(snap, staged, now)
-        done({"slots": slots}, out, "slots", "status")
-    if has(["absences"], "insert"):
-        absences, out = changes.submit_absences(snap, staged, now)
-        done({"absences": absences}, out, "absences", "insert")
-    if has(["absences"], "status"):
-        absences, out = changes.review_absences(snap, staged, now)
-        done({"absences": absences}, out, "absences", "status")
-    if has(["accounts"], "patch"):
-        accounts, out = changes.patch_accounts(snap, staged, now)
-        done({"accounts": accounts}, out, "accounts", "patch")
-    if has(["auth"], "login"):
-        logins = access.resolve_logins(staged, snap.accounts)
-        done({}, logins.select("seq", "outcome", F.col("account_id").alias("id")), "auth", "login")
-    if has(["slots"], "check"):
-        done({}, check_outcomes(snap, staged), "slots", "check")
-    if has(["slots", "absences"], "delete"):
-        slots, absences, out = changes.delete_rows(snap, staged)
-        done({"slots": slots, "absences": absences}, out, None, "delete")
-    if has(["programs", "classes", "subjects", "rooms"], "delete"):
-        tables, out = changes.delete_unreferenced(snap, staged)
-        done(tables, out, None, "delete")
-    if has(["teachers"], "delete"):
-        teachers, absences, out = changes.delete_teachers(snap, staged)
-        done({"teachers": teachers, "absences": absences}, out, "teachers", "delete")
-    if has(["accounts"], "delete"):
-        accounts, out = changes.delete_accounts(snap, staged)
-        done({"accounts": accounts}, out, "accounts", "delete")
-
-    if not outs:
-        schema = "seq bigint, resource string, action string, outcome string, id bigint"
-        return snap, staged.sparkSession.createDataFrame([], schema)
-    outcomes = outs[0]
-    for part in outs[1:]:
-        outcomes = outcomes.unionByName(part)
-    return snap, outcomes
-
-
-def check_outcomes(snap: Snapshot, staged: DataFrame) -> DataFrame:
-    """Whether each conflict check finds its place free: ``seq, outcome, id`` (no id)."""
-    calls = checks.check_calls(staged)
-    taken = conflicts.candidate_clashes(
-        calls.where("valid"), snap.slots, snap.classes, snap.subjects, snap.teachers, snap.rooms
-    ).select("seq").distinct().withColumn("_taken", F.lit(True))
-    outcome = F.when(~F.col("valid"), F.lit(changes.INVALID)).when(F.col("_taken"), F.lit(changes.CONFLICT)).otherwise(F.lit("free"))
-    return calls.join(taken, "seq", "left").select("seq", outcome.alias("outcome"), F.lit(None).cast("bigint").alias("id"))
-
-
-def commit(spark: SparkSession, before: Snapshot, after: Snapshot, outcomes: DataFrame, progress: DataFrame, work_root: str) -> str:
-    """Write the next version with its outcomes, its progress and the largest ids so far; returns its folder."""
-    tops = [before.table(t).agg(F.max("id").alias("last_id")).select(F.lit(t).alias("table"), "last_id") for t in model.SNAPSHOT_TABLES]
-    tops.append(outcomes.where((F.col("action") == "insert") & F.col("id").isNotNull()).select(F.col("resource").alias("table"), F.col("id").alias("last_id")))
-    if before.last_ids:
-        tops.append(spark.createDataFrame(list(before.last_ids.items()), "table string, last_id bigint"))
-    last_ids = reduce(DataFrame.unionByName, tops).groupBy("table").agg(F.max("last_id").alias("last_id")).where("last_id IS NOT NULL")
-    version, _ = write_snapshot(spark, after, work_root, {"outcomes": outcomes, "progress": progress, "last_ids": last_ids})
-    return version
-
-
-def read_committed(spark: SparkSession, version: str) -> Snapshot:
-    """The snapshot of a version that the replay wrote, with the largest ids so far."""
-    rows = spark.read.parquet(table_path(version, "last_ids")).collect()  # one row per table
-    return dataclasses.replace(read_snapshot(spark, version), last_ids={r["table"]: r["last_id"] for r in rows})
-
-
-PHASES = [
-    "catalogue inserts", "catalogue replacements", "slot bookings", "slot rebookings", "slot statuses",
-    "leave requests", "leave decisions", "account patches", "sign-ins", "conflict checks", "slot and leave deletes",
-    "catalogue deletes", "teacher deletes", "account deletes",
-]
-
-
-def _last_committed(spark: SparkSession, work_root: str) -> tuple[str | None, int | None]:
-    versions = committed_versions(spark, work_root)
-    if not versions:
-        return None, None
-    last = versions[-1]
-    progress = read_progress(spark, last)
-    return last, progress
-
-
-def read_progress(spark: SparkSession, version: str) -> int:
-    return int(spark.read.parquet(table_path(version, "progress")).first()["last_seq"])
+    snap, staged = state.current, _stable(staged)
+    calls, applied, tops = arrival.settle(snap, staged)
+    logins = arrival.sign_ins(staged, snap.accounts, applied).select(
+        "seq", F.lit("auth").alias("resource"), F.lit("login").alias("action"), "outcome", "id")
+    changes = _stable(arrival.changed_rows(snap, applied, now))
+    if state.changes is not None:
+        changes = changes.unionByName(state.changes.join(changes.select("table_name", "id"), ["table_name", "id"], "left_anti"))
+    new = applied.where("action = 'insert'").groupBy("resource").agg(F.max("id")).collect()  # one row per table
+    commit_version(spark, work_root, {
+        "changes": changes, "outcomes": arrival.outcomes(calls, applied).unionByName(logins), **tables,
+        "last_ids": spark.createDataFrame(list((tops | dict(map(tuple, new))).items()), "table string, last_id bigint")})
 
 
 def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int = 4,
@@ -175,32 +79,60 @@ def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int =
     every committed chunk so far.
     """
     requests = read_requests(spark, location)
-    bounds = requests.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if bounds["lo"] is None:
-        return outcomes_so_far(spark, work_root)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    version, done = _last_committed(spark, work_root)
-    snap = read_committed(spark, version) if version else read_snapshot(spark, location)
-    start = lo if done is None else done + 1
-    ran = 0
-    while start <= hi:
-        if stop_after is not None and ran >= stop_after:
-            break
-        end = min(hi, start + width - 1)
-        chunk = requests.where(F.col("seq").between(start, end))
-        staged = staged_calls(chunk)
-        snap_next, outcomes = apply_calls(snap, staged, now)
-        progress = spark.range(1).select(F.lit(end).cast("bigint").alias("last_seq"))
-        snap = read_committed(spark, commit(spark, snap, snap_next, outcomes, progress, work_root))
-        start = end + 1
-        ran += 1
+    low, high = requests.agg(F.min("seq"), F.max("seq")).first()
+    versions = committed_versions(spark, work_root)
+    if low is not None:
+        width = (high - low) // chunks + 1
+        start = int(spark.read.parquet(table_path(versions[-1], "progress")).first()["last_seq"]) + 1 if versions else low
+        ran = 0
+        while start <= high and ran != stop_after:
+            end = min(high, start + width - 1)
+            progress = spark.range(1).select(F.lit(end).cast("bigint").alias("last_seq"))
+            staged = staged_calls(requests.where(F.col("seq").between(start, end)))
+            apply_calls(spark, read_state(spark, location, work_root), staged, now, work_root, progress=progress)
+            start, ran = end + 1, ran + 1
     return outcomes_so_far(spark, work_root)
 
 
+def publish(spark: SparkSession, location: str, work_root: str) -> str:
+    """Write the tables as the replay leaves them, as a new version below ``work_root``; returns its folder."""
+    return write_snapshot(spark, read_state(spark, location, work_root).current, f"{work_root}/snapshot")[0]
+
+
+def changes_so_far(spark: SparkSession, location: str, work_root: str) -> DataFrame:
+    """``table_name, id, change, columns`` of every row that differs from the snapshot at ``location``.
+
+    Only rows that the replay wrote are compared, so the tables are read for those ids alone.
+    """
+    state, parts = read_state(spark, location, work_root), []
+    if state.changes is None:
+        return spark.createDataFrame([], "table_name string, id bigint, change string, columns array<string>")
+    for table in model.SNAPSHOT_TABLES:
+        mine = state.changes.where(F.col("table_name") == table)
+        before = state.start.table(table).join(mine.select("id"), "id", "left_semi")
+        diff = table_diff(before, mine.where(F.col(table).isNotNull()).select(f"{table}.*"))
+        parts.append(diff.select(F.lit(table).alias("table_name"), "id", "change", "columns"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stale_claims(spark: SparkSession, location: str) -> DataFrame:
+    """``seq, actor_id, reason, allowed`` of calls whose caller's claims did not fit the account at that moment.
+
+    Accounts depend on no other table, so only the calls that change accounts are settled.
+    """
+    snap, staged = read_snapshot(spark, location), _stable(staged_calls(read_requests(spark, location)))
+    _, applied, _ = arrival.settle(snap, staged.where("resource = 'accounts'"))
+    callers = access.allowed_column(staged.where("actor_id IS NOT NULL"))
+    states = arrival.account_states(callers.select(F.col("actor_id").alias("id"), "seq"), snap.accounts, applied)
+    reason = (
+        F.when(~F.coalesce("exists", F.lit(False)), "missing").when(~F.col("active"), "disabled")
+        .when(~F.col("role").eqNullSafe(F.col("actor_role")), "role")
+        .when(F.col("ref_id") != F.coalesce("actor_ref_id", F.lit(0)), "reference"))
+    return callers.join(states.drop("id"), "seq").select("seq", "actor_id", reason.alias("reason"), "allowed").where("reason IS NOT NULL")
+
+
 def outcomes_so_far(spark: SparkSession, work_root: str) -> DataFrame:
     versions = committed_versions(spark, work_root)
-    schema = "seq bigint, resource string, action string, outcome string, id bigint"
     if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[table_path(v, "outcomes") for v in versions])
+        return spark.createDataFrame([], OUTCOMES)
+    return spark.read.schema(OUTCOMES).parquet(*[table_path(v, "outcomes") for v in versions])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bellgrid import model
-from bellgrid.session import apply_settings
+from bellgrid.session import apply_settings, new_output_dir
 
 VERSION_PREFIX = "v-"
 COMMIT_MARKER = "_COMMITTED"
@@ -138,22 +138,32 @@ def current_version(spark: SparkSession, root: str) -> str:
     return versions[-1] if versions else root
 
 
-def write_snapshot(spark: SparkSession, snap: Snapshot, root: str,
-                   extra: dict[str, DataFrame] | None = None) -> tuple[str, DataFrame]:
-    """Write all eight tables as a new version under ``root``, then mark it committed.
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and return it as read back.
 
-    The new version goes to a folder that did not exist before, so nothing the plan still reads is
-    overwritten. ``extra`` tables (such as the outcomes that produced this version) are written
-    into the same version before the commit marker. Returns the version folder and the row counts
-    read back from it.
+    Repeated passes over a table stay cheap this way: a checkpoint would hand on all that the planner inferred about
+    the table's columns, which grows with every pass.
     """
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = f"{root.rstrip('/')}/{version}"
-    for table in model.SNAPSHOT_TABLES:
-        snap.table(table).write.mode("errorifexists").parquet(table_path(target, table))
-    for name, df in (extra or {}).items():
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def commit_version(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
+    """Write ``tables`` as a new version under ``root``, then mark it committed; returns its folder.
+
+    The folder did not exist before, so nothing that a plan still reads is overwritten.
+    """
+    target = f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(target, name))
     jvm, fs, marker = _hadoop_fs(spark, f"{target}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
+    return target
+
+
+def write_snapshot(spark: SparkSession, snap: Snapshot, root: str) -> tuple[str, DataFrame]:
+    """Write all eight tables as a new version; returns its folder and the row counts read back from it."""
+    target = commit_version(spark, root, {table: snap.table(table) for table in model.SNAPSHOT_TABLES})
     written = Snapshot(**{t: read_table(spark, target, t) for t in model.SNAPSHOT_TABLES})
     return target, row_counts(written)

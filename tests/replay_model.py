@@ -750,3 +750,87 @@ def duplicate_keys(folder: str):
                 if r["id"] != (c["target_id"] or 0) and fold(r[column]) == fold(v):
                     out.add((c["seq"], key, r["id"]))
     return out
+
+
+# ---------------------------------------------------------------- all kinds of calls together
+
+
+def replay(folder: str):
+    """``({seq: (outcome, id)}, {table: {id: row}})`` of the whole log, every call against what the earlier ones left."""
+    names = ["programs", "classes", "subjects", "teachers", "rooms", "accounts", "absences", "slots"]
+    rows = {t: {x["id"]: x for x in load(folder, t)} for t in names}
+    next_id = {t: max(rows[t], default=0) for t in names}
+    slot_parents = {"class_id": "classes", "subject_id": "subjects", "teacher_id": "teachers", "room_id": "rooms"}
+
+    def parents_there(t, values):
+        keys = slot_parents if t == "slots" else {"program_id": "programs"} if t in ("classes", "subjects") else {}
+        return all(values[c] in rows[parent] for c, parent in keys.items())
+
+    def add(t, values):
+        next_id[t] += 1
+        rows[t][next_id[t]] = dict(values, id=next_id[t])
+        return "applied", next_id[t]
+
+    def one(c):
+        t, action, target, f = c["resource"], c["action"], c["target_id"], dict(c["fields"])
+        if action == "login":
+            email = trim(f.get("email"))
+            if not is_email(email):
+                return "invalid_email", None
+            held = min((i for i, a in rows["accounts"].items() if fold(a["email"]) == fold(email)), default=None)
+            return ("unknown", None) if held is None else ("ok" if rows["accounts"][held]["active"] else "disabled", held)
+        if action == "check":
+            keys = ["classe_id", "enseignant_id", "salle_id", "jour", "heure_debut", "heure_fin", "semaine_debut", "semaine_fin"]
+            if any(empty(f.get(k)) for k in keys):
+                return "invalid", None
+            return ("conflict" if clashes(slot_values(dict(f, matiere_id="1")), rows["slots"], to_int(f.get("exclude_id"))) else "free"), None
+        new = None if action == "insert" else target
+        if not allowed(c) or (t, action, target) == ("accounts", "delete", 1):
+            return "forbidden", new
+        if action != "insert" and target in (None, 0):
+            return "invalid", target
+        if action == "status" and f.get("statut") not in (("planifie", "confirme", "annule") if t == "slots" else ("en_attente", "validee", "refusee")):
+            return "invalid", target
+        if action != "insert" and target not in rows[t]:
+            return "not_found", target
+        if action == "status":
+            rows[t][target] = dict(rows[t][target], status=f["statut"])
+        elif action == "patch":
+            if "actif" in f:
+                rows[t][target]["active"] = f["actif"] not in ("false", "0", "")
+            if f.get("role") in ("admin", "responsable", "enseignant", "etudiant"):
+                rows[t][target]["role"] = f["role"]
+        elif action == "delete":
+            used = any(s[c] == target for c, parent in slot_parents.items() if parent == t for s in rows["slots"].values())
+            used |= t == "programs" and any(x["program_id"] == target for k in ("classes", "subjects") for x in rows[k].values())
+            if used:
+                return "restricted", target
+            del rows[t][target]
+            if t == "teachers":
+                rows["absences"] = {i: a for i, a in rows["absences"].items() if a["teacher_id"] != target}
+        elif t == "absences":
+            if c["actor_role"] == "enseignant":
+                f["enseignant_id"] = str(c["actor_ref_id"] or "")
+            if absence_errors(f) or to_int(f["enseignant_id"]) not in rows["teachers"]:
+                return "invalid", None
+            return add(t, {"teacher_id": to_int(f["enseignant_id"]), "status": "en_attente"})
+        elif t == "slots":
+            if slot_errors(f) or not parents_there(t, slot_values(f)):
+                return "invalid", new
+            if clashes(slot_values(f), rows[t], new):
+                return "conflict", new
+            if action == "insert":
+                return add(t, slot_values(f))
+            rows[t][target] = dict(rows[t][target], **slot_values(f))
+        else:
+            if catalog_errors(t, f, rows[t], set(rows["programs"]), own_id=new):
+                return "invalid", new
+            values = stored_keys(t, f) | ({"program_id": to_int(f["filiere_id"])} if "filiere_id" in f else {})
+            if t == "accounts":
+                values |= {"active": True, "role": f["role"]}
+            if action == "insert":
+                return add(t, values)
+            rows[t][target] = dict(rows[t][target], **values)
+        return "applied", target
+
+    return {c["seq"]: one(c) for c in calls(folder)}, rows
