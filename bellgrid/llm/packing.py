@@ -30,7 +30,7 @@ FULL = 0.995
 ITEMS_PER_TASK = 50_000
 LEAST_GAIN = 0.02
 # Tokens whose ids a task holds at a time.
-TOKENS_PER_TASK = 12_000_000
+TOKENS_PER_TASK = 3_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint"
 IDS, HALVES = ", ids binary", ", low binary, high binary"
