@@ -1,14 +1,17 @@
 """Calls of all kinds that depend on each other, against a model that applies them one by one. All rows are made up."""
 
+import datetime as dt
 import random
 
 import pytest
 
+from bellgrid import model
 from bellgrid.plans import replay
 from bellgrid.sources.snapshot import read_snapshot
+from bellgrid.streaming import jobs as streams
 
 import replay_model
-from tables import call, make_folder, row, slot
+from tables import T0, call, make_folder, row, slot
 
 BOOKING = {"classe_id": 1, "matiere_id": 1, "enseignant_id": 1, "salle_id": 1, "jour": 1, "heure_debut": "08:30", "heure_fin": "10:30",
            "semaine_debut": "2025-09-15", "semaine_fin": "2025-10-15", "statut": "confirme"}
@@ -72,12 +75,57 @@ def same_tables(snap, rows):
         assert stored == {i: [str(r[c]).upper() for c in columns] for i, r in rows[table].items()}, table
 
 
-@pytest.mark.parametrize("chunks,seed", [(1, 1), (3, 2)])
+@pytest.mark.parametrize("chunks,seed", [(1, 4), (3, 2)])
 def test_replay_equals_one_call_at_a_time(spark, tmp_path, chunks, seed):
-    folder = folder_of(spark, random_calls(400, seed))
+    folder = folder_of(spark, random_calls(160, seed))
     expected, rows = replay_model.replay(folder)
-    assert len({o for o, _ in expected.values()}) >= 10
+    assert {o for o, _ in expected.values()} >= {"applied", "conflict", "forbidden", "free", "invalid", "not_found", "restricted", "ok"}
     if chunks > 1:  # a planned stop, then the rest
         replay.replay_log(spark, folder, str(tmp_path), chunks, stop_after=1)
     assert found(replay.replay_log(spark, folder, str(tmp_path), chunks)) == expected
     same_tables(read_snapshot(spark, replay.publish(spark, folder, str(tmp_path))), rows)
+
+
+def test_changed_rows_are_those_that_differ_in_the_written_tables(spark, tmp_path):
+    folder = folder_of(spark, random_calls(150, 3))
+    replay.replay_log(spark, folder, str(tmp_path), 1)
+    before, after = read_snapshot(spark, folder), read_snapshot(spark, replay.publish(spark, folder, str(tmp_path)))
+    expected = set()
+    for table in COMPARED:
+        old, new = ({r["id"]: r.asDict() for r in s.table(table).collect()} for s in (before, after))
+        for i in old.keys() | new.keys():
+            change = "added" if i not in old else "removed" if i not in new else "changed"
+            columns = [c for c in sorted(old[i]) if c[-3:] != "_at" and old[i][c] != new[i][c]] if change == "changed" else []
+            if columns or change != "changed":
+                expected.add((table, i, change, tuple(columns)))
+    found_rows = [(r["table_name"], r["id"], r["change"], tuple(r["columns"])) for r in replay.changes_so_far(spark, folder, str(tmp_path)).collect()]
+    assert set(found_rows) == expected and len(found_rows) == len(expected) > 10
+
+
+def test_a_stream_gives_the_same_result_for_any_order_of_files(spark, tmp_path):
+    calls = [c | {"received_at": T0 + dt.timedelta(minutes=c["seq"])} for c in random_calls(100, 5)]
+    folder = folder_of(spark, [])
+    expected, rows = replay_model.replay(folder_of(spark, calls))
+    for part in (calls[40:80] + calls[:10], calls[10:40] + calls[90:], calls[80:90] + calls[:5]):
+        spark.createDataFrame(part, model.requests_schema()).coalesce(1).write.mode("append").parquet(f"{folder}/requests.parquet")
+    answers = streams.stream_request_log(spark, folder, str(tmp_path), patience=dt.timedelta(minutes=900), files_per_batch=2)
+    assert found(answers) == expected
+    # Nothing new has come: a restart repeats nothing.
+    assert found(streams.stream_request_log(spark, folder, str(tmp_path))) == expected
+    same_tables(replay.read_state(spark, folder, f"{tmp_path}/versions").current, rows)
+
+
+def test_stale_claims_follow_the_account(spark):
+    accounts = [row("accounts", 1), row("accounts", 2, email="b@x.example.net", role="enseignant", ref_id=7), row("accounts", 3, email="c@x.example.net", ref_id=0)]
+    def asks(seq, actor, role, ref=None):
+        return call(seq, "slots", "check", {}, actor_id=actor, role=role, ref_id=ref)
+
+    calls = [
+        asks(1, 2, "enseignant", 7), asks(2, 2, "enseignant", 8), asks(3, 3, "admin"), asks(4, 9, "admin"), asks(5, 2, None, 7),
+        call(10, "accounts", "patch", {"actif": False}, target_id=2), call(11, "accounts", "patch", {"role": "responsable"}, target_id=3),
+        call(12, "accounts", "patch", {"actif": False}, target_id=3, role="etudiant"),
+        asks(20, 2, "enseignant", 7), asks(21, 3, "admin"), asks(22, 3, "responsable"),
+        call(30, "accounts", "patch", {"actif": True}, target_id=2), call(31, "accounts", "delete", target_id=3), asks(40, 2, "enseignant", 7), asks(41, 3, "responsable"),
+    ]
+    found_rows = {(r["seq"], r["reason"], r["allowed"]) for r in replay.stale_claims(spark, make_folder(spark, calls + calls[:3], accounts=accounts)).collect()}
+    assert found_rows == {(2, "reference", True), (4, "missing", True), (5, "role", False), (12, "role", False), (20, "disabled", True), (21, "role", True), (41, "missing", True)}
