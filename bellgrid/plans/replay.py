@@ -44,7 +44,7 @@ class State:
 
 def read_state(spark: SparkSession, location: str, work_root: str) -> State:
     """The state after the last committed version under ``work_root``; at first, the snapshot at ``location``."""
-    start, versions = read_snapshot(spark, location), committed_versions(spark, work_root)
+    start, versions = read_snapshot(spark, location), committed_versions(spark, work_root, "changes")
     if not versions:
         return State(start)
     ids = spark.read.parquet(table_path(versions[-1], "last_ids")).collect()  # one row per table
@@ -132,7 +132,7 @@ def stale_claims(spark: SparkSession, location: str) -> DataFrame:
 
 
 def outcomes_so_far(spark: SparkSession, work_root: str) -> DataFrame:
-    versions = committed_versions(spark, work_root)
+    versions = committed_versions(spark, work_root, "outcomes")
     if not versions:
         return spark.createDataFrame([], OUTCOMES)
     return spark.read.schema(OUTCOMES).parquet(*[table_path(v, "outcomes") for v in versions])

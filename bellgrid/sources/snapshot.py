@@ -113,8 +113,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of every committed version under ``root``, oldest first."""
+def committed_versions(spark: SparkSession, root: str, table: str | None = None) -> list[str]:
+    """Folders of every committed version under ``root``, oldest first; of those that hold ``table`` only, if it is given."""
     jvm, fs, jroot = _hadoop_fs(spark, root)
     if not fs.exists(jroot):
         return []
@@ -124,6 +124,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
         if status.isDirectory()
         and status.getPath().getName().startswith(VERSION_PREFIX)
         and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER))
+        and (table is None or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), f"{table}.parquet")))
     )
     return [f"{root.rstrip('/')}/{n}" for n in names]
 
