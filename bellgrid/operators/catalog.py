@@ -8,13 +8,14 @@ with no children shows 0 and no fan-out is ever materialised.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgrid import model
 from bellgrid.functions import text
-from bellgrid.operators.ordering import number_rows
+from bellgrid.operators.ordering import number_rows, number_within
 from bellgrid.operators.schedule import active_slots
 
 
@@ -188,6 +189,37 @@ def page_info(listed: DataFrame, page: int, per_page: int) -> DataFrame:
     )
 
 
+def catalog_pages(programs: DataFrame, classes: DataFrame, subjects: DataFrame, teachers: DataFrame,
+                  rooms: DataFrame, accounts: DataFrame, absences: DataFrame) -> DataFrame:
+    """Every row of the seven unfiltered lists with its place: ``list_name, id, position, page, last_page, total``.
+
+    The lists have the order of their ``list_`` functions and the default page sizes. They are sorted together, by
+    columns that hold what each list sorts by, so a long list is spread over many tasks.
+    """
+    def listed(name: str, rows: DataFrame, *texts: str, rank: Column | None = None) -> DataFrame:
+        first, second = (text.collated(F.col(t) if t else F.lit("")) for t in (*texts, "", "")[:2])
+        return rows.select(F.lit(name).alias("list_name"), (F.lit(0) if rank is None else rank).cast("int").alias("_rank"),
+                           first.alias("_first_text"), second.alias("_second_text"), "id")
+
+    owners = programs.select(F.col("id").alias("program_id"), F.col("code").alias("program_code"))
+    known = teachers.select(F.col("id").alias("teacher_id"))
+    parts = [
+        listed("programs", programs, "level", "code"),
+        listed("classes", classes.join(owners, "program_id"), "program_code", "name"),
+        listed("subjects", subjects.join(owners, "program_id"), "program_code", "code"),
+        listed("teachers", teachers, "last_name", "first_name"),
+        listed("rooms", rooms, "code", rank=declared_rank("room_type", model.ROOM_TYPES)),
+        listed("accounts", accounts, "last_name", rank=declared_rank("role", model.ROLES)),
+        listed("absences", absences.join(known, "teacher_id", "left_semi"), rank=-F.unix_date("start_date")),
+    ]
+    order = [F.col(c) for c in ("_rank", "_first_text", "_second_text", "id")]
+    placed = number_within(reduce(DataFrame.unionByName, parts), ["list_name"], order)
+    size = F.create_map(*(F.lit(x) for name, (default, _) in model.PAGE_LIMITS.items() for x in (name, default)))[F.col("list_name")]
+    totals = placed.groupBy("list_name").agg(F.max("position").alias("total"))
+    return placed.join(totals, "list_name").select(
+        "list_name", "id", "position", F.ceil(F.col("position") / size).alias("page"), F.ceil(F.col("total") / size).alias("last_page"), "total")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating what the jobs return.
 # ``_key(x)`` folds text for comparison ignoring case, accents and trailing spaces.
 
@@ -269,3 +301,21 @@ SELECT count(*)::BIGINT AS total, CAST(100 AS INTEGER) AS per_page, CAST(3 AS IN
        least(CAST(300 AS BIGINT), count(*))::BIGINT AS to_row
 FROM rooms
 """
+
+_PAGED_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS list_name, {size} AS size, t.id, row_number() OVER (ORDER BY {order}, t.id) AS position FROM {rows}"
+    for name, size, order, rows in (
+        ("programs", 10, f"{_key('t.level')}, {_key('t.code')}", "programs t"),
+        ("classes", 20, f"{_key('p.code')}, {_key('t.name')}", "classes t JOIN programs p ON p.id = t.program_id"),
+        ("subjects", 20, f"{_key('p.code')}, {_key('t.code')}", "subjects t JOIN programs p ON p.id = t.program_id"),
+        ("teachers", 10, f"{_key('t.last_name')}, {_key('t.first_name')}", "teachers t"),
+        ("rooms", 20, f"{_ROOM_RANK_SQL}, {_key('t.code')}", "rooms t"),
+        ("accounts", 20, "CASE role WHEN 'admin' THEN 1 WHEN 'responsable' THEN 2 WHEN 'enseignant' THEN 3 WHEN 'etudiant' THEN 4 ELSE 5 END, "
+         + _key("t.last_name"), "accounts t"),
+        ("absences", 10, "t.start_date DESC", "absences t JOIN teachers p ON p.id = t.teacher_id"),
+    ))
+
+CATALOG_PAGES_SQL = f"""
+SELECT list_name, id, position, ceil(position / size)::BIGINT AS page, ceil(total / size)::BIGINT AS last_page, total
+FROM (SELECT *, count(*) OVER (PARTITION BY list_name) AS total FROM ({_PAGED_SQL}))
+"""

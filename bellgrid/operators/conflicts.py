@@ -6,6 +6,7 @@ Everything here is built on the claims join of :mod:`bellgrid.operators.overlap`
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from bellgrid import model
 from bellgrid.functions.parse import sec_to_hms
 from bellgrid.operators import overlap
+from bellgrid.operators.rounds import greedy_bookings
 from bellgrid.operators.schedule import active_slots
 
 
@@ -64,6 +66,32 @@ def conflict_pairs(slots: DataFrame, kinds: Sequence[str] = tuple(model.KIND_ORD
     )
 
 
+def settle_double_bookings(slots: DataFrame) -> DataFrame:
+    """``id, blocker_id`` of the active slots that must go so that no two clash, bookings made first having priority.
+
+    A slot goes when it clashes with an earlier one that stays; ``blocker_id`` is the first such. Slots that go block nobody.
+    """
+    turn = F.struct("created_at", "id").alias("seq")
+    active = active_slots(slots).select(turn, "class_id", "teacher_id", "room_id", "status", *overlap.SHAPE)
+    stays = greedy_bookings(active)
+
+    def claims(accepted: bool) -> DataFrame:
+        rows = active.join(stays.where(F.col("accepted") == accepted), "seq", "left_semi")
+        return overlap.claims(rows.withColumnRenamed("seq", "id"))
+
+    # Slots that stay never overlap each other, so few of them can meet one that goes.
+    pairs = overlap.overlap_pairs(claims(False), claims(True), extra=F.col("b_id") < F.col("a_id"))
+    return pairs.groupBy(F.col("a_id.id").alias("id")).agg(F.min("b_id").alias("_b")).select("id", F.col("_b.id").alias("blocker_id"))
+
+
+def cancel_slots(slots: DataFrame, ids: DataFrame, now: dt.datetime) -> DataFrame:
+    """The slots table with those named in ``ids`` cancelled at ``now``."""
+    named = F.col("_named").isNotNull()
+    changed = {"status": F.lit(model.CANCELLED), "updated_at": F.lit(now).cast("timestamp")}
+    return slots.join(ids.select("id", F.lit(True).alias("_named")), "id", "left").select(
+        *(F.when(named, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in slots.columns))
+
+
 # Columns describing a stored slot that a candidate clashes with.
 CLASH_COLUMNS = [
     "seq",
@@ -99,8 +127,7 @@ def candidate_clashes(
         candidates = candidates.withColumn("exclude_id", F.lit(0).cast("bigint"))
     left = overlap.claims(candidates.withColumnRenamed("seq", "id"), kinds, keep=("id", "exclude_id"))
     shown = ("class_id", "subject_id", "teacher_id", "room_id", "status")
-    stored = overlap.spread(active_slots(slots).select("id", *shown, *overlap.SHAPE))
-    right = overlap.claims(stored, kinds, keep=("id", *shown))
+    right = overlap.claims(active_slots(slots), kinds, keep=("id", *shown))
     hits = overlap.overlap_pairs(
         left, right, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0)), prune_right=True
     ).select(

@@ -89,10 +89,10 @@ def restrict_to(right: DataFrame, left: DataFrame) -> DataFrame:
 
     Used when the left side is a batch of calls and the right side the whole stored table: the
     distinct keys of the batch are few, so adaptive execution broadcasts them and the stored side is
-    filtered where it is read, before it is expanded into buckets or shuffled.
+    filtered where it is read. Only what is left is dealt to tasks and expanded into buckets.
     """
     keys = left.select("kind", "resource_id", "weekday").distinct()
-    return right.join(keys, ["kind", "resource_id", "weekday"], "left_semi")
+    return spread(right.join(keys, ["kind", "resource_id", "weekday"], "left_semi"))
 
 
 def overlap_condition(a: str, b: str) -> Column:

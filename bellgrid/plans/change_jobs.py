@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bellgrid import model
-from bellgrid.operators import changes
+from bellgrid.operators import changes, conflicts
 from bellgrid.operators.schedule import enrich_slots
 from bellgrid.plans import replay
 from bellgrid.session import new_output_dir
@@ -100,6 +100,13 @@ def reschedule_slots(spark: SparkSession, location: str) -> DataFrame:
     return write_outputs(spark, "reschedule_slots", {"slots": slots}, out)
 
 
+def settle_double_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Cancels the later of all double-booked slots and reports each with the slot that it gave way to."""
+    slots = read_snapshot(spark, location).slots
+    gone = conflicts.settle_double_bookings(slots).checkpoint(eager=True)
+    return write_outputs(spark, "settle_double_bookings", {"slots": conflicts.cancel_slots(slots, gone, RUN_TIME)}, gone)
+
+
 def insert_catalog_rows(spark: SparkSession, location: str) -> DataFrame:
     snap, staged = _inputs(spark, location, "insert")
     tables, out = changes.insert_catalog_rows(snap, staged, RUN_TIME)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid import model
-from bellgrid.operators import access, catalog, checks, conflicts, quality, schedule, sessions
+from bellgrid.operators import access, catalog, checks, conflicts, free_times, quality, schedule, sessions, term_search
 from bellgrid.operators import dashboard as dash
 from bellgrid.session import new_output_dir
 from bellgrid.sources.requests import staged_calls
@@ -180,6 +180,18 @@ def page_info(spark: SparkSession, location: str, page: int = 3, per_page: int =
     return catalog.page_info(_snap(spark, location).rooms, page, per_page)
 
 
+def catalog_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The page and position of every row of the seven catalogue lists."""
+    s = _snap(spark, location)
+    return catalog.catalog_pages(s.programs, s.classes, s.subjects, s.teachers, s.rooms, s.accounts, s.absences)
+
+
+def match_specialties(spark: SparkSession, location: str) -> DataFrame:
+    """The subjects that each specialty of the teachers could staff."""
+    s = _snap(spark, location)
+    return term_search.match_specialties(s.teachers, s.subjects)
+
+
 # ---------------------------------------------------------------- dashboard
 
 # The bookable span of the weekly history reports.
@@ -353,6 +365,12 @@ def check_slot_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return conflicts.conflict_verdicts(calls.select("seq", "valid"), messages, RUN_TIME)
 
 
+def next_free_times(spark: SparkSession, location: str) -> DataFrame:
+    """For every checked booking that clashes, the next time in the week at which it would not."""
+    calls = checks.check_calls(_staged(spark, location, "slots", actions=("check",)))
+    return free_times.next_free_times(calls, _snap(spark, location).slots)
+
+
 # ---------------------------------------------------------------- dated sessions
 
 
