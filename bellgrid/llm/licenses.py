@@ -58,6 +58,16 @@ TEMPLATES = (
             (name.lower(), "This work is licensed under a Creative Commons {name} {version} International License"))
     ),
     ("CC0-1.0", "cc0 1.0", "Licensed under CC0 1.0"),
+    # Titles of whole licence texts, which may name other licences farther down.
+    ("CC0-1.0", "cc0 1.0", "CC0 1.0 Universal"),
+    ("MPL-1.1", "mozilla 1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "mozilla 2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "eclipse 2.0", "Eclipse Public License v 2.0"),
+    ("GPL-1.0", "gnu general 1", "GNU General Public License Version 1"),
+    *((f"GFDL-{version}", f"documentation {version}", f"GNU Free Documentation License Version {version}") for version in ("1.1", "1.2", "1.3")),
+    ("Artistic-1.0", "artistic preamble", "The Artistic License Preamble"),
+    ("Artistic-2.0", "artistic 2.0", "The Artistic License 2.0"),
+    ("BSL-1.0", "boost 1.0", "Boost Software License Version 1.0"),
     ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
 )
 LEAST_COSINE = 0.7

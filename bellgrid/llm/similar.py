@@ -63,12 +63,14 @@ def band(number: int, percent: int) -> tuple[int, int, int, int]:
 def keys_of(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The keys of a set and the spare ones among those that it shares with any similar set.
 
-    A set has the keys of its own band and, if it can be similar to a larger set there, of the next.
+    A set has the keys of its own band and of every further one in which it can be similar to a larger set.
     """
     size, number = len(shingles), 0
     while band(number, percent)[1] < size:
         number += 1
-    numbers = [number] + [number + 1] * (100 * size >= percent * band(number + 1, percent)[0])
+    numbers = [number]
+    while 100 * size >= percent * band(numbers[-1] + 1, percent)[0]:
+        numbers.append(numbers[-1] + 1)
     spread, keys = hashing.mixed(shingles + hashing.STEP), []
     for n in numbers:
         low, _, parts, spare = band(n, percent)

@@ -50,6 +50,19 @@ def test_similar_groups_equal_all_pairs(docs, words, percent):
     assert len({g for g in group.values()}) < len(group)
 
 
+@pytest.mark.parametrize("percent", [50, 60, 80, 90])
+def test_sets_at_the_edges_of_size_bands_are_linked(spark, percent):
+    """Pairs of sets, one inside the other: the largest that is still similar, and one more word."""
+    sizes = {s for n in range(9) for edge in similar.band(n, percent)[:2] for s in (edge - 1, edge, edge + 1) if s}
+    rows, expected = [], {}
+    for pair, (size, more) in enumerate((s, more) for s in sorted(sizes) for more in (0, 1)):
+        words = [f"p{pair}w{i}" for i in range(100 * size // percent + more)]
+        rows += [(2 * pair, " ".join(words[:size])), (2 * pair + 1, " ".join(words))]
+        expected |= {2 * pair: 2 * pair, 2 * pair + 1: 2 * pair + more}
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 1, percent)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in similar.similar_groups(docs, 3, 60).collect()}
     monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 3)
@@ -185,6 +198,22 @@ def test_related_licences_are_told_apart(text, licence):
     assert found_licence(text, ["the", "under"]) == licence
 
 
+COMMON_LICENCES = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(COMMON_LICENCES), reason="no licence texts on this machine")
+@pytest.mark.parametrize("file,licence", [
+    ("Apache-2.0", "Apache-2.0"), ("Artistic", "Artistic-1.0"), ("BSD", "BSD-3-Clause"), ("CC0-1.0", "CC0-1.0"), ("GFDL-1.3", "GFDL-1.3"),
+    ("GPL-1", "GPL-1.0"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2", "LGPL-2.0"), ("LGPL-2.1", "LGPL-2.1"), ("LGPL-3", "LGPL-3.0"),
+    ("MPL-1.1", "MPL-1.1"), ("MPL-2.0", "MPL-2.0")])
+def test_whole_licence_texts_give_their_own_name(file, licence):
+    path = os.path.join(COMMON_LICENCES, file)
+    if not os.path.exists(path):
+        pytest.skip("no such text on this machine")
+    with open(path, encoding="utf-8", errors="replace") as text:
+        assert found_licence(text.read(), ["the", "of", "license"]) == licence
+
+
 def test_bsd_licences_are_told_apart():
     binary = "in the documentation and/or other materials provided with the distribution.\n"
     names = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived\n"
