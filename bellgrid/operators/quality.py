@@ -483,51 +483,63 @@ def duplicate_keys(staged: DataFrame, snap) -> DataFrame:
 # ---------------------------------------------------------------- stored-rule checks
 
 
+# Rules on single rows: rule, reported column, and what breaks it.
+ORDER_RULES = {
+    "slots": [
+        ("weekday", "weekday", "weekday NOT BETWEEN 1 AND 6"),
+        ("time_order", "end_sec", "end_sec <= start_sec"),
+        ("date_order", "valid_to", "valid_to < valid_from"),
+    ],
+    "absences": [("date_order", "end_date", "end_date < start_date")],
+}
+
+
+def _row_violations(table: str, columns: list[str]) -> list[Column]:
+    """``rule, column_name`` for every rule that can be told from one row alone; null where it is kept."""
+    broken = [("null", c, F.col(c).isNull()) for c in columns if c not in model.NULLABLE[table]]
+    broken += [("enum", c, ~F.col(c).isin(*values)) for (t, c), values in model.ENUM_COLUMNS.items() if t == table]
+    broken += [(rule, c, F.expr(condition)) for rule, c, condition in ORDER_RULES.get(table, [])]
+    return [F.when(is_broken, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"))) for rule, c, is_broken in broken]
+
+
 def validate_snapshot(snap) -> DataFrame:
-    """Every (table, id, rule, column) violation of the stored rules in the eight tables."""
-    parts: list[DataFrame] = []
-
-    def add(df: DataFrame, table: str, rule: str, column: str) -> None:
-        parts.append(df.select(F.lit(table).alias("table_name"), F.col("id"), F.lit(rule).alias("rule"),
-                               F.lit(column).alias("column_name")))
-
-    for table in model.SNAPSHOT_TABLES:
-        df = snap.table(table)
-        required = [c for c in df.columns if c not in model.NULLABLE[table]]
-        # One pass per table: an array of the required columns that are null.
-        nulls = F.filter(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda x: x.isNotNull()
-        )
-        parts.append(
-            df.select(F.lit(table).alias("table_name"), "id", F.explode(nulls).alias("column_name"))
-            .select("table_name", "id", F.lit("null").alias("rule"), "column_name")
-        )
-        dup = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        add(dup, table, "duplicate_id", "id")
-    for (table, column), values in model.ENUM_COLUMNS.items():
-        df = snap.table(table)
-        add(df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values)), table, "enum", column)
-    slots = snap.slots
-    add(slots.where(~F.col("weekday").between(1, 6)), "slots", "weekday", "weekday")
-    add(slots.where(F.col("end_sec") <= F.col("start_sec")), "slots", "time_order", "end_sec")
-    add(slots.where(F.col("valid_to") < F.col("valid_from")), "slots", "date_order", "valid_to")
-    add(snap.absences.where(F.col("end_date") < F.col("start_date")), "absences", "date_order", "end_date")
-    for child, column, parent in model.FOREIGN_KEYS:
-        kids = snap.table(child).where(F.col(column).isNotNull())
-        orphans = kids.join(snap.table(parent).select(F.col("id").alias(column)), column, "left_anti")
-        add(orphans, child, "orphan", column)
-    for table, column in model.UNIQUE_KEYS:
-        keyed = snap.table(table).where(F.col(column).isNotNull()).select(
-            "id", text.collated(F.col(column)).alias("_k")
-        )
-        clashing = (
-            keyed.groupBy("_k").agg(F.count_distinct("id").alias("n")).where("n > 1").select("_k")
-        )
-        add(keyed.join(clashing, "_k", "left_semi").select("id").distinct(), table, "duplicate_key", column)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+    """Every (table, id, rule, column) violation of the stored rules in the eight tables.
+
+    Each table is read once for all rules on single rows. Rules between rows look for offending values first: references
+    and keys are reduced to distinct values before they are compared, and only the few values that break a rule are
+    looked up in the rows again.
+    """
+
+    def facts(columns_of: dict[str, list[Column]]) -> DataFrame:
+        """One row for each struct that is not null, with the ``table_name`` and ``id`` it is about."""
+        return reduce(DataFrame.unionByName, (
+            snap.table(t).select(F.lit(t).alias("table_name"), "id", F.inline(F.filter(F.array(*structs), lambda x: x.isNotNull())))
+            for t, structs in columns_of.items()))
+
+    def by_table(rows) -> dict[str, list]:
+        return {t: [row for row in rows if row[0] == t] for t in dict.fromkeys(row[0] for row in rows)}
+
+    alone = facts({t: _row_violations(t, snap.table(t).columns) for t in model.SNAPSHOT_TABLES})
+    ids = reduce(DataFrame.unionByName, (snap.table(t).select(F.lit(t).alias("table_name"), "id") for t in model.SNAPSHOT_TABLES))
+    repeated = ids.where("id IS NOT NULL").groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "table_name", "id", F.lit("duplicate_id").alias("rule"), F.lit("id").alias("column_name"))
+
+    references = facts({t: [
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), F.lit(parent).alias("parent"), F.col(c).alias("value")))
+        for _, c, parent in keys] for t, keys in by_table(model.FOREIGN_KEYS).items()})
+    missing = references.select("parent", "value").distinct().join(
+        ids.select(F.col("table_name").alias("parent"), F.col("id").alias("value")), ["parent", "value"], "left_anti")
+    orphans = references.join(missing, ["parent", "value"], "left_semi").withColumn("rule", F.lit("orphan"))
+
+    keys = facts({t: [
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), text.collated(F.col(c)).alias("key")))
+        for _, c in columns] for t, columns in by_table(model.UNIQUE_KEYS).items()})
+    same = ["table_name", "column_name", "key"]
+    shared = keys.groupBy(*same).agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select(*same)
+    clashing = keys.join(shared, same, "left_semi").withColumn("rule", F.lit("duplicate_key"))
+
+    report = ["table_name", "id", "rule", "column_name"]
+    return reduce(DataFrame.unionByName, (part.select(*report) for part in (alone, repeated, orphans, clashing))).distinct()
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating what the report returns.

@@ -53,7 +53,9 @@ def random_calls(count: int, seed: int) -> list[dict]:
             resource = "auth"
         out.append(call(n * 10, resource, action, body, target_id=None if action in ("insert", "login", "check") else some(9),
                         role=rng.choice(["admin"] * 9 + ["enseignant"]), ref_id=some(4)))
-    return out
+    # Whatever came before, this account can sign in.
+    newcomer = {"nom": "x", "prenom": "y", "email": "new@ecole.example.net", "role": "admin"}
+    return out + [call(count * 10, "accounts", "insert", newcomer), call(count * 10 + 10, "auth", "login", newcomer)]
 
 
 def folder_of(spark, calls):
