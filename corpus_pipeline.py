@@ -2,22 +2,36 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; all but the last return the columns of
 documents. Between stages the documents are written as Parquet and read again, so a stage never repeats the
-work before it.
+work before it. Columns that no stage reads pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgrid.llm import jobs, mixing, packing, quality_classifier, repeats, similar
 from bellgrid.llm.storage import documents, written
 
+# Columns that the stages read or write; all others are carried along.
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def beside_others(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs``; those not in ``USED`` are packed away, so that new columns replace none."""
+    others = [c for c in docs.columns if c not in USED]
+    if others:
+        docs_used = docs.select(*(c for c in docs.columns if c in USED), F.struct(*others).alias("_others"))
+        return step(docs_used).select(*(F.col("_others")[c].alias(c) if c in others else F.col(c) for c in docs.columns))
+    return step(docs).select(*docs.columns)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_classifier.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_classifier.score_documents(docs, model).where("predicted = 1").select(*docs.columns)
+    return beside_others(docs, lambda d: quality_classifier.score_documents(d, model).where("predicted = 1"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +46,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document already has; what is left of a text stays, even if it is empty."""
-    cut = repeats.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return beside_others(docs, lambda d: repeats.remove_repeats(d).withColumn("n_chars", F.length("text").cast("long")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample the documents to even out sources, languages and topics."""
-    return mixing.mix_documents(docs).where("kept").select(*docs.columns)
+    return beside_others(docs, lambda d: mixing.mix_documents(d).where("kept"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
