@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellgrid.llm import hashing
+from bellgrid.llm.storage import groups_for
 
 WINDOW = 13
 INNER = 3
@@ -108,10 +109,10 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW, buckets: int | Non
 
     Returns ``doc_id, start, count, source, source_start``: ``count`` windows of ``width`` words from word
     ``start`` on equal those from ``source_start`` on in document ``source``. Every repeated window is in
-    exactly one stretch. ``buckets`` is the number of groups that edges are dealt to; by default there are two
-    for each shuffle partition.
+    exactly one stretch. ``buckets`` is the number of groups that edges are dealt to; by default it follows from
+    the size of the texts.
     """
-    buckets = buckets or 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or groups_for(documents)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = hashing.WordHashes()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bellgrid.llm import hashing
 from bellgrid.llm.components import components
-from bellgrid.llm.storage import written
+from bellgrid.llm.storage import groups_for, written
 
 WORDS = 5
 PERCENT = 80
@@ -248,9 +248,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     documents are linked at a Jaccard similarity of ``percent`` or more, and a component is named after its
     smallest doc_id. Null texts and texts without words have no shingles and no links. Repeated rows appear
     each; rows without a doc_id are left out. ``buckets`` is the number of groups that keys are dealt to; by
-    default there are two for each shuffle partition.
+    default it follows from the size of the texts.
     """
-    buckets = buckets or 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or groups_for(documents)
     found = written(_candidates(documents, words, percent, buckets), "similar-candidates")
     sizes = found.where("size IS NOT NULL").select("doc_id", "size")
     copies = found.where("size IS NULL AND shared IS NULL").select("doc_id", F.col("other").alias("least"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bellgrid.session import new_output_dir
 
@@ -20,3 +21,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+# Bytes of text whose word hashes one task can sort with ease.
+GROUP_BYTES = 32 << 20
+
+
+def groups_for(docs: DataFrame) -> int:
+    """Into how many groups to deal what is derived from the texts, so that a group stays small at any size of the table.
+
+    There are at least two for each shuffle partition, which keeps all tasks busy.
+    """
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-held // GROUP_BYTES))
