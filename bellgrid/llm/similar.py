@@ -4,7 +4,9 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
 similar differ in few shingles. So if shingles are dealt to more parts than may differ, some part is equal
 in both, and its hash is a key that both documents have. There are more parts than that, so similar documents
 share many keys, while those with only a passage in common share few. Each document ignores as many keys as
-it can spare, and those that still share one form candidate groups. Each group is compared in tiles: blocks of documents by size, with a hashed bitmap for every set. Counting
+it can spare, and those that still share one form a candidate group, named after the key's smallest holder. Groups are
+not joined further: chains of common passages would tie much of a large corpus together. Each group is compared in
+tiles: blocks of documents by size, with a hashed bitmap for every set. Counting
 the bits in which two bitmaps differ bounds the overlap from above; only pairs that pass are intersected.
 """
 
@@ -165,7 +167,7 @@ def _candidates(documents: DataFrame, words: int, percent: int, buckets: int) ->
 
 
 def _near(found: DataFrame) -> DataFrame:
-    """``doc_id, other`` for documents that may have a similar one; such two share an ``other`` or are tied by more.
+    """``doc_id, other`` for documents that may have a similar one; any two similar documents share an ``other``.
 
     A document ignores the holders with which it shares fewest keys, up to half of its spare number in all.
     """
@@ -208,37 +210,32 @@ def _linked(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarra
     return out
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Add ``tile`` to ``members`` (``id, component, size``), once for each tile that a document takes part in.
+def _members(found: DataFrame) -> DataFrame:
+    """``id, holder, size``: the documents of each candidate group, which is all that share an ``other`` in ``_near``."""
+    sizes = found.where("size IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.max("size").alias("size"))
+    return _near(found).select(F.col("doc_id").alias("id"), F.col("other").alias("holder")).join(sizes, "id")
 
-    A group that fits one block is one tile. A larger one is cut into bands by size, and these into blocks by
-    hash; a tile is then two blocks whose sizes are near enough for links.
-    """
-    level = F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int")
-    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int")
-    per_band = members.groupBy("component", level.alias("band")).agg(
-        F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), blocks.alias("blocks"))
-    groups = per_band.groupBy("component").agg(
-        ((F.sum("size") <= BLOCK_SHINGLES) & (F.sum("n") <= BLOCK_DOCUMENTS)).alias("small"),
-        F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
-
-    def with_band(other: int):
-        """Tiles of the document's block and each block of the band ``other`` steps up."""
-        count = F.coalesce(F.try_element_at("blocks", F.col("band") + other), F.lit(0))
-        numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
-        def name(b):
-            here, there = F.struct(F.col("band").alias("band"), F.col("block").alias("block")), F.struct(
-                (F.col("band") + other).alias("band"), b.alias("block"))
-            return F.concat_ws("-", F.least(here, there)["band"], F.least(here, there)["block"],
-                               F.greatest(here, there)["band"], F.greatest(here, there)["block"])
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Add ``tile`` to ``members`` (``id, holder, size``), once for each tile that a document takes part in.
 
-        return F.transform(numbers, name)
-
-    placed = members.join(groups, "component").withColumn("band", level).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.try_element_at("blocks", F.col("band"))).cast("int"))
-    tiles = F.when(F.col("small"), F.array(F.lit(""))).otherwise(F.concat(with_band(0), with_band(-1), with_band(1)))
-    return placed.select("id", "component", F.explode(tiles).alias("tile"))
+    A group that fits one block is one tile. A larger one is cut into bands by size: a document is in its own and in those
+    where larger sets similar to it may be. Bands are cut into blocks by hash, and a tile is two blocks of a band, or the
+    only one. Groups of one have no tile.
+    """
+    every = F.count(F.lit(1))
+    groups = members.groupBy("holder").agg(
+        every.alias("n"), ((F.sum("size") <= BLOCK_SHINGLES) & (every <= BLOCK_DOCUMENTS)).alias("small")).where("n > 1")
+    # A hundredth more than the largest similar set has, so that rounding loses no pair.
+    own, largest = (F.floor(F.log2(F.greatest("size", F.lit(1)) * reach)).cast("int") for reach in (1.0, 101 / percent))
+    placed = members.join(groups, "holder").select(
+        "id", "holder", "size", F.explode(F.when(F.col("small"), F.array(F.lit(-1))).otherwise(F.sequence(own, largest))).alias("band"))
+    blocks = placed.groupBy("holder", "band").agg(
+        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, every / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
+    block, last = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("blocks") - 1
+    others = F.filter(F.sequence(F.lit(0), last), lambda b: (b != F.col("block")) | (last == 0))
+    tiles = F.transform(others, lambda b: F.concat_ws("-", "band", F.least("block", b), F.greatest("block", b)))
+    return placed.join(blocks, ["holder", "band"]).withColumn("block", block).select("id", "holder", F.explode(tiles).alias("tile"))
 
 
 def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT, buckets: int | None = None) -> DataFrame:
@@ -254,9 +251,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     found = written(_candidates(documents, words, percent, buckets), "similar-candidates")
     sizes = found.where("size IS NOT NULL").select("doc_id", "size")
     copies = found.where("size IS NULL AND shared IS NULL").select("doc_id", F.col("other").alias("least"))
-    members = components(_near(found), "doc_id", "other").join(
-        sizes.groupBy("doc_id").agg(F.max("size").alias("size")).withColumnRenamed("doc_id", "id"), "id")
-    tiles = _tiles(written(members, "similar-members"))
+    tiles = _tiles(written(_members(found), "similar-members"), percent)
 
     def compare(table: pa.Table) -> pa.Table:
         known = hashing.WordHashes()
@@ -267,7 +262,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     # Members grow with the documents, so their texts are found by a merge join at every size.
     links = (
         documents.select("doc_id", "text").join(tiles.hint("merge"), F.col("doc_id") == F.col("id"))
-        .select("doc_id", "text", "component", "tile").groupBy("component", "tile")
+        .select("doc_id", "text", "holder", "tile").groupBy("holder", "tile")
         .applyInArrow(compare, "doc_id bigint, least bigint")
     )
     linked = components(links.unionByName(copies), "doc_id", "least")

@@ -11,8 +11,8 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words and word pieces whose ids are remembered by a worker process.
-KNOWN_WORDS = 900_000
-KNOWN_PIECES = 500_000
+KNOWN_WORDS = 400_000
+KNOWN_PIECES = 200_000
 # Up to this character, lower-casing and character classes are the same in Python as in the tokenizer.
 LAST_LATIN = "\u024f"
 

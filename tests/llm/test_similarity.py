@@ -69,6 +69,15 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in similar.similar_groups(docs, 3, 60).collect()} == whole
 
 
+def test_chains_of_common_passages_do_not_merge_candidate_groups(spark):
+    """Each text shares three of its four passages with the next one: too few for a link, enough to be compared."""
+    passages = [" ".join(f"p{p}w{i}" for i in range(50)) for p in range(103)]
+    docs = spark.createDataFrame([(i, " ".join(passages[i : i + 4])) for i in range(100)], "doc_id bigint, text string")
+    sizes = [r["count"] for r in similar._members(similar._candidates(docs, 5, 80, 8)).groupBy("holder").count().collect()]
+    assert 1 < max(sizes) <= 7
+    assert similar.similar_groups(docs).where("component_id != doc_id").isEmpty()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = components(edges.unionByName(spark.createDataFrame([(500, 501), (501, 500)], "a bigint, b bigint")), "a", "b")
