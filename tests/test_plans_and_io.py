@@ -31,6 +31,16 @@ def test_overlap_joins_are_keyed_on_the_resource(spark, small, build):
     assert "resource_id" in plan.split("Join", 1)[1].split("\n", 1)[0]
 
 
+@pytest.mark.parametrize("build", [jobs.conflicted_slots, jobs.conflict_pairs])
+def test_repeated_claims_are_never_broadcast(spark, small, build):
+    """Claims are small as files and many times larger once repeated in their buckets, so one machine must not hold them all."""
+    assert "BroadcastExchange" not in _plan(build(spark, small))
+
+
+def test_search_for_one_partner_does_not_cut_times_of_day(spark, small):
+    assert "tbucket" not in _plan(jobs.conflicted_slots(spark, small))
+
+
 def test_load_snapshot_counts_and_rejects_a_missing_column(spark, small, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs_load(spark, small)}
     assert set(counts) == set(model.SNAPSHOT_TABLES) and counts["slots"] > 0
