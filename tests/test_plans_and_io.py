@@ -41,6 +41,11 @@ def test_search_for_one_partner_does_not_cut_times_of_day(spark, small):
     assert "tbucket" not in _plan(jobs.conflicted_slots(spark, small))
 
 
+def test_weekly_occupancy_shuffles_bookings_once_and_not_their_dates(spark, small):
+    plan = _plan(jobs.weekly_occupancy(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
 def test_load_snapshot_counts_and_rejects_a_missing_column(spark, small, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs_load(spark, small)}
     assert set(counts) == set(model.SNAPSHOT_TABLES) and counts["slots"] > 0
