@@ -6,7 +6,7 @@ import os
 import pytest
 
 from bellgrid import model
-from bellgrid.operators import conflicts
+from bellgrid.operators import conflicts, sessions
 from bellgrid.plans import change_jobs, jobs
 from bellgrid.sources import snapshot
 from bellgrid.sources.snapshot import read_snapshot, write_snapshot
@@ -46,6 +46,15 @@ def test_weekly_occupancy_shuffles_bookings_once_and_not_their_dates(spark, smal
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
 
 
+def test_resources_on_trial_are_never_broadcast(spark, small, monkeypatch):
+    """A booking is repeated for each room that it tries, which the planner's estimate leaves out."""
+    plans, keep = [], sessions.kept_table
+    monkeypatch.setattr(sessions, "kept_table", lambda df, name: plans.append((name, _plan(df))) or keep(df, name))
+    assert not jobs.room_alternatives(spark, small).isEmpty()
+    tried = [plan for name, plan in plans if name == "free"]
+    assert tried and not any("BroadcastExchange" in plan for plan in tried)
+
+
 def test_load_snapshot_counts_and_rejects_a_missing_column(spark, small, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs_load(spark, small)}
     assert set(counts) == set(model.SNAPSHOT_TABLES) and counts["slots"] > 0
