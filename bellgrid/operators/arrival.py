@@ -166,7 +166,7 @@ def look_up(snap: Snapshot, calls: DataFrame) -> tuple[DataFrame, Stored]:
     named = still.select(F.inline(F.array(*(F.struct(F.lit(t).alias("table_name"), F.col(c).alias("id")) for c, t in SLOT_PARENTS.items()))))
     referred = removed.join(named, ["table_name", "id"], "left_semi").select("seq", F.lit(True).alias("referred"))
     blocked = overlap.overlapping_claims(
-        _booking_claims(sound), overlap.claims(active_slots(still)), skip_same_id=False, prune_right=True,
+        _booking_claims(sound), overlap.claims(active_slots(still)), skip_same_id=False, stored_right=True,
         extra=~F.col("b_id").eqNullSafe(F.col("a_own"))).select(F.col("id").alias("seq"), F.lit(True).alias("blocked")).distinct()
     programs = removed.where("table_name = 'programs'").select(F.col("id").alias("program_id")).distinct()
     children = _union(snap.table(t).select(F.lit(t).alias("table_name"), "id", "program_id").join(programs, "program_id", "left_semi") for t in PROGRAM_CHILDREN)

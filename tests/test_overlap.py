@@ -81,3 +81,20 @@ def test_hot_room_with_a_third_of_all_rows(spark):
     slots = spark.createDataFrame(rows, model.schema("slots"))
     expected = {x for k, _, a, b, _, _ in _brute_pairs(rows) if k == "salle" for x in (a, b)}
     assert {r.id for r in conflicts.room_double_bookings(slots).collect()} == expected
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_calls_find_every_stored_partner_once(spark, seed):
+    from bellgrid.operators import overlap
+
+    rows = _random_slots(seed, 200)
+    for i, r in enumerate(rows[::7]):  # ranges longer than any width, and just around each width
+        days = [*overlap.STRETCH_DAYS, *(w + 1 for w in overlap.STRETCH_DAYS), 9000][i % 11]
+        r["valid_to"] = r["valid_from"] + dt.timedelta(days=days)
+    calls, stored = rows[:70], rows[70:]
+    left, right = (overlap.claims(spark.createDataFrame(part, model.schema("slots"))) for part in (calls, stored))
+    expected = sorted(
+        (kind, a["id"], b["id"]) for kind, col in model.KIND_COLUMNS.items() for a in calls for b in stored if a[col] == b[col] and _overlap(a, b))
+    assert sorted((r.kind, r.a_id, r.b_id) for r in overlap.stored_partners(left, right).collect()) == expected
+    some = overlap.overlapping_claims(left, right, skip_same_id=False, stored_right=True)
+    assert {(r.kind, r.id) for r in some.collect()} == {(kind, a) for kind, a, _ in expected}

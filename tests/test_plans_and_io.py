@@ -37,6 +37,21 @@ def test_repeated_claims_are_never_broadcast(spark, small, build):
     assert "BroadcastExchange" not in _plan(build(spark, small))
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("build", [jobs.teacher_conflicts, jobs.room_conflicts])
+def test_clashes_of_calls_are_not_shuffled(spark, small, large_tables, build):
+    """Clashes may be far more than slots, so names are looked up before the slots meet the calls."""
+    above = _plan(build(spark, small)).split("SortMergeJoin", 1)
+    assert "Exchange" not in above[0] and "resource_id" in above[1].split("\n", 1)[0]
+
+
 def test_search_for_one_partner_does_not_cut_times_of_day(spark, small):
     assert "tbucket" not in _plan(jobs.conflicted_slots(spark, small))
 
