@@ -45,7 +45,7 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("build", [jobs.teacher_conflicts, jobs.room_conflicts])
+@pytest.mark.parametrize("build", [jobs.teacher_conflicts, jobs.class_conflicts, jobs.room_conflicts])
 def test_clashes_of_calls_are_not_shuffled(spark, small, large_tables, build):
     """Clashes may be far more than slots, so names are looked up before the slots meet the calls."""
     above = _plan(build(spark, small)).split("SortMergeJoin", 1)
