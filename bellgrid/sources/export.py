@@ -40,7 +40,10 @@ def timetable_documents(enriched: DataFrame) -> DataFrame:
 
 
 def export_json_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Write one document per line as text files; return ``id, document`` read back from them."""
-    documents.select("document").write.mode("errorifexists").text(folder)
+    """Write one document per line as gzipped text files; return ``id, document`` read back from them.
+
+    Documents repeat all keys and many values, so they take about a tenth of their length.
+    """
+    documents.select("document").write.mode("errorifexists").text(folder, compression="gzip")
     back = spark.read.text(folder)
     return back.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("document"))

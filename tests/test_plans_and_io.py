@@ -52,6 +52,15 @@ def test_clashes_of_calls_are_not_shuffled(spark, small, large_tables, build):
     assert "Exchange" not in above[0] and "resource_id" in above[1].split("\n", 1)[0]
 
 
+def test_exported_documents_are_compressed(spark, small, tmp_path):
+    from bellgrid.sources.export import export_json_lines
+
+    documents = spark.range(3).selectExpr("id", "to_json(struct(id)) AS document")
+    assert {(r.id, r.document) for r in export_json_lines(spark, documents, str(tmp_path / "lines")).collect()} == {
+        (i, f'{{"id":{i}}}') for i in range(3)}
+    assert {path.suffix for path in (tmp_path / "lines").glob("part-*")} == {".gz"}
+
+
 def test_search_for_one_partner_does_not_cut_times_of_day(spark, small):
     assert "tbucket" not in _plan(jobs.conflicted_slots(spark, small))
 
