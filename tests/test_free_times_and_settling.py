@@ -110,3 +110,14 @@ def test_terms_of_any_length_and_wildcards(spark):
     assert by_term == {
         "alg": {1, 2}, "ALGEBRE": {1}, "é": {1, 2, 4}, "al_": {1, 2}, "r%x": {2}, "_": {1, 2, 3, 4}, "%": {1, 2, 3, 4}, "\\": {4}, "zzz": set(),
         "rés": {2}, "x": {2, 3}, "gè%li": {1}, "____________": {1, 2, 4}}
+
+
+def test_crowded_rooms_are_put_together_before_they_meet_calls(spark):
+    """A hundred slots at one time of one room leave one stretch of dates, besides those that one slot holds alone."""
+    from bellgrid.operators import overlap
+
+    rows = [row("slots", i, valid_from=DAY + dt.timedelta(days=i), valid_to=DAY + dt.timedelta(days=i + 30)) for i in range(1, 101)]
+    slots = spark.createDataFrame(rows, model.schema("slots"))
+    found = free_times.covered_dates(overlap.claims(slots, [model.KIND_ROOM])).collect()
+    day = lambda n: DAY + dt.timedelta(days=n)
+    assert {(r.id, r.valid_from, r.valid_to) for r in found} == {(1, day(1), day(1)), (None, day(2), day(129)), (100, day(130), day(130))}
