@@ -61,6 +61,11 @@ def test_exported_documents_are_compressed(spark, small, tmp_path):
     assert {path.suffix for path in (tmp_path / "lines").glob("part-*")} == {".gz"}
 
 
+def test_bodies_are_parsed_once_where_parsed_fields_are_filtered(spark, small):
+    plan = _plan(jobs.normalize_slots(spark, small))
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_search_for_one_partner_does_not_cut_times_of_day(spark, small):
     assert "tbucket" not in _plan(jobs.conflicted_slots(spark, small))
 
