@@ -21,9 +21,7 @@ from bellgrid.operators.schedule import active_slots
 
 def double_booked(slots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Active slots that overlap another active slot on a resource of the given kinds: ``kind, resource_id, id``."""
-    active = overlap.spread(active_slots(slots))
-    c = overlap.claims(active, kinds)
-    return overlap.overlapping_claims(c, c).select("kind", "resource_id", "id")
+    return overlap.clashing_claims(overlap.claims(overlap.spread(active_slots(slots)), kinds)).select("kind", "resource_id", "id")
 
 
 def teacher_double_bookings(slots: DataFrame) -> DataFrame:

@@ -210,3 +210,14 @@ def overlapping_claims(
     hits = a.join(b.hint("merge"), keys + [cond], "left_semi")
     out = hits.select(*[F.col(c if c in shared else "a_" + c).alias(c) for c in left.columns])
     return out.dropDuplicates(["kind", "id"]) if distinct_ids else out
+
+
+def clashing_claims(claims: DataFrame, bucket_days: int = FIRST_MATCH_DAYS) -> DataFrame:
+    """Claims of one table that overlap another one of the same table, once per date bucket in which they do.
+
+    Both sides of the join are the same columns of the same rows, so they are shuffled once for both.
+    """
+    rows = in_date_buckets(claims, bucket_days)
+    same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in KEYS if k != "tbucket"]
+    cond = overlap_condition("a.", "b.") & (F.col("a.id") != F.col("b.id"))
+    return rows.alias("a").join(rows.alias("b").hint("merge"), [*same, cond], "left_semi").select(*claims.columns)

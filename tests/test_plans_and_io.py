@@ -61,6 +61,14 @@ def test_exported_documents_are_compressed(spark, small, tmp_path):
     assert {path.suffix for path in (tmp_path / "lines").glob("part-*")} == {".gz"}
 
 
+@pytest.mark.parametrize("build", [jobs.conflict_count])
+def test_clashing_slots_are_shuffled_once_for_both_sides(spark, small, build):
+    result = build(spark, small)
+    result.collect()
+    join = _plan(result).split("== Initial Plan ==")[0].split("LeftSemi", 1)[1]
+    assert "ReusedExchange" in join
+
+
 def test_bodies_are_parsed_once_where_parsed_fields_are_filtered(spark, small):
     plan = _plan(jobs.normalize_slots(spark, small))
     assert plan.count("ArrowEvalPython") == 1
