@@ -61,12 +61,12 @@ def test_exported_documents_are_compressed(spark, small, tmp_path):
     assert {path.suffix for path in (tmp_path / "lines").glob("part-*")} == {".gz"}
 
 
-@pytest.mark.parametrize("build", [jobs.conflict_count])
+@pytest.mark.parametrize("build", [jobs.conflict_count, jobs.dashboard])
 def test_clashing_slots_are_shuffled_once_for_both_sides(spark, small, build):
     result = build(spark, small)
     result.collect()
-    join = _plan(result).split("== Initial Plan ==")[0].split("LeftSemi", 1)[1]
-    assert "ReusedExchange" in join
+    reused = [line for line in _plan(result).split("== Initial Plan ==")[0].split("\n") if "ReusedExchange" in line]
+    assert any("dbucket" in line for line in reused)
 
 
 def test_bodies_are_parsed_once_where_parsed_fields_are_filtered(spark, small):
