@@ -9,7 +9,7 @@ import random
 import pytest
 
 from bellgrid import model
-from bellgrid.operators import conflicts, free_times, term_search
+from bellgrid.operators import conflicts, free_times, rounds, term_search
 from tables import T0, row
 
 DAY = dt.date(2025, 9, 1)
@@ -57,6 +57,18 @@ def test_earlier_bookings_stay(spark, seed):
     assert all(after[i]["status"] == "annule" for i in gone)
 
 
+@pytest.mark.parametrize("days", [None, 16])
+def test_a_long_chain_of_clashes_takes_few_rounds(spark, monkeypatch, days):
+    """Each booking clashes with the next one only, so every second one stays."""
+    count, passes, keep = 60, [], rounds._stable
+    monkeypatch.setattr(rounds, "_stable", lambda df: passes.append(1) or keep(df))
+    chain = [row("slots", i, weekday=1, valid_from=DAY + dt.timedelta(days=7 * i), valid_to=DAY + dt.timedelta(days=7 * i + 7)) for i in range(count)]
+    calls = spark.createDataFrame(chain, model.schema("slots")).withColumnRenamed("id", "seq")
+    stays = rounds.greedy_bookings(calls, *([days] if days else [])).collect()
+    assert {r["seq"]: r["accepted"] for r in stays} == {i: i % 2 == 0 for i in range(count)}
+    assert len(passes) < count / 3
+
+
 def test_no_slots_settle_to_nothing(spark):
     assert conflicts.settle_double_bookings(spark.createDataFrame([], model.schema("slots"))).collect() == []
 
