@@ -98,3 +98,14 @@ def test_calls_find_every_stored_partner_once(spark, seed):
     assert sorted((r.kind, r.a_id, r.b_id) for r in overlap.stored_partners(left, right).collect()) == expected
     some = overlap.overlapping_claims(left, right, skip_same_id=False, stored_right=True)
     assert {(r.kind, r.id) for r in some.collect()} == {(kind, a) for kind, a, _ in expected}
+
+
+def test_calls_follow_each_stored_slot_that_they_meet(spark):
+    """Many calls that clash with many slots in one place: written slot by slot, the slots' columns repeat."""
+    from bellgrid.operators import overlap
+
+    calls, stored = (
+        overlap.claims(spark.createDataFrame([row("slots", i, room_id=1) for i in range(n)], model.schema("slots")), [model.KIND_ROOM]) for n in (30, 40))
+    met = [r["b_id"] for r in overlap.stored_partners(calls, stored).select("b_id").collect()]
+    assert len(met) == 30 * 40
+    assert sum(a != b for a, b in zip(met, met[1:])) == 39
