@@ -52,6 +52,18 @@ def test_clashes_of_calls_are_not_shuffled(spark, small, large_tables, build):
     assert "Exchange" not in above[0] and "resource_id" in above[1].split("\n", 1)[0]
 
 
+@pytest.mark.parametrize("build", [jobs.detect_conflicts, jobs.check_slot_conflicts])
+def test_messages_are_written_before_slots_meet_calls(spark, small, large_tables, build):
+    """A slot may clash with very many calls, always with the same message."""
+    met = _plan(build(spark, small)).split("stretch", 1)
+    assert "salle est" not in met[0] and "salle est" in met[1]
+
+
+def test_clashes_are_sorted_by_call_only_after_the_shuffle(spark, small, large_tables):
+    lists = _plan(jobs.check_slot_conflicts(spark, small)).split("partial_collect_list", 1)[1]
+    assert "REPARTITION_BY_COL" in lists.split("SortMergeJoin", 1)[0]
+
+
 @pytest.mark.parametrize("build", [jobs.conflict_count, jobs.dashboard])
 def test_slots_are_not_dealt_out_before_one_clash_is_looked_for(spark, small, build):
     assert "REPARTITION_BY_COL" not in _plan(build(spark, small))
