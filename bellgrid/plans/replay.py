@@ -22,6 +22,7 @@ from bellgrid import model
 from bellgrid.operators import access, arrival
 from bellgrid.operators.diff import table_diff
 from bellgrid.operators.rounds import _stable
+from bellgrid.session import small_broadcasts
 from bellgrid.sources.requests import staged_calls
 from bellgrid.sources.snapshot import Snapshot, commit_version, committed_versions, read_requests, read_snapshot, table_path, write_snapshot
 
@@ -57,17 +58,18 @@ def apply_calls(spark: SparkSession, state: State, staged: DataFrame, now: dt.da
     Besides the outcomes of changes, a sign-in is ``ok``, ``disabled``, ``unknown`` or ``invalid_email``, and a
     conflict check is ``free``, ``conflict`` or ``invalid``.
     """
-    snap, staged = state.current, _stable(staged)
-    calls, applied, tops = arrival.settle(snap, staged)
-    logins = arrival.sign_ins(staged, snap.accounts, applied).select(
-        "seq", F.lit("auth").alias("resource"), F.lit("login").alias("action"), "outcome", "id")
-    changes = _stable(arrival.changed_rows(snap, applied, now))
-    if state.changes is not None:
-        changes = changes.unionByName(state.changes.join(changes.select("table_name", "id"), ["table_name", "id"], "left_anti"))
-    new = applied.where("action = 'insert'").groupBy("resource").agg(F.max("id")).collect()  # one row per table
-    commit_version(spark, work_root, {
-        "changes": changes, "outcomes": arrival.outcomes(calls, applied).unionByName(logins), **tables,
-        "last_ids": spark.createDataFrame(list((tops | dict(map(tuple, new))).items()), "table string, last_id bigint")})
+    with small_broadcasts(spark):
+        snap, staged = state.current, _stable(staged)
+        calls, applied, tops = arrival.settle(snap, staged)
+        logins = arrival.sign_ins(staged, snap.accounts, applied).select(
+            "seq", F.lit("auth").alias("resource"), F.lit("login").alias("action"), "outcome", "id")
+        changes = _stable(arrival.changed_rows(snap, applied, now))
+        if state.changes is not None:
+            changes = changes.unionByName(state.changes.join(changes.select("table_name", "id"), ["table_name", "id"], "left_anti"))
+        new = applied.where("action = 'insert'").groupBy("resource").agg(F.max("id")).collect()  # one row per table
+        commit_version(spark, work_root, {
+            "changes": changes, "outcomes": arrival.outcomes(calls, applied).unionByName(logins), **tables,
+            "last_ids": spark.createDataFrame(list((tops | dict(map(tuple, new))).items()), "table string, last_id bigint")})
 
 
 def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int = 4,
@@ -96,7 +98,8 @@ def replay_log(spark: SparkSession, location: str, work_root: str, chunks: int =
 
 def publish(spark: SparkSession, location: str, work_root: str) -> str:
     """Write the tables as the replay leaves them, as a new version below ``work_root``; returns its folder."""
-    return write_snapshot(spark, read_state(spark, location, work_root).current, f"{work_root}/snapshot")[0]
+    with small_broadcasts(spark):
+        return write_snapshot(spark, read_state(spark, location, work_root).current, f"{work_root}/snapshot")[0]
 
 
 def changes_so_far(spark: SparkSession, location: str, work_root: str) -> DataFrame:
@@ -109,7 +112,7 @@ def changes_so_far(spark: SparkSession, location: str, work_root: str) -> DataFr
         return spark.createDataFrame([], "table_name string, id bigint, change string, columns array<string>")
     for table in model.SNAPSHOT_TABLES:
         mine = state.changes.where(F.col("table_name") == table)
-        before = state.start.table(table).join(mine.select("id"), "id", "left_semi")
+        before = state.start.table(table).join(mine.select("id").hint("merge"), "id", "left_semi")
         diff = table_diff(before, mine.where(F.col(table).isNotNull()).select(f"{table}.*"))
         parts.append(diff.select(F.lit(table).alias("table_name"), "id", "change", "columns"))
     return reduce(DataFrame.unionByName, parts)

@@ -37,6 +37,15 @@ def test_every_call_has_one_outcome_and_ids_are_never_reused(spark, tmp_path, st
     assert outcomes(replay.replay_log(spark, folder, str(tmp_path), chunks=4)) == EXPECTED
 
 
+def test_tables_broadcast_during_a_replay_are_small(spark, tmp_path, monkeypatch):
+    """The many joins of a replay each send what they broadcast through the driver."""
+    limit, seen, settle = "spark.sql.autoBroadcastJoinThreshold", [], replay.arrival.settle
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(replay.arrival, "settle", lambda *given: seen.append(spark.conf.get(limit)) or settle(*given))
+    replay.replay_log(spark, make_folder(spark, CALLS[:2], slots=[slot(1)]), str(tmp_path), chunks=1)
+    assert seen == ["1MB"] and spark.conf.get(limit) == before
+
+
 def test_a_stream_answers_every_call(spark, tmp_path):
     folder = make_folder(spark, CALLS[2:], slots=[slot(1), slot(2, "15:30", "16:30")])
     assert outcomes(streams.stream_request_log(spark, folder, str(tmp_path))) == {s: EXPECTED[s] for s in range(3, 9)}
