@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgrid import model
@@ -109,6 +109,45 @@ CLASH_COLUMNS = [
 ]
 
 
+# What is shown of a stored slot that a candidate clashes with, besides its times.
+SHOWN = ("status", "class_name", "subject_title", "teacher_last_name", "teacher_first_name", "room_code")
+
+
+def _not_excluded() -> Column:
+    return F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0))
+
+
+def _candidate_claims(candidates: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    if "exclude_id" not in candidates.columns:
+        candidates = candidates.withColumn("exclude_id", F.lit(0).cast("bigint"))
+    return overlap.claims(candidates.withColumnRenamed("seq", "id"), kinds, keep=("id", "exclude_id"))
+
+
+def _slots_in_the_way(
+    asked: DataFrame, slots: DataFrame, classes: DataFrame, subjects: DataFrame, teachers: DataFrame, rooms: DataFrame, kinds: Sequence[str]
+) -> DataFrame:
+    """Claims of active slots that clash with any of the claims ``asked``, with the columns :data:`SHOWN`.
+
+    Names are looked up for these slots only: tables of names may be too large to broadcast, and most slots are in nobody's way.
+    """
+    ids = ("class_id", "subject_id", "teacher_id", "room_id")
+    met = overlap.met_by_calls(asked, overlap.claims(active_slots(slots), kinds, keep=("id", "status", *ids)), extra=_not_excluded())
+    named = (
+        met.join(classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")), "class_id")
+        .join(subjects.select(F.col("id").alias("subject_id"), F.col("title").alias("subject_title")), "subject_id")
+        .join(
+            teachers.select(
+                F.col("id").alias("teacher_id"),
+                F.col("last_name").alias("teacher_last_name"),
+                F.col("first_name").alias("teacher_first_name"),
+            ),
+            "teacher_id",
+        )
+        .join(rooms.select(F.col("id").alias("room_id"), F.col("code").alias("room_code")), "room_id")
+    )
+    return named.drop(*ids)
+
+
 def candidate_clashes(
     candidates: DataFrame,
     slots: DataFrame,
@@ -126,33 +165,16 @@ def candidate_clashes(
     joined onto the stored slots: clashes may be far more, and they are never shuffled. Columns: ``kind`` and :data:`CLASH_COLUMNS`.
     With ``messages``, only ``seq, kind, slot_id, message``; each message is written once per stored slot, not once per clash.
     """
-    if "exclude_id" not in candidates.columns:
-        candidates = candidates.withColumn("exclude_id", F.lit(0).cast("bigint"))
-    left = overlap.claims(candidates.withColumnRenamed("seq", "id"), kinds, keep=("id", "exclude_id"))
-    named = (
-        active_slots(slots)
-        .join(classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")), "class_id")
-        .join(subjects.select(F.col("id").alias("subject_id"), F.col("title").alias("subject_title")), "subject_id")
-        .join(
-            teachers.select(
-                F.col("id").alias("teacher_id"),
-                F.col("last_name").alias("teacher_last_name"),
-                F.col("first_name").alias("teacher_first_name"),
-            ),
-            "teacher_id",
-        )
-        .join(rooms.select(F.col("id").alias("room_id"), F.col("code").alias("room_code")), "room_id")
-    )
-    shown = ("status", "class_name", "subject_title", "teacher_last_name", "teacher_first_name", "room_code")
-    stored = overlap.claims(named, kinds, keep=("id", *shown))
+    asked = _candidate_claims(candidates, kinds)
+    stored = _slots_in_the_way(asked, slots, classes, subjects, teachers, rooms, kinds)
     if messages:
-        stored = clash_messages(stored).drop(*shown)
-    hits = overlap.stored_partners(left, stored, extra=F.col("b_id") != F.coalesce(F.col("a_exclude_id"), F.lit(0)))
+        stored = clash_messages(stored).drop(*SHOWN)
+    hits = overlap.stored_partners(asked, stored, extra=_not_excluded())
     if messages:
         return hits.select(F.col("a_id").alias("seq"), "kind", F.col("b_id").alias("slot_id"), F.col("b_message").alias("message"))
     return hits.select(
         "kind", F.col("a_id").alias("seq"), F.col("b_id").alias("slot_id"), "weekday",
-        *(F.col(f"b_{c}").alias(c) for c in ("start_sec", "end_sec", *shown)))
+        *(F.col(f"b_{c}").alias(c) for c in ("start_sec", "end_sec", *SHOWN)))
 
 
 def clash_messages(clashes: DataFrame) -> DataFrame:

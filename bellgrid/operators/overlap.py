@@ -94,19 +94,19 @@ def bucketed(df: DataFrame, bucket_days: int = DATE_BUCKET_DAYS) -> DataFrame:
     return in_date_buckets(df, bucket_days).withColumn("tbucket", F.explode(F.sequence(t_first, t_last)))
 
 
-def dealt_once(stored: DataFrame) -> DataFrame:
+def dealt_once(stored: DataFrame, widths: Sequence[int] = STRETCH_DAYS) -> DataFrame:
     """Puts each claim into one stretch of the calendar, by the length and the start of its range (``width, stretch``).
 
     The other side of the join then looks into every stretch that may hold a partner: see :func:`looking_up`.
     """
     lo, days = _lo_day(), _hi_day() - _lo_day()
     width, stretch = F.when(F.lit(False), F.lit(0)), F.when(F.lit(False), F.lit(0).cast("bigint"))
-    for w in STRETCH_DAYS:
+    for w in widths:
         width, stretch = width.when(days <= w, w), stretch.when(days <= w, F.floor(lo / w))
     return stored.select("*", width.otherwise(0).alias("width"), stretch.otherwise(0).alias("stretch"))
 
 
-def looking_up(calls: DataFrame) -> DataFrame:
+def looking_up(calls: DataFrame, widths: Sequence[int] = STRETCH_DAYS) -> DataFrame:
     """Repeats each claim in every stretch where :func:`dealt_once` may have put a claim whose range meets its own.
 
     A range of at most ``w`` days that reaches into ``[lo, hi]`` starts no more than ``w`` days before ``lo``. Ranges longer
@@ -117,7 +117,7 @@ def looking_up(calls: DataFrame) -> DataFrame:
         return F.transform(reached, lambda s: F.struct(F.lit(w).alias("width"), s.alias("stretch")))
 
     rest = F.array(F.struct(F.lit(0).alias("width"), F.lit(0).cast("bigint").alias("stretch")))
-    return calls.select("*", F.inline(F.concat(rest, *map(places, STRETCH_DAYS))))
+    return calls.select("*", F.inline(F.concat(rest, *map(places, widths))))
 
 
 def overlap_condition(a: str, b: str) -> Column:
@@ -181,6 +181,18 @@ def stored_partners(calls: DataFrame, stored: DataFrame, extra: Column | None =
     return b.join(a.hint("merge"), LOOKUP_KEYS).where(cond if extra is None else cond & extra).drop("width", "stretch")
 
 
+def met_by_calls(calls: DataFrame, stored: DataFrame, extra: Column | None = None) -> DataFrame:
+    """The stored claims that have a partner in :func:`stored_partners`, each once and with its own columns only.
+
+    Few stored claims are met by any call, so what is only needed for those is better looked up afterwards.
+    """
+    a, b = _prefixed(looking_up(calls), "a_", ()), _prefixed(dealt_once(stored), "b_", LOOKUP_KEYS)
+    cond = overlap_condition("a_", "b_")
+    keys = [F.col(k) == F.col("a_" + k) for k in LOOKUP_KEYS]
+    met = b.join(a.hint("merge"), [*keys, cond if extra is None else cond & extra], "left_semi")
+    return met.select(*(F.col(c if c in LOOKUP_KEYS else "b_" + c).alias(c) for c in stored.columns))
+
+
 def overlapping_claims(
     left: DataFrame,
     right: DataFrame,

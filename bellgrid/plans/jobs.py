@@ -8,6 +8,7 @@ reports (the reference date, the page, the search term) are keyword defaults.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -330,36 +331,37 @@ def validate_snapshot(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- conflict checks for candidate bookings
 
 
-def _clashes(spark: SparkSession, location: str, messages: bool = False) -> tuple[DataFrame, DataFrame]:
+def _check_calls(spark: SparkSession, location: str) -> DataFrame:
+    """The log's conflict checks, kept because they are read several times and their bodies are costly to parse."""
+    return checks.check_calls(_staged(spark, location, "slots", actions=("check",))).checkpoint()
+
+
+def _clashes(spark: SparkSession, location: str, kinds: Sequence[str] = tuple(model.KIND_ORDER), messages: bool = False) -> DataFrame:
     s = _snap(spark, location)
-    calls = checks.check_calls(_staged(spark, location, "slots", actions=("check",)))
-    found = conflicts.candidate_clashes(
-        calls.where("valid"), s.slots, s.classes, s.subjects, s.teachers, s.rooms, messages=messages
-    )
-    return calls, found
+    return conflicts.candidate_clashes(
+        _check_calls(spark, location).where("valid"), s.slots, s.classes, s.subjects, s.teachers, s.rooms, kinds, messages=messages)
 
 
 def teacher_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    _, found = _clashes(spark, location)
-    return found.where(F.col("kind") == model.KIND_TEACHER).drop("kind")
+    return _clashes(spark, location, [model.KIND_TEACHER]).drop("kind")
 
 
 def room_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    _, found = _clashes(spark, location)
-    return found.where(F.col("kind") == model.KIND_ROOM).drop("kind")
+    return _clashes(spark, location, [model.KIND_ROOM]).drop("kind")
 
 
 def class_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    _, found = _clashes(spark, location)
-    return found.where(F.col("kind") == model.KIND_CLASS).drop("kind")
+    return _clashes(spark, location, [model.KIND_CLASS]).drop("kind")
 
 
 def detect_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return _clashes(spark, location, messages=True)[1]
+    return _clashes(spark, location, messages=True)
 
 
 def check_slot_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    calls, messages = _clashes(spark, location, messages=True)
+    s = _snap(spark, location)
+    calls = _check_calls(spark, location)
+    messages = conflicts.candidate_clashes(calls.where("valid"), s.slots, s.classes, s.subjects, s.teachers, s.rooms, messages=True)
     return conflicts.conflict_verdicts(calls.select("seq", "valid"), messages, RUN_TIME)
 
 

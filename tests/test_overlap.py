@@ -96,6 +96,8 @@ def test_calls_find_every_stored_partner_once(spark, seed):
     expected = sorted(
         (kind, a["id"], b["id"]) for kind, col in model.KIND_COLUMNS.items() for a in calls for b in stored if a[col] == b[col] and _overlap(a, b))
     assert sorted((r.kind, r.a_id, r.b_id) for r in overlap.stored_partners(left, right).collect()) == expected
+    met = sorted((r.kind, r.id) for r in overlap.met_by_calls(left, right).collect())
+    assert met == sorted({(kind, b) for kind, _, b in expected})
     some = overlap.overlapping_claims(left, right, skip_same_id=False, stored_right=True)
     assert {(r.kind, r.id) for r in some.collect()} == {(kind, a) for kind, a, _ in expected}
 

@@ -52,6 +52,12 @@ def test_clashes_of_calls_are_not_shuffled(spark, small, large_tables, build):
     assert "Exchange" not in above[0] and "resource_id" in above[1].split("\n", 1)[0]
 
 
+def test_names_are_looked_up_only_for_slots_that_a_call_meets(spark, small, large_tables):
+    """Most slots are in no call's way; with names they would take several times the room in the shuffle."""
+    named, met = _plan(jobs.class_conflicts(spark, small)).split("LeftSemi", 1)
+    assert "SortMergeJoin [subject_id" in named and "SortMergeJoin [subject_id" not in met and "stretch" in met
+
+
 @pytest.mark.parametrize("build", [jobs.detect_conflicts, jobs.check_slot_conflicts])
 def test_messages_are_written_before_slots_meet_calls(spark, small, large_tables, build):
     """A slot may clash with very many calls, always with the same message."""
