@@ -111,3 +111,29 @@ def test_calls_follow_each_stored_slot_that_they_meet(spark):
     met = [r["b_id"] for r in overlap.stored_partners(calls, stored).select("b_id").collect()]
     assert len(met) == 30 * 40
     assert sum(a != b for a, b in zip(met, met[1:])) == 39
+
+
+def test_answers_list_every_clash_in_order(spark):
+    from tables import call, make_folder
+
+    from bellgrid.plans import jobs
+
+    slots = [r for r in _random_slots(21, 200) if r["weekday"] in (1, 2, 3)]
+    asked = [r for r in _random_slots(22, 60) if 0 <= r["end_sec"]]
+    asked[0]["valid_to"] = asked[0]["valid_from"] + dt.timedelta(days=3000)
+    parents = {t: [row(t, i, **({"name": f"C{i}"} if t == "classes" else {})) for i in range(1, 5)] for t in ("classes", "teachers", "rooms")}
+    folder = make_folder(spark, [call(r["id"], "slots", "check", {
+        "classe_id": r["class_id"], "enseignant_id": r["teacher_id"], "salle_id": r["room_id"], "jour": r["weekday"] or 7,
+        "heure_debut": str(dt.timedelta(seconds=r["start_sec"])), "heure_fin": str(dt.timedelta(seconds=r["end_sec"])),
+        "semaine_debut": str(r["valid_from"]), "semaine_fin": str(r["valid_to"]), "exclude_id": 5}) for r in asked], slots=slots, **parents)
+    answers = {r.seq: r for r in jobs.check_slot_conflicts(spark, folder).collect()}
+    texts = {(r.seq, r.kind, r.slot_id): r.message for r in jobs.detect_conflicts(spark, folder).collect()}
+    for r in asked:
+        r["weekday"] = r["weekday"] or 7
+        expected = [(kind, s["id"]) for kind in model.KIND_ORDER for s in slots if s["status"] != "annule" and s["id"] != 5
+                    and s[model.KIND_COLUMNS[kind]] == r[model.KIND_COLUMNS[kind]] and _overlap(r, s)]
+        answer = answers.pop(r["id"])
+        assert [(c.kind, c.slot_id) for c in answer.conflicts] == expected
+        assert (answer.valid, answer.has_conflict, answer.conflict_count) == (True, bool(expected), len(expected))
+        assert [c.message for c in answer.conflicts] == [texts[r["id"], *pair] for pair in expected]
+    assert not answers

@@ -70,6 +70,12 @@ def test_clashes_are_sorted_by_call_only_after_the_shuffle(spark, small, large_t
     assert "REPARTITION_BY_COL" in lists.split("SortMergeJoin", 1)[0]
 
 
+def test_room_clashes_are_listed_where_the_slots_are(spark, small, large_tables):
+    """A room may have most of all clashes; they are as many as its calls times its slots."""
+    lists, below = _plan(jobs.check_slot_conflicts(spark, small)).split("FlatMapGroupsInArrow", 1)
+    assert "Exchange" not in lists and "Join" not in lists and "Exchange" in below
+
+
 @pytest.mark.parametrize("build", [jobs.conflict_count, jobs.dashboard])
 def test_slots_are_not_dealt_out_before_one_clash_is_looked_for(spark, small, build):
     assert "REPARTITION_BY_COL" not in _plan(build(spark, small))
