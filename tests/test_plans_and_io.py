@@ -121,6 +121,16 @@ def test_resources_on_trial_are_never_broadcast(spark, small, monkeypatch):
     assert tried and not any("BroadcastExchange" in plan for plan in tried)
 
 
+def test_all_rooms_are_tried_where_the_bookings_meet(spark, monkeypatch):
+    """Only the last of many rooms is free: a booking is not sent out again for the rooms that it has yet to try."""
+    taken = [row("slots", i, room_id=i) for i in range(1, 21)] + [row("slots", 21, room_id=1)]
+    folder = make_folder(spark, slots=taken, rooms=[row("rooms", i, capacity=20 + i) for i in range(1, 22)])
+    kept, keep = [], sessions.kept_table
+    monkeypatch.setattr(sessions, "kept_table", lambda df, name: kept.append(name) or keep(df, name))
+    assert {tuple(r) for r in jobs.room_alternatives(spark, folder).collect()} == {(1, 1, 21), (21, 1, 21)}
+    assert kept.count("free") == 1
+
+
 def test_load_snapshot_counts_and_rejects_a_missing_column(spark, small, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs_load(spark, small)}
     assert set(counts) == set(model.SNAPSHOT_TABLES) and counts["slots"] > 0
