@@ -1,5 +1,6 @@
 """Physical plans of the overlap joins, snapshot versions, staging, export and streams."""
 
+import datetime as dt
 import json
 import os
 
@@ -10,8 +11,9 @@ from bellgrid.operators import conflicts, sessions
 from bellgrid.plans import change_jobs, jobs
 from bellgrid.sources import snapshot
 from bellgrid.sources.snapshot import read_snapshot, write_snapshot
+from bellgrid.streaming import jobs as streams
 
-from tables import make_folder, row
+from tables import call, make_folder, row
 
 
 def _plan(df) -> str:
@@ -181,3 +183,12 @@ def test_streamed_checks_equal_the_batch_answer(spark, small):
     streamed = {r.seq: r for r in change_jobs.stream_conflict_checks(spark, small).collect()}
     batch = {r.seq: r for r in jobs.check_slot_conflicts(spark, small).collect()}
     assert streamed == batch
+
+
+def test_streamed_answers_are_listed_where_the_slots_are(spark, small, monkeypatch):
+    """As in the batch answer, clashes on crowded rooms are not shuffled."""
+    plans, append = [], streams.sink.append_batch
+    monkeypatch.setattr(streams.sink, "append_batch", lambda s, df, *rest: plans.append(_plan(df)) or append(s, df, *rest))
+    assert not change_jobs.stream_conflict_checks(spark, small).isEmpty()
+    assert plans and all("Exchange" not in plan.split("FlatMapGroupsInArrow", 1)[0] for plan in plans)
+    assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
