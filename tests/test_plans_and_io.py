@@ -192,3 +192,12 @@ def test_streamed_answers_are_listed_where_the_slots_are(spark, small, monkeypat
     assert not change_jobs.stream_conflict_checks(spark, small).isEmpty()
     assert plans and all("Exchange" not in plan.split("FlatMapGroupsInArrow", 1)[0] for plan in plans)
     assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
+
+
+def test_streamed_calls_are_replayed_with_adaptive_execution(spark, tmp_path, monkeypatch):
+    """A replay has hundreds of shuffles, which would all have the full number of partitions otherwise."""
+    plans = []
+    monkeypatch.setattr(streams.replay, "apply_calls", lambda s, state, staged, *rest, **tables: plans.append(_plan(staged)))
+    folder = make_folder(spark, [call(1, "slots", "delete", target_id=1)])
+    streams.stream_request_log(spark, folder, str(tmp_path), patience=dt.timedelta(0))
+    assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan")
